@@ -1,0 +1,20 @@
+"""Join-side sizing: broadcast only what is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Specification tables (feeds) are broadcast when they hold at most this many rows.
+SPEC_ROW_LIMIT = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = SPEC_ROW_LIMIT) -> DataFrame:
+    """Broadcast ``df`` after checking that it holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows.  A larger table is returned
+    as it is and joined by shuffle (adaptive execution may still pick a
+    broadcast from runtime statistics).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
