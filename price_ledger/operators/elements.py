@@ -59,6 +59,19 @@ def _parser(selectors: tuple[Selector, ...], keep: list[str], body: str):
     return run
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give the Python pass at least one partition per core.
+
+    A large landed table already has many more file splits than cores and is
+    left alone; a small one (a single file, one split) would otherwise be
+    parsed by one task, so it is spread round-robin before the pass.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def parse_pages(
     pages: DataFrame,
     selectors: tuple[Selector, ...] | list[Selector],
@@ -73,7 +86,7 @@ def parse_pages(
     """
     selectors = tuple(selectors)
     keep = list(keep if keep is not None else ["response_id"])
-    source = pages.select(*keep, body)
+    source = spread(pages.select(*keep, body))
     fields = {f.name: f for f in source.schema.fields}
     ddl = ", ".join(f"`{c}` {fields[c].dataType.simpleString()}" for c in keep)
     schema = f"{ddl}, {_ELEMENT_DDL}" if ddl else _ELEMENT_DDL

@@ -19,6 +19,7 @@ from price_ledger.functions.html import Selector
 from price_ledger.functions.text import plain_decimal, strip_spaces, strip_unicode
 from price_ledger.operators.elements import parse_pages
 from price_ledger.sources.responses import counted, latest_per
+from price_ledger.sources.staging import IN_PLAN, Stage
 
 FORM_STATE_IDS = ("__VIEWSTATE", "__VIEWSTATEGENERATOR", "__EVENTVALIDATION")
 PRICE_PAGE_URL = "https://precios.example.invalid/canasta/listaProdArbol.aspx?codigo="
@@ -59,14 +60,23 @@ def dedupe_rejects(rejects: DataFrame) -> DataFrame:
 # Per page type
 # ---------------------------------------------------------------------------
 
-def form_state(city_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_city_lists(city_pages: DataFrame, stage: Stage = IN_PLAN) -> DataFrame:
+    """One parse of counted city_list pages: their inputs and options."""
+    parsed = parse_pages(
+        city_pages, [Selector("input", "input"), Selector("option", "option")],
+        keep=["response_id", "run_id", "fetched_at"],
+    ).select("response_id", "run_id", "fetched_at", "sel", "pos", "attrs", "text")
+    return stage(parsed, "city_list_elements")
+
+
+def form_state(city_pages: DataFrame, parsed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Hidden form-state values of city-list pages, and one reject per page missing any.
 
-    ``city_pages``: counted city_list responses.
+    ``city_pages``: counted city_list responses; ``parsed``: their
+    :func:`parse_city_lists` output, parsed here when not given.
     """
-    inputs = parse_pages(
-        city_pages, [Selector("input", "input")], keep=["response_id", "run_id"]
-    )
+    parsed = parsed if parsed is not None else parse_city_lists(city_pages)
+    inputs = parsed.where(F.col("sel") == "input")
     found = (
         inputs.where(F.col("attrs")["id"].isin(list(FORM_STATE_IDS)))
         .groupBy("response_id", "run_id", F.col("attrs")["id"].alias("input_id"))
@@ -93,12 +103,10 @@ def form_state(city_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return found, rejects
 
 
-def city_options(city_pages: DataFrame) -> DataFrame:
+def city_options(city_pages: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Cities offered by each city-list page (all options but the page's first)."""
-    options = parse_pages(
-        city_pages, [Selector("option", "option")],
-        keep=["response_id", "run_id", "fetched_at"],
-    )
+    parsed = parsed if parsed is not None else parse_city_lists(city_pages)
+    options = parsed.where(F.col("sel") == "option")
     return (
         options.where(F.col("pos") > 0)
         .groupBy("response_id", "run_id", F.col("attrs")["value"].alias("city_code"))
@@ -114,7 +122,7 @@ def city_options(city_pages: DataFrame) -> DataFrame:
 _FIRST_CODIGO = "(?s)^(?:(?!codigo=).)*codigo=([0-9]*)"
 
 
-def category_links(tree_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+def category_links(tree_pages: DataFrame, stage: Stage = IN_PLAN) -> tuple[DataFrame, DataFrame]:
     """Category codes and labels linked from category-tree pages, and link rejects."""
     cells = parse_pages(
         tree_pages,
@@ -124,10 +132,10 @@ def category_links(tree_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     link = F.get(F.col("children"), 0)
     href = link["attrs"]["href"]
     code = F.nullif(F.regexp_extract(F.coalesce(href, F.lit("")), _FIRST_CODIGO, 1), F.lit(""))
-    links = cells.select(
+    links = stage(cells.select(
         "response_id", "run_id", "feed", "city_code", "category_code", "pos",
         code.alias("code"), strip_spaces(link["text"]).alias("category"),
-    )
+    ), "category_cells")
     accepted = (
         links.where(F.col("code").isNotNull())
         .groupBy("response_id", "run_id", "city_code", F.col("code").alias("category_code"))
@@ -141,7 +149,7 @@ def category_links(tree_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejects
 
 
-def price_rows(price_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+def price_rows(price_pages: DataFrame, stage: Stage = IN_PLAN) -> tuple[DataFrame, DataFrame]:
     """Product names and prices of price-list pages, and one reject per unusable row."""
     rows = parse_pages(
         price_pages,
@@ -164,7 +172,7 @@ def price_rows(price_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(F.col("_n") < 2, F.lit("row with under two cells"))
         .when(F.col("price").isNull(), F.concat(F.lit("price not a number: "), F.coalesce(last, F.lit(""))))
     )
-    checked = parsed.withColumn("_bad", bad)
+    checked = stage(parsed.withColumn("_bad", bad).drop("_cells"), "price_list_rows")
     accepted = (
         checked.where(F.col("_bad").isNull())
         .groupBy("response_id", "run_id", "city_code", "category_code", "name")
@@ -201,17 +209,25 @@ class SiteExtract:
     rejects: DataFrame
 
 
-def extract_site(responses: DataFrame) -> SiteExtract:
-    """Parse every counted page of the price site once per page type."""
+def extract_site(responses: DataFrame, stage: Stage = IN_PLAN) -> SiteExtract:
+    """Parse every counted page of the price site once per page type.
+
+    With a ``stage`` (see :mod:`price_ledger.sources.staging`), each parse
+    output is written once and every table below reads the staged copy.
+    """
     city_pages = counted(responses, ["city_list"])
     tree_pages = counted(responses, ["category_tree"])
     price_pages = counted(responses, ["price_list"])
-    forms, form_rejects = form_state(city_pages)
-    links, link_rejects = category_links(tree_pages)
-    rows, row_rejects = price_rows(price_pages)
-    pages = counted(responses, ["city_list", "category_tree", "price_list"]).select(*PAGE_COLUMNS)
+    city_elements = parse_city_lists(city_pages, stage)
+    forms, form_rejects = form_state(city_pages, city_elements)
+    links, link_rejects = category_links(tree_pages, stage)
+    rows, row_rejects = price_rows(price_pages, stage)
+    pages = stage(
+        counted(responses, ["city_list", "category_tree", "price_list"]).select(*PAGE_COLUMNS),
+        "site_pages",
+    )
     rejects = form_rejects.unionByName(link_rejects).unionByName(row_rejects)
-    return SiteExtract(pages, city_options(city_pages), links, rows, forms, rejects)
+    return SiteExtract(pages, city_options(city_pages, city_elements), links, rows, forms, rejects)
 
 
 def winning_pages(site: SiteExtract, feed: str, keys: list[str]) -> DataFrame:

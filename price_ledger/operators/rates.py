@@ -29,6 +29,7 @@ from price_ledger.functions.text import (
 from price_ledger.operators.elements import parse_pages
 from price_ledger.plans.sizing import broadcast_if_small
 from price_ledger.sources.responses import counted
+from price_ledger.sources.staging import IN_PLAN, Stage
 
 FORMATS = ("json_array", "json_object", "html_pair", "html_table")
 # Feeds that have their own extractor in code in the original pipeline; every
@@ -50,8 +51,13 @@ def _with_feed(responses: DataFrame, feeds: DataFrame, formats) -> DataFrame:
     return counted(responses).join(spec, "feed", "inner")
 
 
-def _finish(extracted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split per-response results into observations and rejects (one per response_id)."""
+def _finish(extracted: DataFrame, stage: Stage, name: str) -> tuple[DataFrame, DataFrame]:
+    """Split per-response results into observations and rejects (one per response_id).
+
+    The per-response results are staged first, so that both outputs come from
+    one extraction.
+    """
+    extracted = stage(extracted, name)
     reason = (
         F.when(F.col("_note").isNotNull(), F.col("_note"))
         .when(F.col("value").isNull() & F.col("source_date").isNull(), F.lit("no value and no date"))
@@ -74,7 +80,7 @@ def _constants():
     return [F.col(c) for c in ("unit", "reference_currency", "source", "country")]
 
 
-def json_array_rates(responses: DataFrame, feeds: DataFrame) -> tuple[DataFrame, DataFrame]:
+def json_array_rates(responses: DataFrame, feeds: DataFrame, stage: Stage = IN_PLAN) -> tuple[DataFrame, DataFrame]:
     """First element of a JSON array: a decimal string under value_selector, an ISO date."""
     base = _with_feed(responses, feeds, ["json_array"])
     arr = F.from_json("body", "array<map<string,string>>")
@@ -86,10 +92,10 @@ def json_array_rates(responses: DataFrame, feeds: DataFrame) -> tuple[DataFrame,
         F.when(F.col("_arr").isNull(), F.lit("body is not a JSON array"))
         .when(F.size("_arr") == 0, F.lit("empty JSON array")).alias("_note"),
     )
-    return _finish(out)
+    return _finish(out, stage, "rates_json_array")
 
 
-def json_object_rates(responses: DataFrame, feeds: DataFrame) -> tuple[DataFrame, DataFrame]:
+def json_object_rates(responses: DataFrame, feeds: DataFrame, stage: Stage = IN_PLAN) -> tuple[DataFrame, DataFrame]:
     """First entry of ``conteudo``: a number (or decimal string) and an ISO date as printed."""
     base = _with_feed(responses, feeds, ["json_object"])
     obj = F.from_json("body", "struct<conteudo: array<map<string,string>>>")
@@ -103,7 +109,7 @@ def json_object_rates(responses: DataFrame, feeds: DataFrame) -> tuple[DataFrame
         F.when(F.col("_list").isNull(), F.lit("no conteudo array"))
         .when(F.size("_list") == 0, F.lit("empty conteudo array")).alias("_note"),
     )
-    return _finish(out)
+    return _finish(out, stage, "rates_json_object")
 
 
 def _html_elements(base: DataFrame) -> DataFrame:
@@ -119,7 +125,7 @@ def _per_response(base: DataFrame) -> DataFrame:
     ).dropDuplicates(["response_id"])
 
 
-def html_pair_rates(responses: DataFrame, feeds: DataFrame) -> tuple[DataFrame, DataFrame]:
+def html_pair_rates(responses: DataFrame, feeds: DataFrame, stage: Stage = IN_PLAN) -> tuple[DataFrame, DataFrame]:
     """'1 REF = NUMBER UNIT' in the div whose class equals value_selector; a
     'D MON YYYY' date in the div whose class equals date_selector."""
     base = _with_feed(responses, feeds, ["html_pair"])
@@ -139,10 +145,10 @@ def html_pair_rates(responses: DataFrame, feeds: DataFrame) -> tuple[DataFrame,
         day_month_name_year(F.col("_dtext")).alias("source_date"),
         F.lit(None).cast("string").alias("_note"),
     )
-    return _finish(out)
+    return _finish(out, stage, "rates_html_pair")
 
 
-def html_table_rates(responses: DataFrame, feeds: DataFrame) -> tuple[DataFrame, DataFrame]:
+def html_table_rates(responses: DataFrame, feeds: DataFrame, stage: Stage = IN_PLAN) -> tuple[DataFrame, DataFrame]:
     """Date from the first div carrying the class token; value from the first div
     inside the fifth td carrying it."""
     base = _with_feed(responses, feeds, ["html_table"])
@@ -171,7 +177,7 @@ def html_table_rates(responses: DataFrame, feeds: DataFrame) -> tuple[DataFrame,
             F.lit(None).cast("string").alias("_note"),
         )
     )
-    return _finish(out)
+    return _finish(out, stage, "rates_html_table")
 
 
 EXTRACTORS = {
@@ -182,11 +188,12 @@ EXTRACTORS = {
 }
 
 
-def extract_rates(responses: DataFrame, feeds: DataFrame, formats=FORMATS) -> tuple[DataFrame, DataFrame]:
+def extract_rates(responses: DataFrame, feeds: DataFrame, formats=FORMATS,
+                  stage: Stage = IN_PLAN) -> tuple[DataFrame, DataFrame]:
     """Observations and rejects of every counted response of a ``feeds`` feed."""
     obs, rejects = None, None
     for fmt in formats:
-        o, r = EXTRACTORS[fmt](responses, feeds)
+        o, r = EXTRACTORS[fmt](responses, feeds, stage)
         obs = o if obs is None else obs.unionByName(o)
         rejects = r if rejects is None else rejects.unionByName(r)
     return obs, rejects

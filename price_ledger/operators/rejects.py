@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from price_ledger.operators import prices as P
 from price_ledger.operators.rates import extract_rates
 from price_ledger.sources.responses import is_counted, unusable_reason
+from price_ledger.sources.staging import IN_PLAN, Stage
 
 REJECT_COLUMNS = P.REJECT_COLUMNS
 
@@ -25,10 +26,11 @@ def scan_rejects(responses: DataFrame) -> DataFrame:
     )
 
 
-def all_extraction_rejects(responses: DataFrame, feeds: DataFrame) -> DataFrame:
+def all_extraction_rejects(responses: DataFrame, feeds: DataFrame,
+                           stage: Stage = IN_PLAN) -> DataFrame:
     """Rejects of scanning, rate extraction and price-site extraction, one per problem."""
-    _, rate_rejects = extract_rates(responses, feeds)
-    site = P.extract_site(responses)
+    _, rate_rejects = extract_rates(responses, feeds, stage=stage)
+    site = P.extract_site(responses, stage)
     rejects = (
         scan_rejects(responses)
         .unionByName(rate_rejects.select(*REJECT_COLUMNS))

@@ -60,9 +60,11 @@ def latest_run(responses: DataFrame, rate: bool) -> str | None:
     return runs.agg(F.max("run_id")).first()[0]
 
 
-def price_run_time(run_id: Column) -> Column:
-    """A price run's instant: its id is the UTC start time ``YYYY-MM-DDTHH:MM:SS``."""
-    return F.to_timestamp(F.concat(F.substring(run_id, 1, 19), F.lit("Z")), "yyyy-MM-dd'T'HH:mm:ssX")
+def price_run_time(run_id: Column, clock: str = "06:20:00") -> Column:
+    """A price run's instant: the date of its id (``YYYY-MM-DDTHH:MM:SS``) at ``clock`` UTC."""
+    return F.to_timestamp(
+        F.concat(F.substring(run_id, 1, 10), F.lit(f"T{clock}Z")), "yyyy-MM-dd'T'HH:mm:ssX"
+    )
 
 
 def as_rejects(df: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from price_ledger.operators import prices as P
 from price_ledger.operators.snapshot import sync_snapshot
 from price_ledger.plans.common import PRICE_SPEC, latest_run, write_rejects
 from price_ledger.sources import city_csv, versions
+from price_ledger.sources.staging import IN_PLAN, Stage, Staging
 
 STAGE_COLUMNS = [f.name for f in schemas.PRICE_STAGE.fields]
 
@@ -50,8 +51,9 @@ class PriceRun:
         return P.dedupe_rejects(self.site.rejects).unionByName(conform)
 
 
-def price_run(responses: DataFrame, country: str = P.DEFAULT_COUNTRY) -> PriceRun:
-    site = P.extract_site(responses)
+def price_run(responses: DataFrame, country: str = P.DEFAULT_COUNTRY,
+              stage: Stage = IN_PLAN) -> PriceRun:
+    site = P.extract_site(responses, stage)
     observations = P.tag_city(site, country)
     accepted, conform_rejects = P.conform_schema(observations)
     return PriceRun(site, observations, accepted, conform_rejects, P.city_completion(site, country))
@@ -80,7 +82,7 @@ def price_snapshot_run(
     are skipped.  Returns the manifest rows added by this execution.
     """
     run_id = run_id or latest_run(responses, rate=False)
-    run = price_run(responses, country)
+    run = price_run(responses, country, Staging(spark, f"{area}/stage"))
     write_rejects(run.rejects(), area)
     done = written_cities([earlier_manifest, city_csv.read_manifest(spark, area)], run_id)
     pending = run.finished.where(F.col("run_id") == run_id).join(

@@ -26,6 +26,7 @@ from price_ledger.plans.common import PRICE_SPEC, SHIPMENT_SPEC, latest_run, wri
 from price_ledger.sources import city_csv, versions
 from price_ledger.sources.responses import latest_responses as _latest_responses
 from price_ledger.sources.responses import scan_responses as _scan_responses
+from price_ledger.sources.staging import Staging
 from price_ledger.sources.tables import read_table, table_path
 from price_ledger.streaming import incremental
 
@@ -87,8 +88,12 @@ def select_elements(spark, base):
 # Price site
 # ---------------------------------------------------------------------------
 
+def _staging(spark, name: str) -> Staging:
+    return Staging(spark, f"{_area(spark, name)}/stage")
+
+
 def _site(spark, base) -> P.SiteExtract:
-    return P.extract_site(_t(spark, base, "responses"))
+    return P.extract_site(_t(spark, base, "responses"), _staging(spark, "site"))
 
 
 def form_state(spark, base):
@@ -155,14 +160,16 @@ def city_completion(spark, base):
 # ---------------------------------------------------------------------------
 
 def extraction_rejects(spark, base):
-    rejects = RJ.all_extraction_rejects(_t(spark, base, "responses"), _t(spark, base, "feeds"))
+    rejects = RJ.all_extraction_rejects(
+        _t(spark, base, "responses"), _t(spark, base, "feeds"), _staging(spark, "rejects")
+    )
     write_rejects(rejects, _area(spark, "extraction_rejects"))
     return RJ.extraction_rejects(rejects)
 
 
 def reject_summary(spark, base):
     responses = _t(spark, base, "responses")
-    rejects = RJ.all_extraction_rejects(responses, _t(spark, base, "feeds"))
+    rejects = RJ.all_extraction_rejects(responses, _t(spark, base, "feeds"), _staging(spark, "rejects"))
     return RJ.reject_summary(responses, rejects)
 
 
@@ -173,14 +180,16 @@ def reject_summary(spark, base):
 def _price_context(spark, base):
     responses = _t(spark, base, "responses")
     run_id = latest_run(responses, rate=False)
-    run = price_jobs.price_run(responses)
+    run = price_jobs.price_run(responses, stage=_staging(spark, "price_run"))
     return run, run_id
 
 
 def pending_cities(spark, base):
     responses = _t(spark, base, "responses")
     run_id = latest_run(responses, rate=False)
-    cities = P.run_cities(P.extract_site(responses)).where(F.col("run_id") == run_id)
+    cities = P.run_cities(P.extract_site(responses, _staging(spark, "site"))).where(
+        F.col("run_id") == run_id
+    )
     manifest = _t(spark, base, "manifest").select("run_id", "city_code")
     return cities.join(manifest, ["run_id", "city_code"], "left_anti").select(
         "run_id", "city_code", "city"
@@ -374,7 +383,9 @@ def shipment_sync(spark, base):
 # ---------------------------------------------------------------------------
 
 def _rates_by_format(spark, base, fmt):
-    obs, rejects = RT.EXTRACTORS[fmt](_t(spark, base, "responses"), _t(spark, base, "feeds"))
+    obs, rejects = RT.EXTRACTORS[fmt](
+        _t(spark, base, "responses"), _t(spark, base, "feeds"), _staging(spark, "rates")
+    )
     write_rejects(rejects, _area(spark, f"rates_{fmt}"))
     return obs.select(*OBS)
 
@@ -397,25 +408,31 @@ def rates_mex(spark, base):
 
 def custom_feed(spark, base):
     feeds = RT.custom_feeds(_t(spark, base, "feeds"))
-    obs, rejects = RT.extract_rates(_t(spark, base, "responses"), feeds)
+    obs, rejects = RT.extract_rates(_t(spark, base, "responses"), feeds, stage=_staging(spark, "rates"))
     write_rejects(rejects, _area(spark, "custom_feed"))
     return obs.select(*OBS)
 
 
 def normalize_rates(spark, base):
-    obs, rejects = RT.extract_rates(_t(spark, base, "responses"), _t(spark, base, "feeds"))
+    obs, rejects = RT.extract_rates(
+        _t(spark, base, "responses"), _t(spark, base, "feeds"), stage=_staging(spark, "rates")
+    )
     write_rejects(rejects, _area(spark, "normalize_rates"))
     return obs.select(*OBS)
 
 
 def _conformed(spark, base):
-    obs, _ = RT.extract_rates(_t(spark, base, "responses"), _t(spark, base, "feeds"))
+    obs, _ = RT.extract_rates(
+        _t(spark, base, "responses"), _t(spark, base, "feeds"), stage=_staging(spark, "rates")
+    )
     accepted, _ = RT.conform_rates(obs)
     return accepted
 
 
 def conform_rates(spark, base):
-    obs, _ = RT.extract_rates(_t(spark, base, "responses"), _t(spark, base, "feeds"))
+    obs, _ = RT.extract_rates(
+        _t(spark, base, "responses"), _t(spark, base, "feeds"), stage=_staging(spark, "rates")
+    )
     accepted, rejects = RT.conform_rates(obs)
     write_rejects(rejects, _area(spark, "conform_rates"))
     return accepted

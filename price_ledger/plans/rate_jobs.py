@@ -11,11 +11,13 @@ from price_ledger.operators.rates import conform_rates, extract_rates
 from price_ledger.operators.replay import catch_up
 from price_ledger.plans.common import latest_run, write_rejects
 from price_ledger.sources import versions
+from price_ledger.sources.staging import IN_PLAN, Stage, Staging
 
 
-def rate_observations(responses: DataFrame, feeds: DataFrame) -> tuple[DataFrame, DataFrame]:
+def rate_observations(responses: DataFrame, feeds: DataFrame,
+                      stage: Stage = IN_PLAN) -> tuple[DataFrame, DataFrame]:
     """Conformed observations of every feed, and all rejects on the way."""
-    obs, extract_rejects = extract_rates(responses, feeds)
+    obs, extract_rejects = extract_rates(responses, feeds, stage=stage)
     accepted, conform_rejects = conform_rates(obs)
     return accepted, extract_rejects.unionByName(conform_rejects)
 
@@ -42,7 +44,7 @@ def daily_rate_load(
     before the final publish, so a stop leaves the previous version current.
     """
     run_id = run_id or latest_run(responses, rate=True)
-    conformed, rejects = rate_observations(responses, feeds)
+    conformed, rejects = rate_observations(responses, feeds, Staging(spark, f"{area}/stage"))
     write_rejects(rejects, area)
     staging = f"{area.rstrip('/')}/staging"
     H.stage_rates(conformed, run_id).write.mode("overwrite").parquet(staging)
@@ -67,7 +69,7 @@ def catch_up_rates(
     Each run merges with ``now`` = its date at 22:22:00 UTC.  The result is
     published once, as one version.
     """
-    conformed, rejects = rate_observations(responses, feeds)
+    conformed, rejects = rate_observations(responses, feeds, Staging(spark, f"{area}/stage"))
     write_rejects(rejects, area)
     staged_runs = H.stage_all_runs(conformed.where(F.col("run_id").startswith("fx-")))
     replayed = catch_up(start_history, staged_runs, protected_sources=protected_sources)

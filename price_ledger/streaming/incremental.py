@@ -32,6 +32,7 @@ from price_ledger.plans.common import PRICE_SPEC, is_rate_run, price_run_time
 from price_ledger.plans.price_jobs import STAGE_COLUMNS, PriceRun
 from price_ledger.plans.rate_jobs import rate_observations
 from price_ledger.sources import versions
+from price_ledger.sources.staging import Staging
 
 _SITE_TABLES = ("pages", "options", "links", "rows", "forms", "rejects")
 
@@ -77,7 +78,9 @@ def incremental_rates(
     history_root = f"{area}/rates/history"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        conformed, rejects = rate_observations(batch, feeds)
+        conformed, rejects = rate_observations(
+            batch, feeds, Staging(spark, f"{area}/rates/stage/batch={batch_id}")
+        )
         conformed.write.mode("overwrite").parquet(f"{obs_root}/batch={batch_id}")
         rejects.write.mode("overwrite").parquet(f"{rejects_root}/batch={batch_id}")
         if versions.is_published(spark, history_root, batch_id):
@@ -128,7 +131,7 @@ def incremental_prices(
     table_root = f"{area}/prices/table"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        site = P.extract_site(batch)
+        site = P.extract_site(batch, Staging(spark, f"{area}/prices/stage/batch={batch_id}"))
         for name in _SITE_TABLES:
             getattr(site, name).write.mode("overwrite").parquet(f"{site_root}/{name}/batch={batch_id}")
         if versions.is_published(spark, table_root, batch_id):
