@@ -44,6 +44,8 @@ FEED_COLUMNS = [
     "unit", "reference_currency", "source", "country",
 ]
 META = ["response_id", "run_id", "feed", "fetched_at"]
+# Bodies must be standard JSON: no NaN/Infinity tokens, no single-quoted strings.
+STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
 
 def _with_feed(responses: DataFrame, feeds: DataFrame, formats) -> DataFrame:
@@ -83,7 +85,7 @@ def _constants():
 def json_array_rates(responses: DataFrame, feeds: DataFrame, stage: Stage = IN_PLAN) -> tuple[DataFrame, DataFrame]:
     """First element of a JSON array: a decimal string under value_selector, an ISO date."""
     base = _with_feed(responses, feeds, ["json_array"])
-    arr = F.from_json("body", "array<map<string,string>>")
+    arr = F.from_json("body", "array<map<string,string>>", STRICT_JSON)
     first = F.try_element_at(F.col("_arr"), F.lit(1))
     out = base.select(*META, *_constants(), "value_selector", "date_selector", arr.alias("_arr")).select(
         *META, *_constants(),
@@ -98,7 +100,7 @@ def json_array_rates(responses: DataFrame, feeds: DataFrame, stage: Stage = IN_P
 def json_object_rates(responses: DataFrame, feeds: DataFrame, stage: Stage = IN_PLAN) -> tuple[DataFrame, DataFrame]:
     """First entry of ``conteudo``: a number (or decimal string) and an ISO date as printed."""
     base = _with_feed(responses, feeds, ["json_object"])
-    obj = F.from_json("body", "struct<conteudo: array<map<string,string>>>")
+    obj = F.from_json("body", "struct<conteudo: array<map<string,string>>>", STRICT_JSON)
     first = F.try_element_at(F.col("_list"), F.lit(1))
     out = base.select(
         *META, *_constants(), "value_selector", "date_selector", obj["conteudo"].alias("_list")

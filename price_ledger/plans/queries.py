@@ -390,6 +390,48 @@ def _rates_by_format(spark, base, fmt):
     return obs.select(*OBS)
 
 
+# JSON feeds: the first element (of the body, or of its conteudo list), a
+# plain decimal under value_selector and a YYYY-MM-DD prefix under date_selector.
+_JSON_RATES_SQL = """
+WITH r AS (
+    SELECT DISTINCT response_id, run_id, feed, fetched_at, body
+    FROM responses WHERE status = 200 AND body IS NOT NULL
+),
+x AS (
+    SELECT r.response_id, r.run_id, r.feed, r.fetched_at, f.unit, f.reference_currency,
+           f.source, f.country, f.value_selector, f.date_selector,
+           CASE WHEN json_valid(r.body) THEN {first} END AS first
+    FROM r JOIN feeds f ON f.feed = r.feed AND f.format = '{format}'
+),
+y AS (
+    SELECT *,
+           json_extract_string(first, '$."' || value_selector || '"') AS v,
+           substr(json_extract_string(first, '$."' || date_selector || '"'), 1, 10) AS d
+    FROM x WHERE json_type(first) = 'OBJECT'
+),
+z AS (
+    SELECT response_id, run_id, feed, fetched_at,
+           TRY_CAST(CASE WHEN regexp_full_match(d, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN d END AS DATE)
+               AS source_date,
+           CASE WHEN regexp_full_match(v, '[0-9]+([.][0-9]+)?') THEN CAST(v AS DOUBLE) END AS value,
+           unit, reference_currency, source, country
+    FROM y
+)
+SELECT * FROM z WHERE source_date IS NOT NULL AND value IS NOT NULL
+"""
+
+RATES_COL_SQL = _JSON_RATES_SQL.format(
+    format="json_array",
+    first="CASE WHEN json_type(r.body) = 'ARRAY' THEN json_extract(r.body, '$[0]') END",
+)
+
+RATES_BRA_SQL = _JSON_RATES_SQL.format(
+    format="json_object",
+    first="CASE WHEN json_type(r.body) = 'OBJECT' AND json_type(json_extract(r.body, '$.conteudo')) = 'ARRAY' "
+          "THEN json_extract(r.body, '$.conteudo[0]') END",
+)
+
+
 def rates_col(spark, base):
     return _rates_by_format(spark, base, "json_array")
 

@@ -22,6 +22,8 @@ CASES = {
     "current_rows": (Q.current_rows, Q.CURRENT_ROWS_SQL),
     "history_validation": (Q.history_validation, Q.HISTORY_VALIDATION_SQL),
     "publish_table": (Q.publish_table, Q.PUBLISH_TABLE_SQL),
+    "rates_col": (Q.rates_col, Q.RATES_COL_SQL),
+    "rates_bra": (Q.rates_bra, Q.RATES_BRA_SQL),
 }
 
 
