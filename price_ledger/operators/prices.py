@@ -10,7 +10,7 @@ keyed aggregations, whose keys always include ``response_id``.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,23 +60,51 @@ def dedupe_rejects(rejects: DataFrame) -> DataFrame:
 # Per page type
 # ---------------------------------------------------------------------------
 
-def parse_city_lists(city_pages: DataFrame, stage: Stage = IN_PLAN) -> DataFrame:
-    """One parse of counted city_list pages: their inputs and options."""
-    parsed = parse_pages(
-        city_pages, [Selector("input", "input"), Selector("option", "option")],
-        keep=["response_id", "run_id", "fetched_at"],
-    ).select("response_id", "run_id", "fetched_at", "sel", "pos", "attrs", "text")
-    return stage(parsed, "city_list_elements")
+SITE_SELECTORS = (
+    Selector("input", "input"),
+    Selector("option", "option"),
+    Selector("cell", "td", token="textos_nodos", capture=("a",), require="a"),
+    Selector("row", "tr", token="textos_tablas", capture=("td",)),
+)
+# Which selector applies to which page type.
+SELECTOR_FEED = {"input": "city_list", "option": "city_list", "cell": "category_tree", "row": "price_list"}
+ELEMENT_KEEP = ["response_id", "run_id", "feed", "city_code", "category_code", "fetched_at"]
+
+
+def parse_site(site_pages: DataFrame, stage: Stage = IN_PLAN) -> DataFrame:
+    """One parse of every counted price-site page, all page types at once.
+
+    Output: the page columns, ``sel`` (input, option, cell, row), ``pos``,
+    ``attrs``, ``text`` and ``children``; each selector kept only on its page
+    type.  Row and cell texts are dropped (their cells and links carry them).
+    """
+    parsed = parse_pages(site_pages, SITE_SELECTORS, keep=ELEMENT_KEEP)
+    applies = None
+    for sel, feed in SELECTOR_FEED.items():
+        cond = (F.col("sel") == sel) & (F.col("feed") == feed)
+        applies = cond if applies is None else applies | cond
+    compact = parsed.where(applies).select(
+        *ELEMENT_KEEP, "sel", "pos",
+        F.when(F.col("sel").isin("input", "option"), F.col("attrs")).alias("attrs"),
+        F.when(F.col("sel") == "option", F.col("text")).alias("text"),
+        F.when(F.col("sel") == "cell", F.slice("children", 1, 1))
+        .when(F.col("sel") == "row", F.col("children")).alias("children"),
+    )
+    return stage(compact, "site_elements")
+
+
+def _elements(pages: DataFrame, parsed: DataFrame | None, sel: str) -> DataFrame:
+    parsed = parsed if parsed is not None else parse_site(pages)
+    return parsed.where(F.col("sel") == sel)
 
 
 def form_state(city_pages: DataFrame, parsed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Hidden form-state values of city-list pages, and one reject per page missing any.
 
     ``city_pages``: counted city_list responses; ``parsed``: their
-    :func:`parse_city_lists` output, parsed here when not given.
+    :func:`parse_site` output, parsed here when not given.
     """
-    parsed = parsed if parsed is not None else parse_city_lists(city_pages)
-    inputs = parsed.where(F.col("sel") == "input")
+    inputs = _elements(city_pages, parsed, "input")
     found = (
         inputs.where(F.col("attrs")["id"].isin(list(FORM_STATE_IDS)))
         .groupBy("response_id", "run_id", F.col("attrs")["id"].alias("input_id"))
@@ -105,8 +133,7 @@ def form_state(city_pages: DataFrame, parsed: DataFrame | None = None) -> tuple[
 
 def city_options(city_pages: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Cities offered by each city-list page (all options but the page's first)."""
-    parsed = parsed if parsed is not None else parse_city_lists(city_pages)
-    options = parsed.where(F.col("sel") == "option")
+    options = _elements(city_pages, parsed, "option")
     return (
         options.where(F.col("pos") > 0)
         .groupBy("response_id", "run_id", F.col("attrs")["value"].alias("city_code"))
@@ -122,20 +149,16 @@ def city_options(city_pages: DataFrame, parsed: DataFrame | None = None) -> Data
 _FIRST_CODIGO = "(?s)^(?:(?!codigo=).)*codigo=([0-9]*)"
 
 
-def category_links(tree_pages: DataFrame, stage: Stage = IN_PLAN) -> tuple[DataFrame, DataFrame]:
+def category_links(tree_pages: DataFrame, parsed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Category codes and labels linked from category-tree pages, and link rejects."""
-    cells = parse_pages(
-        tree_pages,
-        [Selector("cell", "td", token="textos_nodos", capture=("a",), require="a")],
-        keep=["response_id", "run_id", "feed", "city_code", "category_code"],
-    )
+    cells = _elements(tree_pages, parsed, "cell")
     link = F.get(F.col("children"), 0)
     href = link["attrs"]["href"]
     code = F.nullif(F.regexp_extract(F.coalesce(href, F.lit("")), _FIRST_CODIGO, 1), F.lit(""))
-    links = stage(cells.select(
+    links = cells.select(
         "response_id", "run_id", "feed", "city_code", "category_code", "pos",
         code.alias("code"), strip_spaces(link["text"]).alias("category"),
-    ), "category_cells")
+    )
     accepted = (
         links.where(F.col("code").isNotNull())
         .groupBy("response_id", "run_id", "city_code", F.col("code").alias("category_code"))
@@ -149,18 +172,14 @@ def category_links(tree_pages: DataFrame, stage: Stage = IN_PLAN) -> tuple[DataF
     return accepted, rejects
 
 
-def price_rows(price_pages: DataFrame, stage: Stage = IN_PLAN) -> tuple[DataFrame, DataFrame]:
+def price_rows(price_pages: DataFrame, parsed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Product names and prices of price-list pages, and one reject per unusable row."""
-    rows = parse_pages(
-        price_pages,
-        [Selector("row", "tr", token="textos_tablas", capture=("td",))],
-        keep=["response_id", "run_id", "feed", "city_code", "category_code"],
-    )
+    rows = _elements(price_pages, parsed, "row")
     cells = F.transform("children", lambda c: c["text"])
     n = F.size("children")
     last = F.try_element_at(F.col("_cells"), F.lit(-1))
     cleaned = strip_unicode(F.translate(last, "$,", ""))
-    parsed = rows.select(
+    parsed_rows = rows.select(
         "response_id", "run_id", "feed", "city_code", "category_code", "pos",
         cells.alias("_cells"), n.alias("_n"),
     ).select(
@@ -172,7 +191,7 @@ def price_rows(price_pages: DataFrame, stage: Stage = IN_PLAN) -> tuple[DataFram
         F.when(F.col("_n") < 2, F.lit("row with under two cells"))
         .when(F.col("price").isNull(), F.concat(F.lit("price not a number: "), F.coalesce(last, F.lit(""))))
     )
-    checked = stage(parsed.withColumn("_bad", bad).drop("_cells"), "price_list_rows")
+    checked = parsed_rows.withColumn("_bad", bad).drop("_cells")
     accepted = (
         checked.where(F.col("_bad").isNull())
         .groupBy("response_id", "run_id", "city_code", "category_code", "name")
@@ -207,27 +226,39 @@ class SiteExtract:
     rows: DataFrame
     forms: DataFrame
     rejects: DataFrame
+    stage: Stage = IN_PLAN
+    memo: dict = field(default_factory=dict, repr=False)
+
+    def derived(self, name: str, build) -> DataFrame:
+        """A table derived from the extract (winning pages, cities, tags).
+
+        Within one query plan Spark reuses identical exchanges by itself; a job
+        that reads these tables from several actions passes a ``stage`` so that
+        each is computed once and read back.
+        """
+        if name not in self.memo:
+            self.memo[name] = self.stage(build(), name)
+        return self.memo[name]
 
 
-def extract_site(responses: DataFrame, stage: Stage = IN_PLAN) -> SiteExtract:
+def extract_site(responses: DataFrame, stage: Stage = IN_PLAN,
+                 stage_derived: bool = False) -> SiteExtract:
     """Parse every counted page of the price site once per page type.
 
     With a ``stage`` (see :mod:`price_ledger.sources.staging`), each parse
-    output is written once and every table below reads the staged copy.
+    output is written once and every table below reads the staged copy;
+    ``stage_derived`` stages the derived tables too (for multi-action jobs).
     """
-    city_pages = counted(responses, ["city_list"])
-    tree_pages = counted(responses, ["category_tree"])
-    price_pages = counted(responses, ["price_list"])
-    city_elements = parse_city_lists(city_pages, stage)
-    forms, form_rejects = form_state(city_pages, city_elements)
-    links, link_rejects = category_links(tree_pages, stage)
-    rows, row_rejects = price_rows(price_pages, stage)
-    pages = stage(
-        counted(responses, ["city_list", "category_tree", "price_list"]).select(*PAGE_COLUMNS),
-        "site_pages",
-    )
+    site_pages = counted(responses, ["city_list", "category_tree", "price_list"])
+    parsed = parse_site(site_pages, stage)
+    pages = stage(site_pages.select(*PAGE_COLUMNS), "site_pages")
+    city_pages = pages.where(F.col("feed") == "city_list")
+    forms, form_rejects = form_state(city_pages, parsed)
+    links, link_rejects = category_links(site_pages, parsed)
+    rows, row_rejects = price_rows(site_pages, parsed)
     rejects = form_rejects.unionByName(link_rejects).unionByName(row_rejects)
-    return SiteExtract(pages, city_options(city_pages, city_elements), links, rows, forms, rejects)
+    return SiteExtract(pages, city_options(city_pages, parsed), links, rows, forms, rejects,
+                       stage if stage_derived else IN_PLAN)
 
 
 def winning_pages(site: SiteExtract, feed: str, keys: list[str]) -> DataFrame:
@@ -238,32 +269,32 @@ def winning_pages(site: SiteExtract, feed: str, keys: list[str]) -> DataFrame:
 
 def run_cities(site: SiteExtract) -> DataFrame:
     """One row per (run_id, city_code): the name from the latest city-list page."""
-    return latest_per(
+    return site.derived("run_cities", lambda: latest_per(
         site.options.select("run_id", "city_code", "city", "fetched_at", "response_id"),
         ["run_id", "city_code"], ["city"],
-    )
+    ))
 
 
 def city_trees(site: SiteExtract) -> DataFrame:
     """The counted category tree of each (run_id, city_code)."""
-    return winning_pages(site, "category_tree", ["run_id", "city_code"]).select(
-        "run_id", "city_code", F.col("response_id").alias("tree_id")
-    )
+    return site.derived("city_trees", lambda: winning_pages(
+        site, "category_tree", ["run_id", "city_code"]
+    ).select("run_id", "city_code", F.col("response_id").alias("tree_id")))
 
 
 def run_categories(site: SiteExtract) -> DataFrame:
     """Categories of each city's counted category tree, with label and position."""
-    return site.links.join(
+    return site.derived("run_categories", lambda: site.links.join(
         city_trees(site).withColumnRenamed("tree_id", "response_id"),
         ["response_id", "run_id", "city_code"], "inner",
-    ).select("run_id", "city_code", "category_code", "category", "pos")
+    ).select("run_id", "city_code", "category_code", "category", "pos"))
 
 
 def category_pages(site: SiteExtract) -> DataFrame:
     """The counted price page of each (run_id, city_code, category_code)."""
-    return winning_pages(site, "price_list", ["run_id", "city_code", "category_code"]).select(
-        "run_id", "city_code", "category_code", F.col("response_id").alias("page_id")
-    )
+    return site.derived("category_pages", lambda: winning_pages(
+        site, "price_list", ["run_id", "city_code", "category_code"]
+    ).select("run_id", "city_code", "category_code", F.col("response_id").alias("page_id")))
 
 
 def tag_category(site: SiteExtract) -> DataFrame:
@@ -280,10 +311,12 @@ def tag_category(site: SiteExtract) -> DataFrame:
 
 def tag_city(site: SiteExtract, country: str = DEFAULT_COUNTRY) -> DataFrame:
     """End-to-end price observations: country, city, category, product and price."""
-    return tag_category(site).join(run_cities(site), ["run_id", "city_code"], "inner").select(
+    return site.derived(f"tag_city_{country}", lambda: tag_category(site).join(
+        run_cities(site), ["run_id", "city_code"], "inner"
+    ).select(
         F.lit(country).alias("country"), "city_code", "city", "category_code", "category",
         "name", "price", "run_id",
-    )
+    ))
 
 
 def conform_schema(observations: DataFrame) -> tuple[DataFrame, DataFrame]:

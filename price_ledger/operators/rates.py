@@ -48,18 +48,14 @@ META = ["response_id", "run_id", "feed", "fetched_at"]
 STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
 
-def _with_feed(responses: DataFrame, feeds: DataFrame, formats) -> DataFrame:
+def rate_responses(responses: DataFrame, feeds: DataFrame, formats=FORMATS) -> DataFrame:
+    """Counted responses of the feeds of ``formats``, each with its feed's specification."""
     spec = broadcast_if_small(feeds.where(F.col("format").isin(list(formats))).select(*FEED_COLUMNS))
     return counted(responses).join(spec, "feed", "inner")
 
 
-def _finish(extracted: DataFrame, stage: Stage, name: str) -> tuple[DataFrame, DataFrame]:
-    """Split per-response results into observations and rejects (one per response_id).
-
-    The per-response results are staged first, so that both outputs come from
-    one extraction.
-    """
-    extracted = stage(extracted, name)
+def _finish(extracted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split per-response results into observations and rejects (one per response_id)."""
     reason = (
         F.when(F.col("_note").isNotNull(), F.col("_note"))
         .when(F.col("value").isNull() & F.col("source_date").isNull(), F.lit("no value and no date"))
@@ -82,104 +78,122 @@ def _constants():
     return [F.col(c) for c in ("unit", "reference_currency", "source", "country")]
 
 
-def json_array_rates(responses: DataFrame, feeds: DataFrame, stage: Stage = IN_PLAN) -> tuple[DataFrame, DataFrame]:
-    """First element of a JSON array: a decimal string under value_selector, an ISO date."""
-    base = _with_feed(responses, feeds, ["json_array"])
+def _json_part(base: DataFrame) -> DataFrame:
+    """JSON feeds, on the JVM.
+
+    json_array: the body's first element; json_object: the first entry of its
+    ``conteudo`` list.  value: a plain decimal (string or number) under
+    value_selector; date: the YYYY-MM-DD prefix of the string under
+    date_selector, whatever time or offset follows.
+    """
+    is_array = F.col("format") == "json_array"
     arr = F.from_json("body", "array<map<string,string>>", STRICT_JSON)
-    first = F.try_element_at(F.col("_arr"), F.lit(1))
-    out = base.select(*META, *_constants(), "value_selector", "date_selector", arr.alias("_arr")).select(
+    obj = F.from_json("body", "struct<conteudo: array<map<string,string>>>", STRICT_JSON)
+    listed = base.select(
+        *META, *_constants(), "format", "value_selector", "date_selector",
+        F.when(is_array, arr).otherwise(obj["conteudo"]).alias("_list"),
+    )
+    first = F.try_element_at(F.col("_list"), F.lit(1))
+    note = (
+        F.when(F.col("_list").isNull() & is_array, F.lit("body is not a JSON array"))
+        .when(F.col("_list").isNull(), F.lit("no conteudo array"))
+        .when(F.size("_list") == 0, F.lit("empty list"))
+    )
+    return listed.select(
         *META, *_constants(),
         plain_decimal(F.try_element_at(first, F.col("value_selector"))).alias("value"),
         ymd_prefix_date(F.try_element_at(first, F.col("date_selector"))).alias("source_date"),
-        F.when(F.col("_arr").isNull(), F.lit("body is not a JSON array"))
-        .when(F.size("_arr") == 0, F.lit("empty JSON array")).alias("_note"),
+        note.alias("_note"),
     )
-    return _finish(out, stage, "rates_json_array")
 
 
-def json_object_rates(responses: DataFrame, feeds: DataFrame, stage: Stage = IN_PLAN) -> tuple[DataFrame, DataFrame]:
-    """First entry of ``conteudo``: a number (or decimal string) and an ISO date as printed."""
-    base = _with_feed(responses, feeds, ["json_object"])
-    obj = F.from_json("body", "struct<conteudo: array<map<string,string>>>", STRICT_JSON)
-    first = F.try_element_at(F.col("_list"), F.lit(1))
-    out = base.select(
-        *META, *_constants(), "value_selector", "date_selector", obj["conteudo"].alias("_list")
-    ).select(
+def _html_part(base: DataFrame, stage: Stage) -> DataFrame:
+    """HTML feeds: one parse of every page, then the choice of elements on the JVM.
+
+    html_pair: the first div whose whole class equals value_selector holds
+    '1 REF = NUMBER UNIT' (the first token after '='); the first div whose class
+    equals date_selector holds a 'D MON YYYY' date.
+    html_table: the first div carrying the class token date_selector holds
+    D/M/YYYY; the first div inside the fifth td carrying the token
+    value_selector holds the number.
+    """
+    selectors = [Selector("div", "div"), Selector("td", "td", capture=("div",))]
+    parsed = parse_pages(base, selectors, keep=["response_id", "value_selector", "date_selector"])
+    elements = stage(parsed.select(
+        "response_id", "value_selector", "date_selector", "sel", "pos",
+        F.col("attrs")["class"].alias("class"), F.col("text"),
+        F.get(F.col("children"), 0)["text"].alias("div_text"),
+    ), "rate_html_elements")
+    div = F.col("sel") == "div"
+    td = F.col("sel") == "td"
+    cls = F.col("class")
+    pair_value = div & (cls == F.col("value_selector"))
+    pair_date = div & (cls == F.col("date_selector"))
+    table_date = div & has_class_token(cls, F.col("date_selector"))
+    table_value = td & has_class_token(cls, F.col("value_selector"))
+    picked = elements.groupBy("response_id").agg(
+        F.min_by(F.when(pair_value, F.col("text")), F.when(pair_value, F.col("pos"))).alias("_pv"),
+        F.min_by(F.when(pair_date, F.col("text")), F.when(pair_date, F.col("pos"))).alias("_pd"),
+        F.min_by(F.when(table_date, F.col("text")), F.when(table_date, F.col("pos"))).alias("_td"),
+        # collect_set: copies of a response give equal (pos, text) pairs.
+        F.try_element_at(
+            F.array_sort(F.collect_set(F.when(table_value, F.struct("pos", "div_text")))), F.lit(5)
+        )["div_text"].alias("_tv"),
+    )
+    meta = base.select(
+        *META, *_constants(), "format", "decimal_sep", "group_sep"
+    ).dropDuplicates(["response_id"])
+    is_pair = F.col("format") == "html_pair"
+    token = F.nullif(F.regexp_extract(F.col("_pv"), "^[^=]*=(?U)\\s*(\\S+)", 1), F.lit(""))
+    value_text = F.when(is_pair, token).otherwise(remove_unicode_space(F.col("_tv")))
+    return meta.join(picked, "response_id", "left").select(
         *META, *_constants(),
-        plain_decimal(F.try_element_at(first, F.col("value_selector"))).alias("value"),
-        ymd_prefix_date(F.try_element_at(first, F.col("date_selector"))).alias("source_date"),
-        F.when(F.col("_list").isNull(), F.lit("no conteudo array"))
-        .when(F.size("_list") == 0, F.lit("empty conteudo array")).alias("_note"),
+        grouped_decimal(value_text, F.col("decimal_sep"), F.col("group_sep")).alias("value"),
+        F.when(is_pair, day_month_name_year(F.col("_pd")))
+        .otherwise(dmy_date(remove_unicode_space(F.col("_td")))).alias("source_date"),
+        F.lit(None).cast("string").alias("_note"),
     )
-    return _finish(out, stage, "rates_json_object")
 
 
-def _html_elements(base: DataFrame) -> DataFrame:
-    """Divs and tds of rate pages; the feed's selectors ride along, so no join is needed."""
-    selectors = [Selector("div", "div"), Selector("td", "td", capture=("div",))]
-    return parse_pages(base, selectors, keep=["response_id", "value_selector", "date_selector"])
+def extract_rates(responses: DataFrame, feeds: DataFrame, formats=FORMATS,
+                  stage: Stage = IN_PLAN) -> tuple[DataFrame, DataFrame]:
+    """Observations and rejects of every counted response of a ``feeds`` feed.
 
+    Each response is extracted by the rules of its feed's format; the
+    per-response results are staged once, so that observations and rejects
+    come from one extraction.
+    """
+    formats = list(formats)
+    base = rate_responses(responses, feeds, formats)
+    parts = []
+    json_formats = [f for f in formats if f.startswith("json")]
+    html_formats = [f for f in formats if f.startswith("html")]
+    if json_formats:
+        parts.append(_json_part(base.where(F.col("format").isin(json_formats))))
+    if html_formats:
+        parts.append(_html_part(base.where(F.col("format").isin(html_formats)), stage))
+    out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return _finish(stage(out, "rates_extracted"))
 
-def _per_response(base: DataFrame) -> DataFrame:
-    """One metadata row per rate response (copies collapse before any join)."""
-    return base.select(
-        *META, *_constants(), "value_selector", "date_selector", "decimal_sep", "group_sep"
-    ).dropDuplicates(["response_id"])
 
+def json_array_rates(responses, feeds, stage: Stage = IN_PLAN):
+    """Rates of ``json_array`` feeds."""
+    return extract_rates(responses, feeds, ["json_array"], stage)
 
-def html_pair_rates(responses: DataFrame, feeds: DataFrame, stage: Stage = IN_PLAN) -> tuple[DataFrame, DataFrame]:
-    """'1 REF = NUMBER UNIT' in the div whose class equals value_selector; a
-    'D MON YYYY' date in the div whose class equals date_selector."""
-    base = _with_feed(responses, feeds, ["html_pair"])
-    meta = _per_response(base)
-    divs = _html_elements(base).where(F.col("sel") == "div")
-    cls = F.col("attrs")["class"]
-    picked = divs.groupBy("response_id").agg(
-        F.min_by(F.when(cls == F.col("value_selector"), F.col("text")),
-                 F.when(cls == F.col("value_selector"), F.col("pos"))).alias("_vtext"),
-        F.min_by(F.when(cls == F.col("date_selector"), F.col("text")),
-                 F.when(cls == F.col("date_selector"), F.col("pos"))).alias("_dtext"),
-    )
-    token = F.nullif(F.regexp_extract(F.col("_vtext"), "^[^=]*=(?U)\\s*(\\S+)", 1), F.lit(""))
-    out = meta.join(picked, "response_id", "left").select(
-        *META, *_constants(),
-        grouped_decimal(token, F.col("decimal_sep"), F.col("group_sep")).alias("value"),
-        day_month_name_year(F.col("_dtext")).alias("source_date"),
-        F.lit(None).cast("string").alias("_note"),
-    )
-    return _finish(out, stage, "rates_html_pair")
 
+def json_object_rates(responses, feeds, stage: Stage = IN_PLAN):
+    """Rates of ``json_object`` feeds."""
+    return extract_rates(responses, feeds, ["json_object"], stage)
 
-def html_table_rates(responses: DataFrame, feeds: DataFrame, stage: Stage = IN_PLAN) -> tuple[DataFrame, DataFrame]:
-    """Date from the first div carrying the class token; value from the first div
-    inside the fifth td carrying it."""
-    base = _with_feed(responses, feeds, ["html_table"])
-    meta = _per_response(base)
-    elements = _html_elements(base)
-    divs = elements.where(
-        (F.col("sel") == "div") & has_class_token(F.col("attrs")["class"], F.col("date_selector"))
-    )
-    tds = elements.where(
-        (F.col("sel") == "td") & has_class_token(F.col("attrs")["class"], F.col("value_selector"))
-    )
-    first_div = divs.groupBy("response_id").agg(F.min_by("text", "pos").alias("_dtext"))
-    # collect_set: copies of a response give equal (pos, text) pairs.
-    fifth = tds.groupBy("response_id").agg(
-        F.try_element_at(
-            F.array_sort(F.collect_set(F.struct("pos", F.get(F.col("children"), 0)["text"].alias("t")))),
-            F.lit(5),
-        )["t"].alias("_vtext")
-    )
-    out = (
-        meta.join(first_div, "response_id", "left").join(fifth, "response_id", "left").select(
-            *META, *_constants(),
-            grouped_decimal(remove_unicode_space(F.col("_vtext")), F.col("decimal_sep"),
-                            F.col("group_sep")).alias("value"),
-            dmy_date(remove_unicode_space(F.col("_dtext"))).alias("source_date"),
-            F.lit(None).cast("string").alias("_note"),
-        )
-    )
-    return _finish(out, stage, "rates_html_table")
+
+def html_pair_rates(responses, feeds, stage: Stage = IN_PLAN):
+    """Rates of ``html_pair`` feeds."""
+    return extract_rates(responses, feeds, ["html_pair"], stage)
+
+
+def html_table_rates(responses, feeds, stage: Stage = IN_PLAN):
+    """Rates of ``html_table`` feeds."""
+    return extract_rates(responses, feeds, ["html_table"], stage)
 
 
 EXTRACTORS = {
@@ -190,17 +204,6 @@ EXTRACTORS = {
 }
 
 
-def extract_rates(responses: DataFrame, feeds: DataFrame, formats=FORMATS,
-                  stage: Stage = IN_PLAN) -> tuple[DataFrame, DataFrame]:
-    """Observations and rejects of every counted response of a ``feeds`` feed."""
-    obs, rejects = None, None
-    for fmt in formats:
-        o, r = EXTRACTORS[fmt](responses, feeds, stage)
-        obs = o if obs is None else obs.unionByName(o)
-        rejects = r if rejects is None else rejects.unionByName(r)
-    return obs, rejects
-
-
 def custom_feeds(feeds: DataFrame) -> DataFrame:
     """The feeds added by specification only."""
     return feeds.where(~F.col("feed").isin(list(BUILT_IN_FEEDS)))

@@ -53,7 +53,7 @@ class PriceRun:
 
 def price_run(responses: DataFrame, country: str = P.DEFAULT_COUNTRY,
               stage: Stage = IN_PLAN) -> PriceRun:
-    site = P.extract_site(responses, stage)
+    site = P.extract_site(responses, stage, stage_derived=stage is not IN_PLAN)
     observations = P.tag_city(site, country)
     accepted, conform_rejects = P.conform_schema(observations)
     return PriceRun(site, observations, accepted, conform_rejects, P.city_completion(site, country))
