@@ -16,6 +16,11 @@ standard library's tokenizer:
 * line breaks are normalised the way a browser's input stream does
   (CR LF and lone CR become LF).
 
+The tokenizer is a single compiled regular expression scanned over the page
+(comments, doctype, end and start tags with quoted attribute values); text
+between tags is entity-decoded with :func:`html.unescape`, and the content of
+raw-text elements runs to their end tag without being read as markup.
+
 It is a per-row helper: :func:`parse_elements` turns one body into plain
 tuples, and the Spark job in :mod:`price_ledger.operators.elements` runs it
 over Arrow batches.
@@ -23,8 +28,9 @@ over Arrow batches.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-from html.parser import HTMLParser
+import re
+from dataclasses import dataclass
+from html import unescape
 
 VOID = frozenset(
     "area base br col embed hr img input keygen link meta param source track wbr".split()
@@ -73,48 +79,114 @@ class Selector:
     require: str | None = None
 
 
-@dataclass(eq=False)
+_SELECT_BOUNDARY = frozenset(("table", "td", "th", "template", "html"))
+
+
 class _Node:
-    tag: str
-    attrs: dict[str, str]
-    parent: "_Node | None"
-    order: int
-    collects: bool = False
-    chunks: list[str] = field(default_factory=list)
-    kids: list["_Node"] = field(default_factory=list)
-    matched: list[Selector] = field(default_factory=list)
-    has_required: set = field(default_factory=set)
+    """An element of the tree; only watched elements collect text and kids."""
+
+    __slots__ = ("tag", "attrs", "parent", "in_select", "collects", "chunks", "kids",
+                 "matched", "has_required")
+
+    def __init__(self, tag: str, attrs: dict, parent: "_Node | None", in_select: bool):
+        self.tag = tag
+        self.attrs = attrs
+        self.parent = parent
+        self.in_select = in_select
+        self.collects = False
+        self.chunks: list[str] | None = None
+        self.kids: list[_Node] | None = None
+        self.matched: list[Selector] | None = None
+        self.has_required: set | None = None
+
+
+_CLASS_TOKEN = re.compile(r"[^ \t\n\f\r]+")
 
 
 def class_tokens(value: str | None) -> list[str]:
-    """Split a class attribute on HTML white space."""
+    """Split a class attribute on HTML white space (ASCII only)."""
     if not value:
         return []
-    out, cur = [], []
-    for ch in value:
-        if ch in HTML_SPACE:
-            if cur:
-                out.append("".join(cur))
-                cur = []
-        else:
-            cur.append(ch)
-    if cur:
-        out.append("".join(cur))
+    return _CLASS_TOKEN.findall(value)
+
+
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)"                                     # comment
+    r"|<[!?][^>]*(?:>|\Z)"                                   # doctype, bogus comment
+    r"|</([A-Za-z][^\t\n\f\r />]*)[^>]*(?:>|\Z)"             # end tag
+    r"|</(?:[^A-Za-z>][^>]*)?(?:>|\Z)"                        # bogus end tag
+    r"|<([A-Za-z][^\t\n\f\r />]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",  # start tag
+    re.S,
+)
+_ATTR = re.compile(
+    r"([^\t\n\f\r />\"'=][^\t\n\f\r />=]*)"
+    r"(?:[\t\n\f\r ]*=[\t\n\f\r ]*(?:\"([^\"]*)\"|'([^']*)'|([^\t\n\f\r >]*)))?"
+)
+# Elements whose content is text up to their end tag: raw text, or
+# escapable raw text (entities decoded).
+RAW_TEXT = frozenset(("script", "style", "xmp", "iframe", "noembed", "noframes"))
+ESCAPABLE_RAW_TEXT = frozenset(("textarea", "title"))
+
+
+def _attributes(raw: str) -> list[tuple[str, str]]:
+    out = []
+    if not raw:
+        return out
+    for m in _ATTR.finditer(raw):
+        value = m.group(2)
+        if value is None:
+            value = m.group(3)
+        if value is None:
+            value = m.group(4) or ""
+        out.append((m.group(1).lower(), unescape(value) if "&" in value else value))
     return out
 
 
-class _TreeBuilder(HTMLParser):
+def tokenize(body: str, builder) -> None:
+    """Scan ``body`` and call ``builder.start/end/data`` in document order."""
+    pos = 0
+    n = len(body)
+    search = _TOKEN.search
+    data, start, end = builder.data, builder.start, builder.end
+    while pos < n:
+        m = search(body, pos)
+        if m is None:
+            data(_text(body[pos:]))
+            return
+        first = m.start()
+        if first > pos:
+            chunk = body[pos:first]
+            data(unescape(chunk) if "&" in chunk else chunk)
+        pos = m.end()
+        end_name, start_name, raw_attrs = m.groups()
+        if start_name is not None:
+            tag = start_name.lower()
+            start(tag, _attributes(raw_attrs))
+            if tag in RAW_TEXT or tag in ESCAPABLE_RAW_TEXT:
+                close = re.compile(r"</" + re.escape(tag) + r"(?=[\t\n\f\r />])", re.I).search(body, pos)
+                stop = close.start() if close else n
+                content = body[pos:stop]
+                if content:
+                    data(_text(content) if tag in ESCAPABLE_RAW_TEXT else content)
+                pos = stop
+        elif end_name is not None:
+            end(end_name.lower())
+
+
+def _text(chunk: str) -> str:
+    return unescape(chunk) if "&" in chunk else chunk
+
+
+class _TreeBuilder:
     def __init__(self, selectors: tuple[Selector, ...]):
-        super().__init__(convert_charrefs=True)
         self.selectors = selectors
         self.by_tag: dict[str, list[Selector]] = {}
         for s in selectors:
             self.by_tag.setdefault(s.tag, []).append(s)
         self.capture_tags = frozenset(t for s in selectors for t in s.capture)
         self.require_tags = frozenset(s.require for s in selectors if s.require)
-        self.root = _Node("#document", {}, None, -1)
+        self.root = _Node("#document", {}, None, False)
         self.stack: list[_Node] = [self.root]
-        self.order = 0
         self.matched: dict[str, list[_Node]] = {s.name: [] for s in selectors}
 
     # -- stack helpers -------------------------------------------------
@@ -136,12 +208,7 @@ class _TreeBuilder(HTMLParser):
             self._pop_to(i)
 
     def _in_select(self) -> bool:
-        for node in reversed(self.stack):
-            if node.tag == "select":
-                return True
-            if node.tag in ("table", "td", "th", "template", "html"):
-                return False
-        return False
+        return self.stack[-1].in_select
 
     def _insertion_parent(self, tag: str) -> _Node:
         current = self.stack[-1]
@@ -156,14 +223,8 @@ class _TreeBuilder(HTMLParser):
         return self.stack[-1]
 
     # -- tokenizer callbacks ----------------------------------------------
-    def handle_starttag(self, tag, attrs):
-        self._start(tag, attrs)
-
-    def handle_startendtag(self, tag, attrs):
-        # A self-closing flag on a non-void tag is ignored in HTML5.
-        self._start(tag, attrs)
-
-    def _start(self, tag, attrs):
+    def start(self, tag, attrs):
+        """A start tag; a self-closing flag on a non-void tag is ignored, as in HTML5."""
         if self._in_select():
             if tag == "option":
                 if self.stack[-1].tag == "option":
@@ -206,31 +267,52 @@ class _TreeBuilder(HTMLParser):
         values: dict[str, str] = {}
         for name, value in attrs:
             if name not in values:
-                values[name] = "" if value is None else value
-        node = _Node(tag, values, self._insertion_parent(tag), self.order)
-        self.order += 1
+                values[name] = value
+        if tag == "select":
+            in_select = True
+        elif tag in _SELECT_BOUNDARY:
+            in_select = False
+        else:
+            in_select = self.stack[-1].in_select
+        node = _Node(tag, values, self._insertion_parent(tag), in_select)
         self._register(node)
         if tag not in VOID:
             self.stack.append(node)
 
     def _register(self, node: _Node) -> None:
-        for sel in self.by_tag.get(node.tag, ()):
-            if sel.token is None or sel.token in class_tokens(node.attrs.get("class")):
+        sels = self.by_tag.get(node.tag)
+        if sels:
+            tokens = None
+            for sel in sels:
+                if sel.token is not None:
+                    if tokens is None:
+                        tokens = class_tokens(node.attrs.get("class"))
+                    if sel.token not in tokens:
+                        continue
+                if node.matched is None:
+                    node.matched = []
+                    node.chunks = []
+                    node.kids = []
+                    node.has_required = set()
                 node.matched.append(sel)
                 node.collects = True
                 self.matched[sel.name].append(node)
-        if node.tag in self.capture_tags or node.tag in self.require_tags:
+        tag = node.tag
+        if tag in self.capture_tags or tag in self.require_tags:
             anc = node.parent
             while anc is not None:
-                if any(node.tag in sel.capture for sel in anc.matched):
-                    anc.kids.append(node)
-                    node.collects = True
-                for sel in anc.matched:
-                    if sel.require == node.tag:
-                        anc.has_required.add(sel.name)
+                if anc.matched:
+                    if any(tag in sel.capture for sel in anc.matched):
+                        anc.kids.append(node)
+                        if not node.collects:
+                            node.collects = True
+                            node.chunks = []
+                    for sel in anc.matched:
+                        if sel.require == tag:
+                            anc.has_required.add(sel.name)
                 anc = anc.parent
 
-    def handle_endtag(self, tag):
+    def end(self, tag):
         if tag in ("td", "th", "tr", "table", "tbody", "thead", "tfoot"):
             targets = ("td", "th") if tag in ("td", "th") else (tag,)
             self._close_if_in_scope(targets)
@@ -250,7 +332,7 @@ class _TreeBuilder(HTMLParser):
             if t in SPECIAL:
                 return
 
-    def handle_data(self, data):
+    def data(self, data):
         if not data:
             return
         node = self.stack[-1]
@@ -278,13 +360,12 @@ def parse_elements(body: str, selectors: tuple[Selector, ...]):
     captured descendants, in document order.
     """
     builder = _TreeBuilder(selectors)
-    builder.feed(normalize_newlines(body))
-    builder.close()
+    tokenize(normalize_newlines(body), builder)
     out = []
     for sel in selectors:
         nodes = builder.matched[sel.name]
         if sel.require:
-            nodes = [n for n in nodes if sel.name in n.has_required]
+            nodes = [n for n in nodes if n.has_required and sel.name in n.has_required]
         for pos, node in enumerate(nodes):
             kids = [
                 (k.tag, list(k.attrs.items()), "".join(k.chunks))

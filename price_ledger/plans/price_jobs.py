@@ -52,8 +52,10 @@ class PriceRun:
 
 
 def price_run(responses: DataFrame, country: str = P.DEFAULT_COUNTRY,
-              stage: Stage = IN_PLAN) -> PriceRun:
-    site = P.extract_site(responses, stage, stage_derived=stage is not IN_PLAN)
+              stage: Stage = IN_PLAN, stage_derived: bool = False) -> PriceRun:
+    """Extract the price site once; ``stage_derived`` for jobs that read the
+    derived tables from several actions."""
+    site = P.extract_site(responses, stage, stage_derived=stage_derived)
     observations = P.tag_city(site, country)
     accepted, conform_rejects = P.conform_schema(observations)
     return PriceRun(site, observations, accepted, conform_rejects, P.city_completion(site, country))
@@ -82,7 +84,7 @@ def price_snapshot_run(
     are skipped.  Returns the manifest rows added by this execution.
     """
     run_id = run_id or latest_run(responses, rate=False)
-    run = price_run(responses, country, Staging(spark, f"{area}/stage"))
+    run = price_run(responses, country, Staging(spark, f"{area}/stage"), stage_derived=True)
     write_rejects(run.rejects(), area)
     done = written_cities([earlier_manifest, city_csv.read_manifest(spark, area)], run_id)
     pending = run.finished.where(F.col("run_id") == run_id).join(

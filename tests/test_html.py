@@ -90,3 +90,26 @@ def test_repeated_attribute_keeps_first_and_names_are_lower_case():
 def test_class_tokens_split_on_html_white_space():
     assert class_tokens(" a\tb\nc  ") == ["a", "b", "c"]
     assert class_tokens("a b") == ["a b"]
+
+
+def test_tokenizer_edge_cases():
+    page = (
+        "<DIV data-x='a>b' class=plain>1 &lt; 2 &amp; 3</DIV>"
+        "<div title=\"&quot;q&quot;\">x</div>"
+        "a < b <!-- <div>not</div> "
+        "--><div>y<br/>z</div><div/>w</div>"
+        "<style>div { color: red }</style><div>last"
+    )
+    rows = parse_elements(page, (Selector("div", "div"),))
+    assert [(dict(a), t) for _, _, a, t, _ in rows] == [
+        ({"data-x": "a>b", "class": "plain"}, "1 < 2 & 3"),
+        ({"title": '"q"'}, "x"),
+        ({}, "yz"),
+        ({}, "w"),
+        ({}, "last"),
+    ]
+
+
+def test_unterminated_comment_hides_the_rest():
+    rows = parse_elements("<div>a</div><!-- <div>b</div>", (Selector("div", "div"),))
+    assert [r[3] for r in rows] == ["a"]
