@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from price_ledger import schemas
 from price_ledger.operators import elements as E
 from price_ledger.operators import history as H
+from price_ledger.operators import price_history as PH
 from price_ledger.operators import prices as P
 from price_ledger.operators import rates as RT
 from price_ledger.operators import rejects as RJ
@@ -143,6 +144,11 @@ def conform_schema(spark, base):
     return accepted
 
 
+def price_history(spark, base):
+    accepted, _ = P.conform_schema(P.tag_city(_site(spark, base)))
+    return PH.price_history(accepted)
+
+
 def price_requests(spark, base):
     return P.price_requests(_site(spark, base))
 

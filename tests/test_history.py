@@ -182,3 +182,26 @@ def test_history_validation_kinds(spark):
                            h("C", 1.0, 1, deleted=DEL), h("C", 1.0, 1, deleted=DEL)])
     kinds = sorted((r.kind, r.source, r.n) for r in H.history_validation(hist).collect())
     assert kinds == [("null_series", None, 1), ("several_open", "A", 2), ("until_before_since", "B", 1)]
+
+
+def test_price_history_matches_brute_force(spark):
+    from price_ledger.operators.price_history import price_history
+
+    rnd = random.Random(11)
+    runs = [f"2024-{m:02d}-{d:02d}T06:20:00" for m in range(1, 7) for d in (3, 17)]
+    rows = []
+    for run in runs:
+        for name in ("a", "b", "c"):
+            if rnd.random() < 0.75:
+                rows.append(("MEX", "0901", "Norte", "010", "Arroz", name, float(rnd.choice([1, 2])), run))
+    df = spark.createDataFrame(rows, "country string, city_code string, city string, category_code string, "
+                                     "category string, name string, price double, run_id string")
+    expected = []
+    for name in ("a", "b", "c"):
+        seq = sorted((r for r in rows if r[5] == name), key=lambda r: r[7])
+        starts = [r for i, r in enumerate(seq) if i == 0 or r[6] != seq[i - 1][6]]
+        for i, r in enumerate(starts):
+            since = dt.date.fromisoformat(r[7][:10])
+            until = dt.date.fromisoformat(starts[i + 1][7][:10]) if i + 1 < len(starts) else None
+            expected.append((*r[:7], since, until))
+    assert sorted_rows(price_history(df)) == sorted(expected, key=repr)
