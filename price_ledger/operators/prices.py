@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from price_ledger.functions.html import Selector
 from price_ledger.functions.text import plain_decimal, strip_spaces, strip_unicode
 from price_ledger.operators.elements import parse_pages
+from price_ledger.plans.sizing import small_dimension
 from price_ledger.sources.responses import counted, latest_per
 from price_ledger.sources.staging import IN_PLAN, Stage
 
@@ -312,7 +313,7 @@ def tag_category(site: SiteExtract) -> DataFrame:
 def tag_city(site: SiteExtract, country: str = DEFAULT_COUNTRY) -> DataFrame:
     """End-to-end price observations: country, city, category, product and price."""
     return site.derived(f"tag_city_{country}", lambda: tag_category(site).join(
-        run_cities(site), ["run_id", "city_code"], "inner"
+        small_dimension(run_cities(site)), ["run_id", "city_code"], "inner"
     ).select(
         F.lit(country).alias("country"), "city_code", "city", "category_code", "category",
         "name", "price", "run_id",

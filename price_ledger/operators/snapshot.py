@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from price_ledger.operators.history import now_literal
+from price_ledger.plans.sizing import small_dimension
 
 AUDIT = ["created_at", "updated_at", "deleted_at"]
 
@@ -87,7 +88,9 @@ def in_scope(target: DataFrame, spec: SyncSpec, scope_rows: DataFrame | None = N
     if spec.scope:
         rows = rows.where(spec.scope_predicate())
     if scope_rows is not None:
-        rows = rows.join(scope_rows, scope_rows.columns, "left_semi")
+        # One run's scope (for prices: its finished cities) holds one row per
+        # city; broadcast so that a hot city is not joined by one task.
+        rows = rows.join(F.broadcast(scope_rows), scope_rows.columns, "left_semi")
     return rows
 
 
@@ -206,7 +209,7 @@ def sync_runs(
     data_cols = [c for c in cols if c not in AUDIT]
     live0 = in_scope(target, spec)
     keys = live0.select(*key).unionByName(snapshots.select(*key)).distinct()
-    events = keys.join(scopes.select("run_id", scope_on), scope_on, "inner")
+    events = keys.join(small_dimension(scopes.select("run_id", scope_on)), scope_on, "inner")
     snap = snapshots.select("run_id", *data_cols).withColumn("_has", F.lit(True))
     ev = events.join(snap, ["run_id", *key], "left").withColumn(
         "_has", F.coalesce(F.col("_has"), F.lit(False))

@@ -34,8 +34,11 @@ class PriceRun:
     def snapshot(self, run_id: str) -> DataFrame:
         """Conformed rows of ``run_id`` in its finished cities, without run_id."""
         rows = self.accepted.where(F.col("run_id") == run_id)
+        # One row per finished city of one run: broadcast, so a hot city's rows
+        # are not joined by one task.
         return rows.join(
-            self.finished.where(F.col("run_id") == run_id), ["run_id", "city_code"], "left_semi"
+            F.broadcast(self.finished.where(F.col("run_id") == run_id)), ["run_id", "city_code"],
+            "left_semi",
         ).select(*STAGE_COLUMNS)
 
     def finished_in(self, run_id: str) -> DataFrame:

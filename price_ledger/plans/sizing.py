@@ -7,6 +7,16 @@ from pyspark.sql import functions as F
 
 # Specification tables (feeds) are broadcast when they hold at most this many rows.
 SPEC_ROW_LIMIT = 100_000
+# Per-city tables (cities of each run, finished cities) joined to row-level
+# data: bounded by runs x cities.  Broadcasting them keeps a hot city (one may
+# hold a large share of all rows) from landing in one sort-merge task; above
+# the limit, adaptive execution's skew-join splitting takes over.
+DIM_ROW_LIMIT = 2_000_000
+
+
+def small_dimension(df: DataFrame) -> DataFrame:
+    """:func:`broadcast_if_small` with the per-city table limit."""
+    return broadcast_if_small(df, DIM_ROW_LIMIT)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = SPEC_ROW_LIMIT) -> DataFrame:

@@ -79,8 +79,10 @@ def write_city_csv(rows: DataFrame, cities: DataFrame, base: str, run_id: str,
     rows appended: run_id, city_code, n_rows, path, written_at.
     """
     spark = rows.sparkSession
+    # The cities of one run: bounded by the number of cities (their list is
+    # collected below anyway), so broadcast to keep a hot city off one task.
     targets = cities.where(F.col("run_id") == run_id).select("city_code").distinct()
-    data = rows.where(F.col("run_id") == run_id).join(targets, "city_code", "left_semi")
+    data = rows.where(F.col("run_id") == run_id).join(F.broadcast(targets), "city_code", "left_semi")
     counts = targets.join(
         data.groupBy("city_code").agg(F.count(F.lit(1)).alias("n_rows")), "city_code", "left"
     ).select("city_code", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"))
