@@ -253,13 +253,21 @@ def extract_site(responses: DataFrame, stage: Stage = IN_PLAN,
     site_pages = counted(responses, ["city_list", "category_tree", "price_list"])
     parsed = parse_site(site_pages, stage)
     pages = stage(site_pages.select(*PAGE_COLUMNS), "site_pages")
+    return site_from_parsed(parsed, pages, stage if stage_derived else IN_PLAN)
+
+
+def site_from_parsed(parsed: DataFrame, pages: DataFrame, stage: Stage = IN_PLAN) -> SiteExtract:
+    """The site tables from a :func:`parse_site` output and its page metadata.
+
+    Incremental loads keep these two tables per batch and rebuild the site
+    from all batches without touching a body again.
+    """
     city_pages = pages.where(F.col("feed") == "city_list")
     forms, form_rejects = form_state(city_pages, parsed)
-    links, link_rejects = category_links(site_pages, parsed)
-    rows, row_rejects = price_rows(site_pages, parsed)
+    links, link_rejects = category_links(pages, parsed)
+    rows, row_rejects = price_rows(pages, parsed)
     rejects = form_rejects.unionByName(link_rejects).unionByName(row_rejects)
-    return SiteExtract(pages, city_options(city_pages, parsed), links, rows, forms, rejects,
-                       stage if stage_derived else IN_PLAN)
+    return SiteExtract(pages, city_options(city_pages, parsed), links, rows, forms, rejects, stage)
 
 
 def winning_pages(site: SiteExtract, feed: str, keys: list[str]) -> DataFrame:

@@ -34,7 +34,8 @@ from price_ledger.plans.rate_jobs import rate_observations
 from price_ledger.sources import versions
 from price_ledger.sources.staging import Staging
 
-_SITE_TABLES = ("pages", "options", "links", "rows", "forms", "rejects")
+# What a batch keeps of the price site: its parse output and page metadata.
+_SITE_STAGES = ("site_elements", "site_pages")
 
 
 def _stream(spark: SparkSession, responses_path: str, max_files_per_trigger: int | None):
@@ -96,10 +97,6 @@ def incremental_rates(
     return versions.read_current(spark, history_root, schemas.RATE_HISTORY, start_history)
 
 
-def _site_from(tables: dict[str, DataFrame]) -> P.SiteExtract:
-    return P.SiteExtract(**{name: tables[name] for name in _SITE_TABLES})
-
-
 def sync_price_runs(site: P.SiteExtract, start_table: DataFrame,
                     country: str = P.DEFAULT_COUNTRY) -> DataFrame:
     """The price table after syncing every price run in ascending order.
@@ -130,16 +127,21 @@ def incremental_prices(
     site_root = f"{area}/prices/site"
     table_root = f"{area}/prices/table"
 
+    def stage_batch(batch_id: int):
+        def stage(df: DataFrame, name: str) -> DataFrame:
+            df.write.mode("overwrite").parquet(f"{site_root}/{name}/batch={batch_id}")
+            return spark.read.schema(df.schema).parquet(f"{site_root}/{name}/batch={batch_id}")
+        return stage
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        site = P.extract_site(batch, Staging(spark, f"{area}/prices/stage/batch={batch_id}"))
-        for name in _SITE_TABLES:
-            getattr(site, name).write.mode("overwrite").parquet(f"{site_root}/{name}/batch={batch_id}")
+        site = P.extract_site(batch, stage_batch(batch_id))
+        site.rejects.write.mode("overwrite").parquet(f"{area}/prices/rejects/batch={batch_id}")
         if versions.is_published(spark, table_root, batch_id):
             return
-        stored = {
-            name: spark.read.parquet(f"{site_root}/{name}").drop("batch") for name in _SITE_TABLES
-        }
-        table = sync_price_runs(_site_from(stored), start_table, country)
+        parsed, pages = (
+            spark.read.parquet(f"{site_root}/{name}").drop("batch") for name in _SITE_STAGES
+        )
+        table = sync_price_runs(P.site_from_parsed(parsed, pages), start_table, country)
         versions.publish(table, table_root, version=batch_id)
 
     _run(_stream(spark, responses_path, max_files_per_trigger), on_batch, f"{area}/prices/checkpoint")
