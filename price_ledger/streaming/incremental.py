@@ -32,7 +32,7 @@ from price_ledger.plans.common import PRICE_SPEC, is_rate_run, price_run_time
 from price_ledger.plans.price_jobs import STAGE_COLUMNS, PriceRun
 from price_ledger.plans.rate_jobs import rate_observations
 from price_ledger.sources import versions
-from price_ledger.sources.staging import Staging
+from price_ledger.sources.staging import IN_PLAN, Stage, Staging
 
 _SITE_TABLES = ("pages", "options", "links", "rows", "forms", "rejects")
 
@@ -101,19 +101,21 @@ def _site_from(tables: dict[str, DataFrame]) -> P.SiteExtract:
 
 
 def sync_price_runs(site: P.SiteExtract, start_table: DataFrame,
-                    country: str = P.DEFAULT_COUNTRY) -> DataFrame:
+                    country: str = P.DEFAULT_COUNTRY, stage: Stage = IN_PLAN) -> DataFrame:
     """The price table after syncing every price run in ascending order.
 
     Each run R is synced as ``sync_snapshot`` does with its finished cities as
-    scope and ``now`` = R's start time; computed for all runs at once.
+    scope and ``now`` = R's start time; computed for all runs at once.  The
+    finished cities and snapshots are staged, so that the completion plan runs
+    once although both the size check and the sync read them.
     """
     observations = P.tag_city(site, country)
     accepted, conform_rejects = P.conform_schema(observations)
     run = PriceRun(site, observations, accepted, conform_rejects, P.city_completion(site, country))
-    finished = run.finished.where(~is_rate_run())
-    snapshots = accepted.join(finished, ["run_id", "city_code"], "left_semi").select(
+    finished = stage(run.finished.where(~is_rate_run()), "finished_cities")
+    snapshots = stage(accepted.join(finished, ["run_id", "city_code"], "left_semi").select(
         "run_id", *STAGE_COLUMNS
-    )
+    ), "snapshots")
     return sync_runs(start_table, snapshots, finished, PRICE_SPEC, price_run_time, "city_code")
 
 
@@ -139,7 +141,8 @@ def incremental_prices(
         stored = {
             name: spark.read.parquet(f"{site_root}/{name}").drop("batch") for name in _SITE_TABLES
         }
-        table = sync_price_runs(_site_from(stored), start_table, country)
+        derived = Staging(spark, f"{area}/prices/derived/batch={batch_id}")
+        table = sync_price_runs(_site_from(stored), start_table, country, derived)
         versions.publish(table, table_root, version=batch_id)
 
     _run(_stream(spark, responses_path, max_files_per_trigger), on_batch, f"{area}/prices/checkpoint")
