@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from price_ledger.operators.snapshot import SyncSpec
+from price_ledger.sources import versions
 from price_ledger.schemas import PRICE_KEY
 
 RATE_RUN_PREFIX = "fx-"
@@ -71,6 +72,6 @@ def as_rejects(df: DataFrame) -> DataFrame:
     return df.select(*REJECT_COLUMNS)
 
 
-def write_rejects(rejects: DataFrame, area: str) -> None:
-    """Write the rejects of one execution, replacing what an earlier attempt wrote."""
-    as_rejects(rejects).write.mode("overwrite").parquet(f"{area.rstrip('/')}/rejects")
+def write_rejects(rejects: DataFrame, area: str) -> str:
+    """Write the rejects of one execution into a fresh attempt folder; return it."""
+    return versions.write_attempt(as_rejects(rejects), f"{area.rstrip('/')}/rejects")

@@ -115,8 +115,7 @@ def price_table_load(
     run_id = run_id or latest_run(responses, rate=False)
     price_snapshot_run(spark, responses, earlier_manifest, area, run_id=run_id)
     manifest = city_csv.read_manifest(spark, area).where(F.col("run_id") == run_id)
-    # The written cities of one run: metadata, bounded by the number of cities.
-    paths = sorted({r["path"] for r in manifest.select("path").collect()})
+    paths = city_csv.latest_files(manifest, run_id)
     snapshot = city_csv.load_city_csv(spark, paths)
     scope = manifest.select("city_code").distinct()
     root = f"{area.rstrip('/')}/price_table"

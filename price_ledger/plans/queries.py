@@ -139,8 +139,7 @@ def tag_city(spark, base):
 
 def conform_schema(spark, base):
     accepted, rejects = P.conform_schema(P.tag_city(_site(spark, base)))
-    area = _area(spark, "conform_schema")
-    rejects.write.mode("overwrite").parquet(f"{area}/rejects")
+    versions.write_attempt(rejects, f"{_area(spark, 'conform_schema')}/rejects")
     return accepted
 
 
@@ -218,8 +217,7 @@ def load_city_csv(spark, base):
     responses = _t(spark, base, "responses")
     run_id = latest_run(responses, rate=False)
     price_jobs.price_snapshot_run(spark, responses, _t(spark, base, "manifest"), area, run_id=run_id)
-    manifest = city_csv.read_manifest(spark, area).where(F.col("run_id") == run_id)
-    paths = sorted({r["path"] for r in manifest.select("path").collect()})
+    paths = city_csv.latest_files(city_csv.read_manifest(spark, area), run_id)
     return city_csv.load_city_csv(spark, paths)
 
 
@@ -492,9 +490,9 @@ def _staged(spark, base):
 
 
 def stage_rates(spark, base):
-    path = f"{_area(spark, 'stage_rates')}/staging"
-    _staged(spark, base).write.mode("overwrite").parquet(path)
-    return spark.read.schema(schemas.RATE_STAGE).parquet(path)
+    root = f"{_area(spark, 'stage_rates')}/staging"
+    version = versions.publish(_staged(spark, base), root)
+    return versions.read_version(spark, root, version, schemas.RATE_STAGE)
 
 
 def daily_quotes(spark, base):

@@ -46,9 +46,12 @@ def daily_rate_load(
     run_id = run_id or latest_run(responses, rate=True)
     conformed, rejects = rate_observations(responses, feeds, Staging(spark, f"{area}/stage"))
     write_rejects(rejects, area)
+    # The staged set of this run becomes the current version of the staging
+    # table, replacing earlier staged sets for readers without deleting them.
     staging = f"{area.rstrip('/')}/staging"
-    H.stage_rates(conformed, run_id).write.mode("overwrite").parquet(staging)
-    staged = spark.read.schema(schemas.RATE_STAGE).parquet(staging)
+    staged = versions.read_version(
+        spark, staging, versions.publish(H.stage_rates(conformed, run_id), staging), schemas.RATE_STAGE
+    )
     current = versions.read_current(spark, history_root(area), schemas.RATE_HISTORY, start_history)
     merged = H.merge_rates(current, staged, protected_sources=protected_sources, now=now)
     version = versions.publish(merged, history_root(area))

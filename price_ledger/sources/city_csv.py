@@ -2,8 +2,8 @@
 
 Layout::
 
-    <base>/files/run=<run_id>/code=<city_code>/part-*.csv   one file per city
-    <base>/manifest/part-*.parquet                         appended after the files
+    <base>/files/run=<run_id>/attempt=<id>/code=<city_code>/part-*.csv   one file per city
+    <base>/manifest/part-*.parquet                                      appended after the files
 
 Each file has a header and the staging columns (country, city_code, city,
 category_code, category, name, price).  Every value is quoted and white space
@@ -12,10 +12,11 @@ trailing spaces read back exactly, and empty strings stay empty.  A city
 without rows gets a header-only file, written from the driver because Spark
 writes no folder for an empty partition.
 
-A city is written by one task (one file per city); the files of a city are
-replaced as a whole by dynamic partition overwrite, so a rerun after a stop
-rewrites only the cities it writes.  A manifest row is appended only once the
-write that produced its file has committed.
+A city is written by one task (one file per city).  Every execution writes
+into its own attempt folder and never replaces or removes files; a manifest
+row is appended only once the write that produced its file has committed, so
+a rerun after a stop writes only the cities without a manifest row, and
+readers take each city's latest manifest row.
 """
 
 from __future__ import annotations
@@ -35,7 +36,6 @@ _WRITE_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "partitionOverwriteMode": "dynamic",
 }
 # A NULL marker that never occurs in text, so that "" reads back as "".
 _NULL_MARKER = "\u0001"
@@ -64,10 +64,12 @@ def _escape(spark: SparkSession, value: str) -> str:
     return utils.escapePathName(value)
 
 
-def city_dir(spark: SparkSession, base: str, run_id: str, city_code: str) -> str:
-    return (
-        f"{files_root(base)}/run={_escape(spark, run_id)}/code={_escape(spark, city_code)}"
-    )
+def attempt_dir(spark: SparkSession, base: str, run_id: str, attempt: str) -> str:
+    return f"{files_root(base)}/run={_escape(spark, run_id)}/attempt={attempt}"
+
+
+def city_dir(spark: SparkSession, base: str, run_id: str, attempt: str, city_code: str) -> str:
+    return f"{attempt_dir(spark, base, run_id, attempt)}/code={_escape(spark, city_code)}"
 
 
 def write_city_csv(rows: DataFrame, cities: DataFrame, base: str, run_id: str,
@@ -91,21 +93,23 @@ def write_city_csv(rows: DataFrame, cities: DataFrame, base: str, run_id: str,
     if not plan:
         return spark.createDataFrame([], schemas.MANIFEST)
 
+    attempt = versions.attempt_id()
     (
-        data.select(*STAGE_COLUMNS, F.lit(run_id).alias("run"), F.col("city_code").alias("code"))
+        data.select(*STAGE_COLUMNS, F.col("city_code").alias("code"))
         .repartition("code")
-        .write.mode("overwrite").options(**_WRITE_OPTIONS)
-        .partitionBy("run", "code").csv(files_root(base))
+        .write.mode("errorifexists").options(**_WRITE_OPTIONS)
+        .partitionBy("code").csv(attempt_dir(spark, base, run_id, attempt))
     )
     header = ",".join(f'"{c}"' for c in STAGE_COLUMNS) + "\n"
     for city_code, n in plan:
         if n == 0:
             versions.write_text(
-                spark, f"{city_dir(spark, base, run_id, city_code)}/part-00000-header-only.csv", header
+                spark, f"{city_dir(spark, base, run_id, attempt, city_code)}/part-00000-header-only.csv",
+                header,
             )
     stamp = F.lit(written_at or dt.datetime.now(dt.timezone.utc))
     manifest = spark.createDataFrame(
-        [(run_id, c, int(n), city_dir(spark, base, run_id, c)) for c, n in plan],
+        [(run_id, c, int(n), city_dir(spark, base, run_id, attempt, c)) for c, n in plan],
         "run_id string, city_code string, n_rows bigint, path string",
     ).withColumn("written_at", stamp)
     manifest = manifest.select(*[f.name for f in schemas.MANIFEST.fields])
@@ -121,6 +125,18 @@ def read_manifest(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(schemas.MANIFEST).parquet(root)
 
 
+def latest_files(manifest: DataFrame, run_id: str) -> list[str]:
+    """The file folder of each city's latest manifest row for ``run_id``.
+
+    One row per city written: metadata, bounded by the number of cities.
+    """
+    latest = (
+        manifest.where(F.col("run_id") == run_id)
+        .groupBy("city_code").agg(F.max_by("path", "written_at").alias("path"))
+    )
+    return sorted(r["path"] for r in latest.collect())
+
+
 def load_city_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Read written city files back into the staging schema, never inferring it."""
     if not paths:

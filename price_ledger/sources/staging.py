@@ -10,6 +10,7 @@ a single consumer.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +23,17 @@ def IN_PLAN(df: DataFrame, name: str) -> DataFrame:
 
 
 class Staging:
-    """Stage tables under ``root``/<name>, replacing an earlier attempt's."""
+    """Stage tables under a fresh folder ``root``/<attempt>/<name>.
+
+    Each instance writes into its own new folder, so no earlier execution's
+    files are ever replaced or removed.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = f"{root.rstrip('/')}/attempt={uuid.uuid4().hex[:12]}"
 
     def __call__(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.root}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)

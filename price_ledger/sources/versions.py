@@ -5,11 +5,13 @@ reads destroys the input.  So a table is a folder of versions::
 
     <root>/v=000001/part-*.parquet + _SUCCESS
     <root>/v=000002/...
+    <root>/v=000002-<attempt>/...   a retry next to an incomplete attempt
 
-:func:`publish` writes a result into the next version folder; Spark's commit
-protocol writes ``_SUCCESS`` last, so a version is complete exactly when that
-marker exists.  Readers take the newest complete version, and earlier
-versions stay readable.  One writer per table is assumed.
+:func:`publish` writes a result into a folder that does not exist yet; Spark's
+commit protocol writes ``_SUCCESS`` last, so a version is complete exactly
+when one of its attempt folders has that marker.  Readers take the newest
+complete version.  Nothing is ever overwritten or deleted: earlier versions
+and abandoned attempts stay where they are.  One writer per table is assumed.
 
 All file-system calls go through Hadoop's ``FileSystem`` of the session, so
 the same code works on local disk, HDFS or an object store.
@@ -23,7 +25,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_VERSION = re.compile(r"^v=(\d+)$")
+_VERSION = re.compile(r"^v=(\d+)(?:-[0-9a-f]+)?$")
 COMPLETE = "_SUCCESS"
 
 
@@ -65,21 +67,40 @@ def version_dir(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/v={version:06d}"
 
 
-def complete_versions(spark: SparkSession, root: str) -> list[int]:
-    versions = []
-    for name in list_dir(spark, root):
+def attempt_id() -> str:
+    return uuid.uuid4().hex[:12]
+
+
+def _attempts(spark: SparkSession, root: str) -> dict[int, list[str]]:
+    found: dict[int, list[str]] = {}
+    for name in sorted(list_dir(spark, root)):
         m = _VERSION.match(name)
-        if m and exists(spark, f"{version_dir(root, int(m.group(1)))}/{COMPLETE}"):
-            versions.append(int(m.group(1)))
-    return sorted(versions)
+        if m:
+            found.setdefault(int(m.group(1)), []).append(f"{root.rstrip('/')}/{name}")
+    return found
+
+
+def complete_dir(spark: SparkSession, root: str, version: int) -> str | None:
+    """The first complete attempt folder of ``version``, or None."""
+    for path in _attempts(spark, root).get(version, []):
+        if exists(spark, f"{path}/{COMPLETE}"):
+            return path
+    return None
+
+
+def complete_versions(spark: SparkSession, root: str) -> list[int]:
+    return sorted(
+        v for v, paths in _attempts(spark, root).items()
+        if any(exists(spark, f"{p}/{COMPLETE}") for p in paths)
+    )
 
 
 def all_versions(spark: SparkSession, root: str) -> list[int]:
-    return sorted(int(m.group(1)) for n in list_dir(spark, root) if (m := _VERSION.match(n)))
+    return sorted(_attempts(spark, root))
 
 
 def is_published(spark: SparkSession, root: str, version: int) -> bool:
-    return exists(spark, f"{version_dir(root, version)}/{COMPLETE}")
+    return complete_dir(spark, root, version) is not None
 
 
 def publish(df: DataFrame, root: str, version: int | None = None) -> int:
@@ -87,7 +108,7 @@ def publish(df: DataFrame, root: str, version: int | None = None) -> int:
 
     With ``version`` given (for instance a streaming batch id) an already
     complete version is left as it is, which makes a replayed batch a no-op;
-    an incomplete one is rewritten.
+    next to an incomplete attempt a new attempt folder is written.
     """
     spark = df.sparkSession
     if version is None:
@@ -95,7 +116,10 @@ def publish(df: DataFrame, root: str, version: int | None = None) -> int:
         version = (known[-1] + 1) if known else 1
     elif is_published(spark, root, version):
         return version
-    df.write.mode("overwrite").parquet(version_dir(root, version))
+    target = version_dir(root, version)
+    if exists(spark, target):
+        target = f"{target}-{attempt_id()}"
+    df.write.mode("errorifexists").parquet(target)
     return version
 
 
@@ -107,11 +131,40 @@ def read_current(spark: SparkSession, root: str, schema: StructType,
         if fallback is None:
             raise FileNotFoundError(f"no complete version under {root}")
         return fallback
-    return spark.read.schema(schema).parquet(version_dir(root, versions[-1]))
+    return read_version(spark, root, versions[-1], schema)
 
 
 def read_version(spark: SparkSession, root: str, version: int, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(version_dir(root, version))
+    path = complete_dir(spark, root, version)
+    if path is None:
+        raise FileNotFoundError(f"version {version} under {root} is not complete")
+    return spark.read.schema(schema).parquet(path)
+
+
+def write_attempt(df: DataFrame, root: str) -> str:
+    """Write ``df`` into a fresh attempt folder under ``root``; return its path."""
+    path = f"{root.rstrip('/')}/attempt={attempt_id()}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def read_attempts(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame | None:
+    """Read, for each ``<root>/<part>/`` folder, its first complete attempt.
+
+    Used for per-batch tables: a batch replayed after a stop writes a second
+    attempt, and only one of them is read.
+    """
+    paths = []
+    for part in sorted(list_dir(spark, root)):
+        for attempt in sorted(list_dir(spark, f"{root}/{part}")):
+            candidate = f"{root}/{part}/{attempt}"
+            if attempt.startswith("attempt=") and exists(spark, f"{candidate}/{COMPLETE}"):
+                paths.append(candidate)
+                break
+    if not paths:
+        return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(*paths)
 
 
 def new_area(spark: SparkSession, purpose: str) -> str:

@@ -5,9 +5,9 @@ Responses are read as a file stream (``readStream`` with the declared schema)
 and each micro-batch is handled in ``foreachBatch``:
 
 1. the batch's bodies are extracted once into small tables (rate
-   observations; price-site pages, options, links and rows) written under
-   ``<area>/.../batch=<id>``, replacing what an interrupted attempt of the same
-   batch wrote;
+   observations; price-site pages, options, links and rows) written into a
+   fresh ``<area>/.../batch=<id>/attempt=<a>`` folder; when a batch is replayed
+   after a stop, readers take one complete attempt per batch;
 2. the result is recomputed from all extracted tables so far (the bodies are
    never read again) and published as table version ``<id>``.  A version that
    is already complete is skipped, so a batch replayed after a stop changes
@@ -81,13 +81,11 @@ def incremental_rates(
         conformed, rejects = rate_observations(
             batch, feeds, Staging(spark, f"{area}/rates/stage/batch={batch_id}")
         )
-        conformed.write.mode("overwrite").parquet(f"{obs_root}/batch={batch_id}")
-        rejects.write.mode("overwrite").parquet(f"{rejects_root}/batch={batch_id}")
+        versions.write_attempt(conformed, f"{obs_root}/batch={batch_id}")
+        versions.write_attempt(rejects, f"{rejects_root}/batch={batch_id}")
         if versions.is_published(spark, history_root, batch_id):
             return
-        observed = spark.read.schema(schemas.RATE_OBS).parquet(obs_root).select(
-            *[f.name for f in schemas.RATE_OBS.fields]
-        )
+        observed = versions.read_attempts(spark, obs_root, schemas.RATE_OBS)
         staged_runs = H.stage_all_runs(observed.where(is_rate_run()))
         replayed = catch_up(start_history, staged_runs, protected_sources=protected_sources)
         versions.publish(replayed, history_root, version=batch_id)
@@ -135,12 +133,10 @@ def incremental_prices(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         site = P.extract_site(batch, Staging(spark, f"{area}/prices/stage/batch={batch_id}"))
         for name in _SITE_TABLES:
-            getattr(site, name).write.mode("overwrite").parquet(f"{site_root}/{name}/batch={batch_id}")
+            versions.write_attempt(getattr(site, name), f"{site_root}/{name}/batch={batch_id}")
         if versions.is_published(spark, table_root, batch_id):
             return
-        stored = {
-            name: spark.read.parquet(f"{site_root}/{name}").drop("batch") for name in _SITE_TABLES
-        }
+        stored = {name: versions.read_attempts(spark, f"{site_root}/{name}") for name in _SITE_TABLES}
         derived = Staging(spark, f"{area}/prices/derived/batch={batch_id}")
         table = sync_price_runs(_site_from(stored), start_table, country, derived)
         versions.publish(table, table_root, version=batch_id)

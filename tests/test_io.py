@@ -36,6 +36,10 @@ def test_incomplete_version_is_not_current(spark):
     versions.publish(df, root)
     os.makedirs(versions.version_dir(root, 2).replace("file:", ""), exist_ok=True)
     assert versions.complete_versions(spark, root) == [1]
+    # Publishing that version writes a new attempt beside the incomplete one.
+    assert versions.publish(df, root, version=2) == 2
+    assert versions.read_current(spark, root, schemas.RATE_HISTORY).count() == 1
+    assert len(versions.list_dir(spark, root)) == 3
 
 
 def test_city_csv_round_trip_and_header_only_file(spark):
@@ -53,7 +57,7 @@ def test_city_csv_round_trip_and_header_only_file(spark):
     assert city_csv.read_manifest(spark, base).count() == 3
 
 
-def test_rewriting_a_city_replaces_only_its_file(spark):
+def test_rewriting_a_city_supersedes_only_its_file(spark):
     base = versions.new_area(spark, "test_csv_rewrite")
     rows = spark.createDataFrame(TRICKY, ROWS_DDL)
     both = spark.createDataFrame([("R", "0901"), ("R", "00902")], "run_id string, city_code string")
@@ -61,6 +65,8 @@ def test_rewriting_a_city_replaces_only_its_file(spark):
     one = spark.createDataFrame([("R", "00902")], "run_id string, city_code string")
     changed = rows.withColumn("price", F.col("price") + 1)
     city_csv.write_city_csv(changed, one, base, "R")
-    paths = [city_csv.city_dir(spark, base, "R", c) for c in ("0901", "00902")]
+    paths = city_csv.latest_files(city_csv.read_manifest(spark, base), "R")
     back = {(r.city_code, r.price) for r in city_csv.load_city_csv(spark, paths).collect()}
     assert back == {("0901", 1.5), ("0901", 2.0), ("00902", 4.25)}
+    # The first attempt's files are still there: nothing is removed.
+    assert city_csv.read_manifest(spark, base).count() == 3
