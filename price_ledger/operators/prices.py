@@ -38,7 +38,6 @@ PRICE_WIDTHS = {
     "category": 100,
     "name": 500,
 }
-STAGE_ORDER = ["country", "city_code", "city", "category_code", "category", "name", "price"]
 
 
 def _reject(df: DataFrame, stage: str, reason: Column, pos: Column | None = None,

@@ -7,15 +7,16 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from price_ledger.operators import prices as P
 from price_ledger.operators.snapshot import SyncSpec
 from price_ledger.sources import versions
 from price_ledger.schemas import PRICE_KEY
 
 RATE_RUN_PREFIX = "fx-"
 DEFAULT_COUNTRY = "MEX"
-REJECT_COLUMNS = [
-    "response_id", "run_id", "feed", "city_code", "category_code", "stage", "pos", "reason", "n",
-]
+# One reject per problem: the response, the step that set it aside, the
+# element position (NULL for whole responses), a reason and the problem count.
+REJECT_COLUMNS = P.REJECT_COLUMNS
 
 # Prices: an entity is (country, city, category, product); a row vanishes when
 # its label or price changed; only live Mexican rows may vanish.

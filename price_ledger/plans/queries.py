@@ -32,10 +32,6 @@ from price_ledger.sources.tables import read_table, table_path
 from price_ledger.streaming import incremental
 
 OBS = RT.OBS_COLUMNS
-HISTORY = H.HISTORY_COLUMNS
-PRICE_TABLE = [f.name for f in schemas.PRICE_TABLE.fields]
-SHIPMENTS = [f.name for f in schemas.SHIPMENTS.fields]
-EXTRACT = [f.name for f in schemas.SHIPMENT_EXTRACT.fields]
 
 
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
