@@ -110,3 +110,22 @@ def test_grouped_decimal_matches_python_reading(spark, text, seps):
         grouped_decimal(F.col("t"), F.col("d"), F.col("g")).alias("v")
     ).first()
     assert row.v == _reference_number(text, dec, grp)
+
+
+def test_backfill_windows_never_sort_a_whole_series(spark):
+    import datetime as dt
+
+    from price_ledger import schemas
+
+    at = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    obs = spark.createDataFrame(
+        [(i, "fx-x", "F", at + dt.timedelta(hours=i), at.date(), float(i % 3), "U", "USD", "S", "ZZ")
+         for i in range(50)],
+        schemas.RATE_OBS,
+    )
+    plan = plan_of(H.rate_history(obs))
+    windows = re.findall(r"Window \[[^\n]*", plan)
+    assert windows
+    per_series = [w for w in windows if "_bucket" not in w]
+    # Only the per-(series, day) summary is windowed without the day bucket.
+    assert all("_edge_value" in w for w in per_series)
