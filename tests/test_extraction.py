@@ -176,3 +176,23 @@ def test_rates_conform_rejects_wide_country(spark, rate_rows):
 def test_custom_feed_only_spec_feeds(spark, rate_rows):
     obs, _ = R.extract_rates(rate_rows, R.custom_feeds(feeds(spark)))
     assert [r.response_id for r in obs.collect()] == [20]
+
+
+def test_extraction_rejects_and_summary(spark, site_rows, rate_rows):
+    from price_ledger.operators import rejects as RJ
+
+    landed = site_rows.unionByName(rate_rows)
+    problems = RJ.all_extraction_rejects(landed, feeds(spark))
+    per_response = {r.response_id: r.n_problems for r in RJ.extraction_rejects(problems).collect()}
+    assert per_response == {
+        2: 1,            # a category link without a code
+        3: 2, 5: 2,      # two unusable price rows on each price page
+        4: 1, 22: 1,     # bad status
+        6: 3,            # all three form-state ids missing
+        14: 1, 15: 1, 16: 1, 17: 1, 18: 1, 19: 1, 21: 1,   # rate bodies without value or date
+    }
+    summary = {(r.run_id, r.feed): r for r in RJ.reject_summary(landed, problems).collect()}
+    prices = summary[(RUN, "price_list")]
+    assert (prices.n_landed, prices.n_usable, prices.n_rejected) == (3, 2, 3)
+    cities = summary[(RUN, "city_list")]
+    assert (cities.n_landed, cities.n_usable, cities.n_rejected) == (2, 2, 1)
