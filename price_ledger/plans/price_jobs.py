@@ -31,15 +31,16 @@ class PriceRun:
     def finished(self) -> DataFrame:
         return self.completion.where("finished").select("run_id", "city_code")
 
-    def snapshot(self, run_id: str) -> DataFrame:
-        """Conformed rows of ``run_id`` in its finished cities, without run_id."""
+    def snapshot(self, run_id: str, finished_cities: DataFrame | None = None) -> DataFrame:
+        """Conformed rows of ``run_id`` in its finished cities, without run_id.
+
+        ``finished_cities`` (city_code) may be given when already computed.
+        """
         rows = self.accepted.where(F.col("run_id") == run_id)
+        cities = finished_cities if finished_cities is not None else self.finished_in(run_id)
         # One row per finished city of one run: broadcast, so a hot city's rows
         # are not joined by one task.
-        return rows.join(
-            F.broadcast(self.finished.where(F.col("run_id") == run_id)), ["run_id", "city_code"],
-            "left_semi",
-        ).select(*STAGE_COLUMNS)
+        return rows.join(F.broadcast(cities), "city_code", "left_semi").select(*STAGE_COLUMNS)
 
     def finished_in(self, run_id: str) -> DataFrame:
         return self.finished.where(F.col("run_id") == run_id).select("city_code")

@@ -225,8 +225,16 @@ def live_prices(spark, base):
 
 
 def _price_sync_inputs(spark, base):
+    """The price table, the run's snapshot and its finished cities.
+
+    The finished cities and the snapshot are staged: both come from the city
+    completion plan, which then runs once for every later step.
+    """
     run, run_id = _price_context(spark, base)
-    return _t(spark, base, "price_live"), run.snapshot(run_id), run.finished_in(run_id)
+    stage = _staging(spark, "price_sync")
+    scope = stage(run.finished_in(run_id), "finished_cities")
+    snapshot = stage(run.snapshot(run_id, scope), "snapshot")
+    return _t(spark, base, "price_live"), snapshot, scope
 
 
 def vanished_rows(spark, base):
