@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from price_ledger.sources.staging import Staging
 
-_NOT_WORD = re.compile(r"[\W_]+")
+NOT_WORD = re.compile(r"[\W_]+")
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
@@ -41,7 +41,7 @@ def file_system(path: str) -> tuple[fs.FileSystem, str]:
 
 def word_code(token: str) -> int:
     """63-bit code of a token in lower case without punctuation; 0 if nothing is left."""
-    word = _NOT_WORD.sub("", token.lower())
+    word = NOT_WORD.sub("", token.lower())
     return (xxhash.xxh64_intdigest(word) >> 1) | 1 if word else 0
 
 

@@ -270,7 +270,7 @@ def drop_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
 
     cut_text = F.pandas_udf(cut, "string")
     text = F.when(
-        F.col("spans").isNotNull(), cut_text(F.encode("row.text", "UTF-8"), "spans")
+        F.col("spans").isNotNull(), cut_text(F.encode(F.coalesce("row.text", F.lit("")), "UTF-8"), "spans")
     ).otherwise(F.col("row.text"))
     return joined.select("row", text.alias("new_text")).select(
         *[
