@@ -137,7 +137,8 @@ def _rising(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     starts = np.concatenate([[0], np.flatnonzero(text[1:] != text[:-1]) + 1])
     ends = np.append(starts[1:], len(text))
     rises = np.append(text[starts[1:]] > text[starts[:-1]], True)
-    return np.repeat(rises, ends - starts), np.repeat(ends, ends - starts) - np.arange(len(text))
+    left = np.repeat(ends.astype(np.int32), ends - starts) - np.arange(len(text), dtype=np.int32)
+    return np.repeat(rises, ends - starts), left
 
 
 def _both_ways(text, rises, run, valleys, shared, symbols, most):
@@ -196,13 +197,13 @@ def sort_valleys(text: np.ndarray, rises: np.ndarray, run: np.ndarray, symbols:
     names = np.concatenate([[0], np.cumsum(~same)])
     if names[-1] + 1 == len(order):
         return order
-    name = np.zeros(len(text), np.int64)
+    name = np.zeros(len(text), np.int32)
     name[order] = names
     if len(valleys) <= SMALL:
         return valleys[_by_doubling(name[valleys], most // 2 + 1)]
     # Two digits to a name keep the number of symbols small on every level.
     base = int(np.sqrt(names[-1])) + 1
-    digits = np.stack(np.divmod(name[valleys], base), 1).ravel() + 1
+    digits = np.stack(np.divmod(name[valleys].astype(np.int64), base), 1).ravel() + 1
     sorted_names = sort_suffixes(np.append(digits, 0).astype(np.uint16), base + 2, most)
     return valleys[sorted_names[(sorted_names % 2 == 0) & (sorted_names < 2 * len(valleys))] // 2]
 

@@ -37,9 +37,12 @@ WINDOW = 1 << 16
 #: Strings of one segment at most, so that a monotonous text gives many equal segments.
 SEGMENT = 512
 #: Bytes of segments sorted together; an anchor's segments always stay together.
-SHARD = 16 << 20
+SHARD = 4 << 20
 
-_SEGMENTS = "start long, length int, anchor long, content long, varied boolean"
+#: A segment's place is one number: start, length, and whether its anchor occurs in it at several
+#: places (then a string may repeat within the segment).
+_SEGMENTS = "place long, anchor long, content long"
+_START, _LENGTH, _VARIED = 4096, 2, 2
 _B = 0x5851F42D4C957F2D
 
 
@@ -114,13 +117,11 @@ def _segments(docs: DataFrame, size: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(keys[row]),
-                        pa.array(first - begins),
-                        pa.array((last - first + size).astype(np.int32)),
+                        pa.array((first - begins) * _START + (last - first + size) * _LENGTH + varied),
                         pa.array(anchor.view(np.int64)),
                         pa.array(np.array(content, np.uint64).view(np.int64)),
-                        pa.array(varied),
                     ],
-                    ["key", "start", "length", "anchor", "content", "varied"],
+                    ["key", "place", "anchor", "content"],
                 )
 
     return docs.select("key", F.encode("text", "UTF-8")).mapInArrow(find, f"key long, {_SEGMENTS}")
@@ -151,7 +152,7 @@ def _sort_shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Re
 
     shard, held = [], 0
     for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns)):
+        for row in zip(*(c.to_pylist() for c in batch.columns[:3])):
             if held >= SHARD and row[0] != shard[-1][0]:
                 yield judge(shard)
                 shard, held = [], 0
@@ -167,23 +168,27 @@ def repeated_spans(docs: DataFrame, size: int = SIZE) -> DataFrame:
     ``docs`` has key and text; equal keys mean equal texts.
     """
     segments = stage(_segments(docs, size), "segments")
+    varied = F.max(F.col("place") % _VARIED) == 1
+    # Most anchors occur once and are done with here.
+    anchors = segments.groupBy("anchor").agg(F.count("*").alias("n"), varied.alias("varied")).where("n > 1 or varied")
+    likely = stage(segments.join(anchors.select("anchor"), "anchor", "left_semi"), "likely")
     contents = stage(
-        segments.groupBy("anchor", "content").agg(
-            F.count("*").alias("n"),
-            F.min(F.struct("key", "start", "length")).alias("at"),
-            F.max("varied").alias("varied"),
-        ),
+        likely.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(F.struct("key", "place")).alias("at")),
         "contents",
-    )
+    ).select("anchor", "content", "n", "at.key", "at.place")
+    length = F.expr(f"int(place % {_START} div {_LENGTH})")
     # Anchors whose segments differ, or may repeat a string within themselves.
-    open_anchors = contents.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max("varied").alias("varied"))
-    chosen = contents.join(open_anchors.where("kinds > 1 or varied").select("anchor"), "anchor", "left_semi")
-    cuts = chosen.groupBy("at.key").agg(F.collect_list(F.struct("anchor", "content", "at.start", "at.length")).alias("cuts"))
-    texts = docs.repartition("key").join(cuts, "key")
-    data = F.encode("text", "UTF-8")
+    unclear = contents.groupBy("anchor").agg(F.count("*").alias("n"), varied.alias("varied")).where("n > 1 or varied")
+    chosen = contents.join(unclear.select("anchor"), "anchor", "left_semi")
+    cuts = chosen.groupBy("key").agg(
+        F.collect_list(F.struct("anchor", "content", F.expr(f"int(place div {_START}) + 1").alias("first"), length.alias("length"))).alias("cuts")
+    )
+    # All columns of docs go along, so that a later join can use the same shuffle of the texts.
     shards = (
-        texts.select(F.explode("cuts").alias("cut"), data.alias("data"))
-        .select("cut.anchor", "cut.content", F.substring("data", F.col("cut.start").cast("int") + 1, F.col("cut.length")).alias("text"))
+        docs.repartition("key").join(cuts, "key")
+        .select(F.explode("cuts").alias("cut"), F.encode("text", "UTF-8").alias("data"), *[c for c in docs.columns if c not in ("key", "text")])
+        .withColumn("data", F.substring("data", F.col("cut.first"), F.col("cut.length")))
+        .select("cut.anchor", "cut.content", "data", *[c for c in docs.columns if c not in ("key", "text")])
         .repartition("anchor")
         .sortWithinPartitions("anchor")
     )
@@ -191,12 +196,14 @@ def repeated_spans(docs: DataFrame, size: int = SIZE) -> DataFrame:
         lambda batches: _sort_shards(batches, size), "anchor long, content long, begin int, until int"
     )
     whole = contents.where("n > 1").select(
-        "anchor", "content", F.lit(0).alias("begin"), F.col("at.length").alias("until")
+        "anchor", "content", F.lit(0).alias("begin"), length.alias("until")
     )
     repeats = whole.unionByName(sorted_out).groupBy("anchor", "content").agg(
         F.collect_list(F.struct("begin", "until")).alias("repeats")
     )
-    found = segments.join(repeats, ["anchor", "content"]).select("key", "start", F.explode("repeats").alias("r"))
+    found = likely.join(repeats, ["anchor", "content"]).select(
+        "key", F.expr(f"place div {_START}").alias("start"), F.explode("repeats").alias("r")
+    )
     return found.groupBy("key").agg(
         F.collect_list(
             F.struct((F.col("start") + F.col("r.begin")).alias("begin"), (F.col("start") + F.col("r.until")).alias("until"))
