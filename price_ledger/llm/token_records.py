@@ -12,9 +12,11 @@ named by the committed index count: a file that a lost task left behind is never
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -27,7 +29,7 @@ from price_ledger.llm.shared import file_system, new_folder
 
 MAGIC = b"TOKENREC"
 #: Distinct words whose ids a task keeps at a time.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
 #: Texts tokenized at a time.
 TEXTS = 512
 
@@ -58,10 +60,10 @@ def unframe(record: bytes) -> bytes:
 class WordTokenizer:
     """Ids of whole texts, with each distinct word tokenized once.
 
-    The byte-level split never joins a character to white space that follows it.  So a text
-    can be cut before every space or line break that follows a visible character, and the
-    ids of the pieces are the ids of the text.  Texts with other white space go to the
-    tokenizer whole.
+    The byte-level split always cuts before white space that follows a visible character, and
+    between a letter or digit and the punctuation after it.  So a text may be cut there, and
+    the ids of its pieces are the ids of the text.  Where a space, line break, comma or full stop
+    follows anything else, the text goes to the tokenizer whole.
     """
 
     def __init__(self, path: str):
@@ -70,22 +72,48 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes | None] = {}
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.bytes[list(vocabulary.values())] = [len(t) for t in vocabulary]  # one character to a byte
+
+    def _learn(self, words: list[str]) -> None:
+        """Tokenize many words as one text and cut its ids where the words end."""
+        for i in range(0, len(words), 2048):
+            part = words[i : i + 2048]
+            ids = np.array(self.tokenizer.encode_batch_fast(["".join(part)], add_special_tokens=False)[0].ids, self.kind)
+            ends = np.cumsum([len(w.encode()) for w in part])
+            cuts = ((np.searchsorted(np.cumsum(self.bytes[ids]), ends) + 1) * self.kind.itemsize).tolist()
+            data = ids.tobytes()
+            self.known.update((w, data[a:b]) for w, a, b in zip(part, [0, *cuts], cuts))
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, self.kind).tobytes() for x in found]
+        code = "H" if self.kind.itemsize == 2 else "I"
+        return [array(code, x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [t.replace("\n", " \n").split(" ") for t in texts]
+        cut = [[t] if _WHOLE.search(t) else _cut(t) for t in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = list(set(chain.from_iterable(c[1:] for c in cut)).difference(self.known))
-        ids = self._ids([w if w[:1] == "\n" else f" {w}" for w in new])
-        self.known.update((w, None if not w or w[-1].isspace() else i) for w, i in zip(new, ids))
-        rest = [[self.known[w] for w in c[1:]] for c in cut]
-        whole = [None in r for r in rest]
-        heads = self._ids([t if w else c[0] for t, w, c in zip(texts, whole, cut)])
-        return [h if w else h + b"".join(r) for h, w, r in zip(heads, whole, rest)]
+        new = set(chain.from_iterable(c for c in cut if len(c) > 1)).difference(self.known)
+        self._learn([w for w in new if w[:1] == " " and not w[-1].isspace()])
+        new = list(new.difference(self.known))
+        self.known.update((w, None if w[-1:].isspace() else i) for w, i in zip(new, self._ids(new)))
+        found = [list(map(self.known.__getitem__, c)) if len(c) > 1 else [None] for c in cut]
+        whole = [i for i, f in enumerate(found) if None in f]
+        for i, ids in zip(whole, self._ids([texts[i] for i in whole])):
+            found[i] = [ids]
+        return [b"".join(f) for f in found]
+
+
+_MARK = "\x1f"
+_WHOLE = re.compile(rf"[\W_][,.]|{_MARK}")
+
+
+def _cut(text: str) -> list[str]:
+    """Pieces of a text that start with its spaces, line breaks, commas and full stops."""
+    for sign in " \n,.":
+        text = text.replace(sign, _MARK + sign)
+    return text.split(_MARK)
 
 
 def write_token_records(docs: DataFrame, tokenizer_path: str, end_id: int = 0) -> str:
