@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from price_ledger.llm.shared import NOT_WORD, Codes, word_code
 
 #: Labelled texts that the classifier is fitted on at most (those of smallest id hash).
-SAMPLE = 20_000
+SAMPLE = 10_000
 #: Words that get a weight.
 FEATURES = 2_000
 #: Least texts of a word, and least z-score of its share among toxic and other texts.
