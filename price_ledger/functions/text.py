@@ -28,7 +28,7 @@ MONTHS = {
 }
 MONTH_ALTERNATION = "|".join(sorted(MONTHS, key=lambda m: (-len(m), m)))
 HTML_SPACE_CLASS = "[ \\t\\n\\f\\r]"
-PLAIN_DECIMAL = "^[0-9]+(\\.[0-9]+)?$"
+PLAIN_DECIMAL = "^[0-9]+(\\.[0-9]+)?\\z"
 
 
 def strip_unicode(c: Column) -> Column:
@@ -38,7 +38,7 @@ def strip_unicode(c: Column) -> Column:
 
 def strip_spaces(c: Column) -> Column:
     """Remove leading and trailing U+0020 only."""
-    return F.regexp_replace(c, "^ +| +$", "")
+    return F.trim(c)
 
 
 def remove_unicode_space(c: Column) -> Column:
@@ -57,8 +57,9 @@ def finite(c: Column) -> Column:
 
 
 def plain_decimal(text: Column) -> Column:
-    """Digits with an optional '.' fraction, as a double; otherwise NULL."""
-    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
+    """Digits with an optional '.' fraction, as a finite double; otherwise NULL."""
+    number = text.try_cast("double")
+    return F.when(text.rlike(PLAIN_DECIMAL) & finite(number), number)
 
 
 def grouped_decimal(text: Column, decimal_sep: Column, group_sep: Column) -> Column:
@@ -74,10 +75,11 @@ def grouped_decimal(text: Column, decimal_sep: Column, group_sep: Column) -> Col
     integer = F.when(no_groups, F.lit("[0-9]+")).otherwise(
         F.concat(F.lit("([0-9]+|[0-9]{1,3}("), q_grp, F.lit("[0-9]{3})+)"))
     )
-    pattern = F.concat(F.lit("^"), integer, F.lit("("), q_dec, F.lit("[0-9]+)?$"))
+    pattern = F.concat(F.lit("^"), integer, F.lit("("), q_dec, F.lit("[0-9]+)?\\z"))
     ungrouped = F.when(no_groups, text).otherwise(F.replace(text, group_sep, F.lit("")))
     plain = F.replace(ungrouped, decimal_sep, F.lit("."))
-    return F.when(F.regexp_like(text, pattern), plain.try_cast("double"))
+    number = plain.try_cast("double")
+    return F.when(F.regexp_like(text, pattern) & finite(number), number)
 
 
 def ymd_prefix_date(text: Column) -> Column:

@@ -59,17 +59,15 @@ def _parser(selectors: tuple[Selector, ...], keep: list[str], body: str):
     return run
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give the Python pass at least one partition per core.
+#: Session setting: partitions to deal the pages to before they are parsed.  It is for
+#: landed tables of few file splits; unset, pages are parsed where they are read.
+PARTITIONS = "spark.price_ledger.parsePartitions"
 
-    A large landed table already has many more file splits than cores and is
-    left alone; a small one (a single file, one split) would otherwise be
-    parsed by one task, so it is spread round-robin before the pass.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal the pages to as many partitions as the session asks for."""
+    partitions = df.sparkSession.conf.get(PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def parse_pages(

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from price_ledger.functions.html import Selector
 from price_ledger.functions.text import plain_decimal, strip_spaces, strip_unicode
 from price_ledger.operators.elements import parse_pages
-from price_ledger.plans.sizing import small_dimension
 from price_ledger.sources.responses import counted, latest_per
 from price_ledger.sources.staging import IN_PLAN, Stage
 
@@ -241,15 +240,20 @@ class SiteExtract:
         return self.memo[name]
 
 
+PAGE_KINDS = ("city_list", "category_tree", "price_list")
+
+
 def extract_site(responses: DataFrame, stage: Stage = IN_PLAN,
-                 stage_derived: bool = False) -> SiteExtract:
-    """Parse every counted page of the price site once per page type.
+                 stage_derived: bool = False, kinds: tuple[str, ...] = PAGE_KINDS) -> SiteExtract:
+    """Parse every counted page of the listed ``kinds`` once.
+
+    Pages of other kinds are not read; the tables made from them are then empty.
 
     With a ``stage`` (see :mod:`price_ledger.sources.staging`), each parse
     output is written once and every table below reads the staged copy;
     ``stage_derived`` stages the derived tables too (for multi-action jobs).
     """
-    site_pages = counted(responses, ["city_list", "category_tree", "price_list"])
+    site_pages = counted(responses, list(kinds))
     parsed = parse_site(site_pages, stage)
     pages = stage(site_pages.select(*PAGE_COLUMNS), "site_pages")
     city_pages = pages.where(F.col("feed") == "city_list")
@@ -312,7 +316,7 @@ def tag_category(site: SiteExtract) -> DataFrame:
 def tag_city(site: SiteExtract, country: str = DEFAULT_COUNTRY) -> DataFrame:
     """End-to-end price observations: country, city, category, product and price."""
     return site.derived(f"tag_city_{country}", lambda: tag_category(site).join(
-        small_dimension(run_cities(site)), ["run_id", "city_code"], "inner"
+        run_cities(site), ["run_id", "city_code"], "inner"
     ).select(
         F.lit(country).alias("country"), "city_code", "city", "category_code", "category",
         "name", "price", "run_id",

@@ -27,7 +27,6 @@ from price_ledger.functions.text import (
     ymd_prefix_date,
 )
 from price_ledger.operators.elements import parse_pages
-from price_ledger.plans.sizing import broadcast_if_small
 from price_ledger.sources.responses import counted
 from price_ledger.sources.staging import IN_PLAN, Stage
 
@@ -45,12 +44,11 @@ FEED_COLUMNS = [
 ]
 META = ["response_id", "run_id", "feed", "fetched_at"]
 # Bodies must be standard JSON: no NaN/Infinity tokens, no single-quoted strings.
-STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
 
 def rate_responses(responses: DataFrame, feeds: DataFrame, formats=FORMATS) -> DataFrame:
     """Counted responses of the feeds of ``formats``, each with its feed's specification."""
-    spec = broadcast_if_small(feeds.where(F.col("format").isin(list(formats))).select(*FEED_COLUMNS))
+    spec = feeds.where(F.col("format").isin(list(formats))).select(*FEED_COLUMNS)
     return counted(responses).join(spec, "feed", "inner")
 
 
@@ -81,28 +79,34 @@ def _constants():
 def _json_part(base: DataFrame) -> DataFrame:
     """JSON feeds, on the JVM.
 
-    json_array: the body's first element; json_object: the first entry of its
-    ``conteudo`` list.  value: a plain decimal (string or number) under
-    value_selector; date: the YYYY-MM-DD prefix of the string under
+    json_array: the body's first element, with the value as a string;
+    json_object: the first entry of its ``conteudo`` list, with the value as a
+    number or a string.  Later elements do not matter.  value: a plain decimal
+    under value_selector; date: the YYYY-MM-DD prefix of the string under
     date_selector, whatever time or offset follows.
     """
     is_array = F.col("format") == "json_array"
-    arr = F.from_json("body", "array<map<string,string>>", STRICT_JSON)
-    obj = F.from_json("body", "struct<conteudo: array<map<string,string>>>", STRICT_JSON)
+    # Inside brackets, text after the JSON value makes a second element or no JSON at all.
+    whole = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))), "$", "array<variant>")
+    body = F.when(F.size(whole) == 1, F.get(whole, F.lit(0)))
     listed = base.select(
         *META, *_constants(), "format", "value_selector", "date_selector",
-        F.when(is_array, arr).otherwise(obj["conteudo"]).alias("_list"),
+        F.when(is_array, F.try_variant_get(body, "$", "array<variant>"))
+        .otherwise(F.try_variant_get(body, "$.conteudo", "array<variant>")).alias("_list"),
     )
-    first = F.try_element_at(F.col("_list"), F.lit(1))
+    first = F.try_variant_get(F.get("_list", F.lit(0)), "$", "map<string,variant>")
     note = (
         F.when(F.col("_list").isNull() & is_array, F.lit("body is not a JSON array"))
         .when(F.col("_list").isNull(), F.lit("no conteudo array"))
         .when(F.size("_list") == 0, F.lit("empty list"))
     )
+    value = F.try_element_at(first, F.col("value_selector"))
+    date = F.try_element_at(first, F.col("date_selector"))
+    is_text = F.schema_of_variant(value) == "STRING"
     return listed.select(
         *META, *_constants(),
-        plain_decimal(F.try_element_at(first, F.col("value_selector"))).alias("value"),
-        ymd_prefix_date(F.try_element_at(first, F.col("date_selector"))).alias("source_date"),
+        plain_decimal(F.when(is_text | ~is_array, F.try_variant_get(value, "$", "string"))).alias("value"),
+        ymd_prefix_date(F.try_variant_get(date, "$", "string")).alias("source_date"),
         note.alias("_note"),
     )
 
@@ -113,7 +117,7 @@ def _html_part(base: DataFrame, stage: Stage) -> DataFrame:
     html_pair: the first div whose whole class equals value_selector holds
     '1 REF = NUMBER UNIT' (the first token after '='); the first div whose class
     equals date_selector holds a 'D MON YYYY' date.
-    html_table: the first div carrying the class token date_selector holds
+    html_table: the first div carrying the class token value_selector holds
     D/M/YYYY; the first div inside the fifth td carrying the token
     value_selector holds the number.
     """
@@ -129,7 +133,7 @@ def _html_part(base: DataFrame, stage: Stage) -> DataFrame:
     cls = F.col("class")
     pair_value = div & (cls == F.col("value_selector"))
     pair_date = div & (cls == F.col("date_selector"))
-    table_date = div & has_class_token(cls, F.col("date_selector"))
+    table_date = div & has_class_token(cls, F.col("value_selector"))
     table_value = td & has_class_token(cls, F.col("value_selector"))
     picked = elements.groupBy("response_id").agg(
         F.min_by(F.when(pair_value, F.col("text")), F.when(pair_value, F.col("pos"))).alias("_pv"),

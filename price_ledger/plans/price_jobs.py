@@ -40,7 +40,7 @@ class PriceRun:
         cities = finished_cities if finished_cities is not None else self.finished_in(run_id)
         # One row per finished city of one run: broadcast, so a hot city's rows
         # are not joined by one task.
-        return rows.join(F.broadcast(cities), "city_code", "left_semi").select(*STAGE_COLUMNS)
+        return rows.join(cities, "city_code", "left_semi").select(*STAGE_COLUMNS)
 
     def finished_in(self, run_id: str) -> DataFrame:
         return self.finished.where(F.col("run_id") == run_id).select("city_code")
@@ -88,7 +88,8 @@ def price_snapshot_run(
     are skipped.  Returns the manifest rows added by this execution.
     """
     run_id = run_id or latest_run(responses, rate=False)
-    run = price_run(responses, country, Staging(spark, f"{area}/stage"), stage_derived=True)
+    pages = responses.where(F.col("run_id") == run_id)
+    run = price_run(pages, country, Staging(spark, f"{area}/stage"), stage_derived=True)
     write_rejects(run.rejects(), area)
     done = written_cities([earlier_manifest, city_csv.read_manifest(spark, area)], run_id)
     pending = run.finished.where(F.col("run_id") == run_id).join(

@@ -89,40 +89,40 @@ def _staging(spark, name: str) -> Staging:
     return Staging(spark, f"{_area(spark, name)}/stage")
 
 
-def _site(spark, base) -> P.SiteExtract:
-    return P.extract_site(_t(spark, base, "responses"), _staging(spark, "site"))
+def _site(spark, base, kinds=P.PAGE_KINDS) -> P.SiteExtract:
+    return P.extract_site(_t(spark, base, "responses"), _staging(spark, "site"), kinds=kinds)
 
 
 def form_state(spark, base):
-    site = _site(spark, base)
+    site = _site(spark, base, ["city_list"])
     write_rejects(site.rejects.where(F.col("stage") == "form_state"), _area(spark, "form_state"))
     return site.forms.select("response_id", "run_id", "input_id", "value")
 
 
 def city_options(spark, base):
-    return _site(spark, base).options.select("response_id", "run_id", "pos", "city_code", "city")
+    return _site(spark, base, ["city_list"]).options.select("response_id", "run_id", "pos", "city_code", "city")
 
 
 def category_links(spark, base):
-    site = _site(spark, base)
+    site = _site(spark, base, ["category_tree"])
     write_rejects(P.dedupe_rejects(site.rejects.where(F.col("stage") == "category_links")),
                   _area(spark, "category_links"))
     return site.links
 
 
 def price_rows(spark, base):
-    site = _site(spark, base)
+    site = _site(spark, base, ["price_list"])
     write_rejects(P.dedupe_rejects(site.rejects.where(F.col("stage") == "price_rows")),
                   _area(spark, "price_rows"))
     return site.rows
 
 
 def run_cities(spark, base):
-    return P.run_cities(_site(spark, base)).select("run_id", "city_code", "city")
+    return P.run_cities(_site(spark, base, ["city_list"])).select("run_id", "city_code", "city")
 
 
 def run_categories(spark, base):
-    return P.run_categories(_site(spark, base))
+    return P.run_categories(_site(spark, base, ["category_tree"]))
 
 
 def tag_category(spark, base):
@@ -181,16 +181,15 @@ def reject_summary(spark, base):
 def _price_context(spark, base):
     responses = _t(spark, base, "responses")
     run_id = latest_run(responses, rate=False)
-    run = price_jobs.price_run(responses, stage=_staging(spark, "price_run"))
-    return run, run_id
+    pages = responses.where(F.col("run_id") == run_id)
+    return price_jobs.price_run(pages, stage=_staging(spark, "price_run")), run_id
 
 
 def pending_cities(spark, base):
     responses = _t(spark, base, "responses")
     run_id = latest_run(responses, rate=False)
-    cities = P.run_cities(P.extract_site(responses, _staging(spark, "site"))).where(
-        F.col("run_id") == run_id
-    )
+    pages = responses.where(F.col("run_id") == run_id)
+    cities = P.run_cities(P.extract_site(pages, _staging(spark, "site"), kinds=["city_list"]))
     manifest = _t(spark, base, "manifest").select("run_id", "city_code")
     return cities.join(manifest, ["run_id", "city_code"], "left_anti").select(
         "run_id", "city_code", "city"
@@ -220,8 +219,14 @@ def load_city_csv(spark, base):
 LIVE_PRICES_SQL = "SELECT * FROM price_live WHERE deleted_at IS NULL"
 
 
-def live_prices(spark, base):
-    return _t(spark, base, "price_live").where(F.col("deleted_at").isNull())
+def live_prices(spark, base, country: str | None = None):
+    """Live price rows, of one country if it is given."""
+    return _live(_t(spark, base, "price_live"), country)
+
+
+def _live(table, country):
+    live = table.where(F.col("deleted_at").isNull())
+    return live if country is None else live.where(F.col("country") == country)
 
 
 def _price_sync_inputs(spark, base):
@@ -355,8 +360,9 @@ WHERE NOT EXISTS (
 LIVE_SHIPMENTS_SQL = "SELECT * FROM shipments WHERE deleted_at IS NULL"
 
 
-def live_shipments(spark, base):
-    return _t(spark, base, "shipments").where(F.col("deleted_at").isNull())
+def live_shipments(spark, base, country: str | None = None):
+    """Live shipment rows, of one country if it is given."""
+    return _live(_t(spark, base, "shipments"), country)
 
 
 def shipment_vanished(spark, base):
@@ -471,9 +477,12 @@ def normalize_rates(spark, base):
     return obs.select(*OBS)
 
 
-def _conformed(spark, base):
+def _conformed(spark, base, run_id=None):
+    responses = _t(spark, base, "responses")
+    if run_id is not None:
+        responses = responses.where(F.col("run_id") == run_id)
     obs, _ = RT.extract_rates(
-        _t(spark, base, "responses"), _t(spark, base, "feeds"), stage=_staging(spark, "rates")
+        responses, _t(spark, base, "feeds"), stage=_staging(spark, "rates")
     )
     accepted, _ = RT.conform_rates(obs)
     return accepted
@@ -490,7 +499,7 @@ def conform_rates(spark, base):
 
 def _staged(spark, base):
     run_id = latest_run(_t(spark, base, "responses"), rate=True)
-    return H.stage_rates(_conformed(spark, base), run_id)
+    return H.stage_rates(_conformed(spark, base, run_id), run_id)
 
 
 def stage_rates(spark, base):

@@ -44,7 +44,8 @@ def daily_rate_load(
     before the final publish, so a stop leaves the previous version current.
     """
     run_id = run_id or latest_run(responses, rate=True)
-    conformed, rejects = rate_observations(responses, feeds, Staging(spark, f"{area}/stage"))
+    conformed, rejects = rate_observations(
+        responses.where(F.col("run_id") == run_id), feeds, Staging(spark, f"{area}/stage"))
     write_rejects(rejects, area)
     # The staged set of this run becomes the current version of the staging
     # table, replacing earlier staged sets for readers without deleting them.
