@@ -12,7 +12,8 @@ standard library's tokenizer:
 * ``script``/``style`` content is raw text, never markup;
 * entities are decoded in text and attribute values;
 * text or elements misplaced inside a table (outside any cell) are
-  "foster parented" to the element enclosing the table;
+  "foster parented": they go before the table;
+* rows and cells outside any table are ignored, and a cell without a row gets one;
 * line breaks are normalised the way a browser's input stream does
   (CR LF and lone CR become LF).
 
@@ -31,6 +32,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from html import unescape
+from html.entities import html5
 
 VOID = frozenset(
     "area base br col embed hr img input keygen link meta param source track wbr".split()
@@ -55,6 +57,8 @@ TABLE_CONTEXT = frozenset(("table", "tbody", "thead", "tfoot", "tr"))
 TABLE_CONTENT = frozenset(
     "caption colgroup col tbody thead tfoot tr td th script style template form".split()
 )
+# Start tags that mean nothing outside a table.
+TABLE_PARTS = frozenset("caption col colgroup tbody thead tfoot tr td th".split())
 DEFAULT_SCOPE = frozenset(
     "applet caption html table td th marquee object template".split()
 )
@@ -86,7 +90,7 @@ class _Node:
     """An element of the tree; only watched elements collect text and kids."""
 
     __slots__ = ("tag", "attrs", "parent", "in_select", "collects", "chunks", "kids",
-                 "matched", "has_required")
+                 "matched", "has_required", "before", "number")
 
     def __init__(self, tag: str, attrs: dict, parent: "_Node | None", in_select: bool):
         self.tag = tag
@@ -98,6 +102,15 @@ class _Node:
         self.kids: list[_Node] | None = None
         self.matched: list[Selector] | None = None
         self.has_required: set | None = None
+        self.before: tuple = ()
+        self.number = 0
+
+    def place(self) -> tuple:
+        """Sorts the nodes of a page in document order.
+
+        ``before`` is empty, or it holds the place of the table that the node was moved before.
+        """
+        return (*self.before, self.number)
 
 
 _CLASS_TOKEN = re.compile(r"[^ \t\n\f\r]+")
@@ -115,11 +128,13 @@ _TOKEN = re.compile(
     r"|<[!?][^>]*(?:>|\Z)"                                   # doctype, bogus comment
     r"|</([A-Za-z][^\t\n\f\r />]*)[^>]*(?:>|\Z)"             # end tag
     r"|</(?:[^A-Za-z>][^>]*)?(?:>|\Z)"                        # bogus end tag
-    r"|<([A-Za-z][^\t\n\f\r />]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",  # start tag
+    # Start tag.  Quotes hide a ">" only where they open an attribute's value.
+    r"|<([A-Za-z][^\t\n\f\r />]*+)"
+    r"((?:[^>=]++|=[\t\n\f\r ]*+(?:\"[^\"]*+\"|'[^']*+'|[^\t\n\f\r >\"'][^\t\n\f\r >]*+|(?=>)))*+)>",
     re.S,
 )
 _ATTR = re.compile(
-    r"([^\t\n\f\r />\"'=][^\t\n\f\r />=]*)"
+    r"([^\t\n\f\r />][^\t\n\f\r />=]*)"
     r"(?:[\t\n\f\r ]*=[\t\n\f\r ]*(?:\"([^\"]*)\"|'([^']*)'|([^\t\n\f\r >]*)))?"
 )
 # Elements whose content is text up to their end tag: raw text, or
@@ -128,6 +143,14 @@ RAW_TEXT = frozenset(("script", "style", "xmp", "iframe", "noembed", "noframes")
 ESCAPABLE_RAW_TEXT = frozenset(("textarea", "title"))
 
 
+# In a value, a named reference without a semicolon is text if "=", a letter or a digit follows.
+_REFERENCE = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9A-Fa-f]+;?|([A-Za-z][A-Za-z0-9]*+(?:;|(?!=))))")
+
+
+def _attribute_value(value: str) -> str:
+    return _REFERENCE.sub(lambda m: unescape(m[0]) if m[1] is None or m[1] in html5 else m[0], value)
+
+
 def _attributes(raw: str) -> list[tuple[str, str]]:
     out = []
     if not raw:
@@ -138,7 +161,7 @@ def _attributes(raw: str) -> list[tuple[str, str]]:
             value = m.group(3)
         if value is None:
             value = m.group(4) or ""
-        out.append((m.group(1).lower(), unescape(value) if "&" in value else value))
+        out.append((m.group(1).lower(), _attribute_value(value) if "&" in value else value))
     return out
 
 
@@ -188,6 +211,8 @@ class _TreeBuilder:
         self.root = _Node("#document", {}, None, False)
         self.stack: list[_Node] = [self.root]
         self.matched: dict[str, list[_Node]] = {s.name: [] for s in selectors}
+        self.nodes = 0
+        self.moved = False
 
     # -- stack helpers -------------------------------------------------
     def _in_scope(self, tags, boundary) -> int:
@@ -210,17 +235,27 @@ class _TreeBuilder:
     def _in_select(self) -> bool:
         return self.stack[-1].in_select
 
-    def _insertion_parent(self, tag: str) -> _Node:
-        current = self.stack[-1]
-        if current.tag in TABLE_CONTEXT and tag not in TABLE_CONTENT:
-            return self._foster_parent()
-        return current
-
-    def _foster_parent(self) -> _Node:
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == "table":
-                return self.stack[i].parent or self.stack[i - 1]
-        return self.stack[-1]
+    def _insert(self, tag: str, values: dict, in_select: bool) -> _Node:
+        """A new node at its place: misplaced table content goes before the table."""
+        parent = self.stack[-1]
+        before = parent.before
+        hidden = tag == "input" and values.get("type", "").lower() == "hidden"
+        if parent.tag in TABLE_CONTEXT and tag not in TABLE_CONTENT and not hidden:
+            table = self._open_table()
+            if table is not None:
+                parent, before, self.moved = table.parent, (*table.before, table.number - 0.5), True
+        node = _Node(tag, values, parent, in_select)
+        self.nodes += 1
+        node.before, node.number = before, self.nodes
+        return node
+
+    def _open_table(self) -> _Node | None:
+        i = self._in_scope(("table",), ("template",))
+        return self.stack[i] if i > 0 else None
+
+    def _row_context(self, tags) -> None:
+        """Close what is open inside the table down to one of ``tags``."""
+        self._pop_to(self._in_scope(tags, ()) + 1)
 
     # -- tokenizer callbacks ----------------------------------------------
     def start(self, tag, attrs):
@@ -243,11 +278,17 @@ class _TreeBuilder:
             elif tag not in ("script", "style", "template", "hr"):
                 return
         else:
+            if tag in TABLE_PARTS and self._open_table() is None:
+                return
             if tag in ("td", "th"):
                 self._close_if_in_scope(("td", "th"))
+                self._row_context(TABLE_CONTEXT)
+                if self.stack[-1].tag != "tr":
+                    self.start("tr", [])
             elif tag == "tr":
                 self._close_if_in_scope(("td", "th"))
                 self._close_if_in_scope(("tr",))
+                self._row_context(TABLE_CONTEXT)
             elif tag in ("tbody", "thead", "tfoot"):
                 self._close_if_in_scope(("td", "th"))
                 self._close_if_in_scope(("tr",))
@@ -274,7 +315,7 @@ class _TreeBuilder:
             in_select = False
         else:
             in_select = self.stack[-1].in_select
-        node = _Node(tag, values, self._insertion_parent(tag), in_select)
+        node = self._insert(tag, values, in_select)
         self._register(node)
         if tag not in VOID:
             self.stack.append(node)
@@ -337,7 +378,8 @@ class _TreeBuilder:
             return
         node = self.stack[-1]
         if node.tag in TABLE_CONTEXT and data.strip(HTML_SPACE):
-            node = self._foster_parent()
+            table = self._open_table()
+            node = node if table is None else table.parent
         while node is not None:
             if node.collects:
                 node.chunks.append(data)
@@ -364,12 +406,14 @@ def parse_elements(body: str, selectors: tuple[Selector, ...]):
     out = []
     for sel in selectors:
         nodes = builder.matched[sel.name]
+        if builder.moved:
+            nodes = sorted(nodes, key=_Node.place)
         if sel.require:
             nodes = [n for n in nodes if n.has_required and sel.name in n.has_required]
         for pos, node in enumerate(nodes):
             kids = [
                 (k.tag, list(k.attrs.items()), "".join(k.chunks))
-                for k in node.kids
+                for k in (sorted(node.kids, key=_Node.place) if builder.moved else node.kids)
                 if k.tag in sel.capture
             ]
             out.append((sel.name, pos, list(node.attrs.items()), "".join(node.chunks), kids))

@@ -28,33 +28,35 @@ _ELEMENT_DDL = (
 )
 
 
-def _parser(selectors: tuple[Selector, ...], keep: list[str], body: str):
+#: Text of parsed elements after which an output batch is closed, in characters.
+BATCH_CHARS = 32 << 20
+
+
+def _parser(selectors: tuple[Selector, ...], keep: list[str], body: str, batch_chars: int = BATCH_CHARS):
+    def pack(batch, rows):
+        index, *columns = zip(*rows) if rows else [()] * 6
+        take = pa.array(index, type=pa.int64())
+        kinds = (pa.string(), pa.int32(), _ATTRS, pa.string(), _CHILDREN)
+        return pa.RecordBatch.from_arrays(
+            [batch.column(c).take(take) for c in keep] + [pa.array(c, type=k) for c, k in zip(columns, kinds)],
+            names=keep + ["sel", "pos", "attrs", "text", "children"],
+        )
+
     def run(batches):
         for batch in batches:
-            bodies = batch.column(body).to_pylist()
-            rows, sel, pos, attrs, text, kids = [], [], [], [], [], []
-            for i, page in enumerate(bodies):
+            rows, held = [], 0
+            for i, page in enumerate(batch.column(body)):
+                page = page.as_py()
                 if page is None:
                     continue
-                for name, p, a, t, k in parse_elements(page, selectors):
-                    rows.append(i)
-                    sel.append(name)
-                    pos.append(p)
-                    attrs.append(a)
-                    text.append(t)
-                    kids.append([{"tag": g, "attrs": ga, "text": gt} for g, ga, gt in k])
-            take = pa.array(rows, type=pa.int64())
-            cols = [batch.column(c).take(take) for c in keep]
-            cols += [
-                pa.array(sel, type=pa.string()),
-                pa.array(pos, type=pa.int32()),
-                pa.array(attrs, type=_ATTRS),
-                pa.array(text, type=pa.string()),
-                pa.array(kids, type=_CHILDREN),
-            ]
-            yield pa.RecordBatch.from_arrays(
-                cols, names=keep + ["sel", "pos", "attrs", "text", "children"]
-            )
+                for name, pos, attrs, text, kids in parse_elements(page, selectors):
+                    children = [{"tag": g, "attrs": ga, "text": gt} for g, ga, gt in kids]
+                    rows.append((i, name, pos, attrs, text, children))
+                    held += len(text) + sum(len(gt) for _, _, gt in kids)
+                    if held >= batch_chars:
+                        yield pack(batch, rows)
+                        rows, held = [], 0
+            yield pack(batch, rows)
 
     return run
 

@@ -18,13 +18,15 @@ from price_ledger import schemas
 from price_ledger.operators import elements as E
 from price_ledger.operators import history as H
 from price_ledger.operators import price_history as PH
+from price_ledger.operators import price_levels as PL
 from price_ledger.operators import prices as P
+from price_ledger.operators import rate_use as RU
 from price_ledger.operators import rates as RT
 from price_ledger.operators import rejects as RJ
 from price_ledger.operators import snapshot as SN
 from price_ledger.plans import price_jobs, rate_jobs
 from price_ledger.plans.common import PRICE_SPEC, SHIPMENT_SPEC, latest_run, write_rejects
-from price_ledger.sources import city_csv, versions
+from price_ledger.sources import archive, city_csv, versions
 from price_ledger.sources.responses import latest_responses as _latest_responses
 from price_ledger.sources.responses import scan_responses as _scan_responses
 from price_ledger.sources.staging import Staging
@@ -77,6 +79,12 @@ def latest_responses(spark, base):
     return _latest_responses(_t(spark, base, "responses"))
 
 
+def archive_responses(spark, base):
+    return archive.archive_responses(
+        spark, _t(spark, base, "responses"), f"{_area(spark, 'archive_responses')}/responses"
+    )
+
+
 def select_elements(spark, base):
     return E.select_elements(_t(spark, base, "responses"), _t(spark, base, "feeds"))
 
@@ -139,9 +147,30 @@ def conform_schema(spark, base):
     return accepted
 
 
+def _price_observations(spark, base):
+    return P.conform_schema(P.tag_city(_site(spark, base)))[0]
+
+
 def price_history(spark, base):
-    accepted, _ = P.conform_schema(P.tag_city(_site(spark, base)))
-    return PH.price_history(accepted)
+    return PH.price_history(_price_observations(spark, base))
+
+
+def city_price_levels(spark, base):
+    return PL.city_price_levels(_staging(spark, "prices")(_price_observations(spark, base), "observations"))
+
+
+def price_index(spark, base):
+    return PL.price_index(_staging(spark, "prices")(_price_observations(spark, base), "observations"))
+
+
+def unit_prices(spark, base):
+    return PL.unit_prices(_price_observations(spark, base))
+
+
+def prices_usd(spark, base):
+    feeds = _t(spark, base, "feeds")
+    observations = _staging(spark, "prices")(_price_observations(spark, base), "observations")
+    return RU.prices_usd(observations, daily_quotes(spark, base), _t(spark, base, "fx_history"), feeds)
 
 
 def price_requests(spark, base):
@@ -512,6 +541,10 @@ def daily_quotes(spark, base):
     return H.daily_quotes(_conformed(spark, base))
 
 
+def rate_cross(spark, base):
+    return RU.rate_cross(daily_quotes(spark, base))
+
+
 CURRENT_ROWS_SQL = "SELECT * FROM fx_history WHERE deleted_at IS NULL AND until IS NULL"
 
 

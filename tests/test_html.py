@@ -113,3 +113,38 @@ def test_tokenizer_edge_cases():
 def test_unterminated_comment_hides_the_rest():
     rows = parse_elements("<div>a</div><!-- <div>b</div>", (Selector("div", "div"),))
     assert [r[3] for r in rows] == ["a"]
+
+
+def test_quotes_inside_unquoted_values_are_text():
+    rows = parse_elements("<div title=L'Este>a</div><div title=L'Oeste>b</div>", (Selector("div", "div"),))
+    assert [(dict(a)["title"], t) for _, _, a, t, _ in rows] == [("L'Este", "a"), ("L'Oeste", "b")]
+
+
+def test_references_in_attribute_values():
+    page = '<a href="?a=1&copy=2&amp;b=3&copy;&copyright&#65;&lt">&copy=</a>'
+    ((_, _, attrs, text, _),) = parse_elements(page, (Selector("a", "a"),))
+    assert dict(attrs)["href"] == "?a=1&copy=2&b=3©&copyrightA<" and text == "©="
+
+
+def test_cells_need_a_table_and_get_a_row():
+    rows = parse_elements("<td>out</td><table><td>in</table>", (Selector("td", "td"), Selector("tr", "tr")))
+    assert [(r[0], r[3]) for r in rows] == [("td", "in"), ("tr", "in")]
+
+
+def test_misplaced_elements_go_before_the_table():
+    page = "<div>0</div><table><tr><td><div>3</div></td></tr><div>1</div><div>2</div></table><div>4</div>"
+    rows = parse_elements(page, (Selector("div", "div"),))
+    assert [(p, t) for _, p, _, t, _ in rows] == [(i, str(i)) for i in range(5)]
+
+
+def test_output_batches_are_bounded():
+    import pyarrow as pa
+
+    from price_ledger.operators.elements import _parser
+
+    pages = pa.RecordBatch.from_pydict({"id": [1, 2, 3], "body": ["<div>abc</div>" * 4, None, "<div>de</div>"]})
+    selectors = (Selector("div", "div"),)
+    small = list(_parser(selectors, ["id"], "body", batch_chars=5)([pages]))
+    (whole,) = _parser(selectors, ["id"], "body")([pages])
+    assert len(small) == 3 and pa.Table.from_batches(small).to_pylist() == whole.to_pylist()
+    assert whole["id"].to_pylist() == [1, 1, 1, 1, 3]
