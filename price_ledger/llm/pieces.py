@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ SPACE = "▁"
 UNIGRAM, BPE = 1, 2
 #: Words above this length (in characters) go to the sentencepiece library, one by one.
 LONG_WORD = 400
-#: Distinct words whose pieces a task keeps at a time.
+#: Distinct words whose pieces a Python worker keeps at a time.
 CACHED_WORDS = 300_000
 #: Characters of words that advance together.
 BATCH_CHARS = 1 << 18
@@ -230,6 +231,12 @@ class PieceModel:
         return self._spelling
 
 
+@lru_cache(maxsize=1)
+def _model(path: str) -> PieceModel:
+    """One model per Python worker: its later tasks find the words of earlier ones."""
+    return PieceModel(path)
+
+
 def _codes(words: list[str]) -> np.ndarray:
     """Character codes of equally long words, one row each (1 is added, so that none is 0)."""
     data = "".join(words).encode("utf-32-le", "surrogatepass")
@@ -243,7 +250,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = PieceModel(model_path)
+        model = _model(model_path)
         for batch in (b.slice(i, 256) for b in batches for i in range(0, b.num_rows, 256)):
             texts = [t or "" for t in batch.column(1).to_pylist()]
             ids = model.encode(texts)

@@ -18,6 +18,7 @@ import uuid
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from price_ledger.llm.shared import file_system, new_folder
 
 MAGIC = b"TOKENREC"
-#: Distinct words whose ids a task keeps at a time.
+#: Distinct words whose ids a Python worker keeps at a time.
 CACHED_WORDS = 600_000
 #: Texts tokenized at a time.
 TEXTS = 512
@@ -105,6 +106,12 @@ class WordTokenizer:
         return [b"".join(f) for f in found]
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer per Python worker: its later tasks find the words of earlier ones."""
+    return WordTokenizer(path)
+
+
 _MARK = "\x1f"
 _WHOLE = re.compile(rf"[\W_][,.]|{_MARK}")
 
@@ -127,7 +134,7 @@ def write_token_records(docs: DataFrame, tokenizer_path: str, end_id: int = 0) -
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer, name = WordTokenizer(tokenizer_path), f"data/{uuid.uuid4().hex}.rec"
+        tokenizer, name = _tokenizer(tokenizer_path), f"data/{uuid.uuid4().hex}.rec"
         end = np.array([end_id], tokenizer.kind).tobytes()
         fs, plain = file_system(folder)
         row, tokens, at, out = 0, 0, len(MAGIC) + 1, None
