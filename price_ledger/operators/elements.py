@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from price_ledger.functions.html import Selector, parse_elements
-from price_ledger.sources.responses import counted
+from price_ledger.sources.responses import scan_responses
+from price_ledger.sources.staging import IN_PLAN, Stage
 
 ELEMENT_TAGS = ("div", "td", "tr", "a", "option", "input")
 HTML_PAGE_FEEDS = ("city_list", "category_tree", "price_list")
@@ -94,21 +95,17 @@ def parse_pages(
 
 
 def html_responses(responses: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Counted responses of the price site and of rate feeds whose format is HTML."""
-    html_feeds = feeds.where(F.col("format").startswith("html")).select("feed")
-    site = counted(responses, list(HTML_PAGE_FEEDS))
-    rate_pages = counted(responses).join(html_feeds, "feed", "left_semi")
-    return site.unionByName(rate_pages)
+    """Responses of the price site and of rate feeds whose format is HTML."""
+    html_feeds = feeds.where(F.col("format").startswith("html")).select("feed", F.lit(True).alias("_html")).distinct()
+    is_html = F.col("feed").isin(list(HTML_PAGE_FEEDS)) | F.col("_html")
+    return responses.join(html_feeds, "feed", "left").where(is_html)
 
 
-def select_elements(responses: DataFrame, feeds: DataFrame, tags=ELEMENT_TAGS) -> DataFrame:
+def select_elements(responses: DataFrame, feeds: DataFrame, tags=ELEMENT_TAGS, stage: Stage = IN_PLAN) -> DataFrame:
     """One row per element of a listed tag in each counted HTML response.
 
-    Key (response_id, tag, pos): copies of a response collapse into one row.
+    Key (response_id, tag, pos): copies of a response are left out before the parse.
     """
     selectors = tuple(Selector(t, t) for t in tags)
-    parsed = parse_pages(html_responses(responses, feeds), selectors)
-    return (
-        parsed.groupBy("response_id", F.col("sel").alias("tag"), "pos")
-        .agg(F.any_value("attrs").alias("attrs"), F.any_value("text").alias("text"))
-    )
+    parsed = parse_pages(html_responses(scan_responses(responses, stage), feeds), selectors)
+    return parsed.select("response_id", F.col("sel").alias("tag"), "pos", "attrs", "text")

@@ -16,7 +16,7 @@ REJECT_COLUMNS = P.REJECT_COLUMNS
 def scan_rejects(responses: DataFrame) -> DataFrame:
     """One reject per landed response that is not counted (bad status or no body)."""
     return (
-        responses.where(~is_counted())
+        responses.where(~F.coalesce(is_counted(), F.lit(False)))
         .select(
             "response_id", "run_id", "feed", "city_code", "category_code",
             F.lit("scan").alias("stage"), F.lit(None).cast("int").alias("pos"),

@@ -70,13 +70,13 @@ WHERE rn = 1
 
 
 def scan_responses(spark, base):
-    usable, rejects = _scan_responses(_t(spark, base, "responses"))
-    write_rejects(RJ.scan_rejects(_t(spark, base, "responses")), _area(spark, "scan_responses"))
-    return usable
+    responses = _t(spark, base, "responses")
+    write_rejects(RJ.scan_rejects(responses), _area(spark, "scan_responses"))
+    return _scan_responses(responses, _staging(spark, "responses"))
 
 
 def latest_responses(spark, base):
-    return _latest_responses(_t(spark, base, "responses"))
+    return _latest_responses(_t(spark, base, "responses"), _staging(spark, "responses"))
 
 
 def archive_responses(spark, base):
@@ -86,7 +86,8 @@ def archive_responses(spark, base):
 
 
 def select_elements(spark, base):
-    return E.select_elements(_t(spark, base, "responses"), _t(spark, base, "feeds"))
+    responses, feeds = _t(spark, base, "responses"), _t(spark, base, "feeds")
+    return E.select_elements(responses, feeds, stage=_staging(spark, "responses"))
 
 
 # ---------------------------------------------------------------------------
@@ -526,14 +527,14 @@ def conform_rates(spark, base):
     return accepted
 
 
-def _staged(spark, base):
-    run_id = latest_run(_t(spark, base, "responses"), rate=True)
+def _staged(spark, base, run_id=None):
+    run_id = run_id or latest_run(_t(spark, base, "responses"), rate=True)
     return H.stage_rates(_conformed(spark, base, run_id), run_id)
 
 
-def stage_rates(spark, base):
+def stage_rates(spark, base, run_id: str | None = None):
     root = f"{_area(spark, 'stage_rates')}/staging"
-    version = versions.publish(_staged(spark, base), root)
+    version = versions.publish(_staged(spark, base, run_id), root)
     return versions.read_version(spark, root, version, schemas.RATE_STAGE)
 
 
@@ -552,24 +553,28 @@ def current_rows(spark, base):
     return H.current_rows(_t(spark, base, "fx_history"))
 
 
-def changed_rates(spark, base):
-    return H.changed_rates(_t(spark, base, "fx_history"), _staged(spark, base))
+def changed_rates(spark, base, run_id: str | None = None):
+    return H.changed_rates(_t(spark, base, "fx_history"), _staged(spark, base, run_id))
 
 
-def new_series(spark, base):
-    return H.new_series(_t(spark, base, "fx_history"), _staged(spark, base))
+def new_series(spark, base, run_id: str | None = None):
+    return H.new_series(_t(spark, base, "fx_history"), _staged(spark, base, run_id))
 
 
-def close_versions(spark, base):
-    return H.close_versions(_t(spark, base, "fx_history"), _staged(spark, base))
+def close_versions(spark, base, run_id: str | None = None, **merge):
+    """``merge``: ``now`` and ``protected_sources``, as in :func:`merge_rates`."""
+    return H.close_versions(_t(spark, base, "fx_history"), _staged(spark, base, run_id), **merge)
 
 
-def open_versions(spark, base):
-    return H.open_versions(_t(spark, base, "fx_history"), _staged(spark, base))
+def open_versions(spark, base, run_id: str | None = None):
+    return H.open_versions(_t(spark, base, "fx_history"), _staged(spark, base, run_id))
 
 
-def merge_rates(spark, base):
-    merged = H.merge_rates(_t(spark, base, "fx_history"), _staged(spark, base))
+def merge_rates(spark, base, run_id: str | None = None, now=None, protected_sources=H.DEFAULT_PROTECTED):
+    """Merge a run (the latest, unless given) into the history, as of ``now``."""
+    merged = H.merge_rates(
+        _t(spark, base, "fx_history"), _staged(spark, base, run_id), now=now, protected_sources=protected_sources
+    )
     root = f"{_area(spark, 'merge_rates')}/history"
     version = versions.publish(merged, root)
     return versions.read_version(spark, root, version, schemas.RATE_HISTORY)

@@ -9,7 +9,7 @@ from price_ledger import schemas
 from price_ledger.operators import history as H
 from price_ledger.operators.rates import conform_rates, extract_rates
 from price_ledger.operators.replay import catch_up
-from price_ledger.plans.common import latest_run, write_rejects
+from price_ledger.plans.common import is_rate_run, latest_run, write_rejects
 from price_ledger.sources import versions
 from price_ledger.sources.staging import IN_PLAN, Stage, Staging
 
@@ -26,6 +26,29 @@ def history_root(area: str) -> str:
     return f"{area.rstrip('/')}/history"
 
 
+def _merged_until(spark: SparkSession, area: str) -> str | None:
+    """The last run merged into the current history under ``area``."""
+    done = versions.complete_versions(spark, history_root(area))
+    note = f"{area.rstrip('/')}/merged_until/{done[-1]}.txt" if done else None
+    if note is None or not versions.exists(spark, note):
+        return None
+    return spark.read.text(note).first()[0]
+
+
+def _publish_history(history: DataFrame, area: str, run_id: str) -> DataFrame:
+    """Publish ``history`` with a note of the last run in it.
+
+    The note comes first: it counts only once its version is complete.
+    """
+    spark, root = history.sparkSession, history_root(area)
+    known = versions.all_versions(spark, root)
+    version = known[-1] + 1 if known else 1
+    last = max(run_id, _merged_until(spark, area) or "")
+    versions.write_text(spark, f"{area.rstrip('/')}/merged_until/{version}.txt", last)
+    versions.publish(history, root, version)
+    return versions.read_version(spark, root, version, schemas.RATE_HISTORY)
+
+
 def daily_rate_load(
     spark: SparkSession,
     responses: DataFrame,
@@ -55,8 +78,7 @@ def daily_rate_load(
     )
     current = versions.read_current(spark, history_root(area), schemas.RATE_HISTORY, start_history)
     merged = H.merge_rates(current, staged, protected_sources=protected_sources, now=now)
-    version = versions.publish(merged, history_root(area))
-    return versions.read_version(spark, history_root(area), version, schemas.RATE_HISTORY)
+    return _publish_history(merged, area, run_id)
 
 
 def catch_up_rates(
@@ -68,14 +90,21 @@ def catch_up_rates(
     *,
     protected_sources=H.DEFAULT_PROTECTED,
 ) -> DataFrame:
-    """Replay every rate run in ascending order onto ``start_history``, in one job.
+    """Merge every rate run that the history under ``area`` lacks, in ascending order, in one job.
 
-    Each run merges with ``now`` = its date at 22:22:00 UTC.  The result is
-    published once, as one version.
+    Without a published version all runs are replayed onto ``start_history``.  Later calls read
+    only the runs after the last merged one.  Each run merges with ``now`` = its date at
+    22:22:00 UTC.  The result is published once, as one version; without new runs the current
+    version stays.
     """
+    root, done = history_root(area), _merged_until(spark, area)
+    start = versions.read_current(spark, root, schemas.RATE_HISTORY, start_history)
+    responses = responses.where(is_rate_run() if done is None else is_rate_run() & (F.col("run_id") > done))
+    last = latest_run(responses, rate=True)
+    if last is None:
+        return start
     conformed, rejects = rate_observations(responses, feeds, Staging(spark, f"{area}/stage"))
     write_rejects(rejects, area)
-    staged_runs = H.stage_all_runs(conformed.where(F.col("run_id").startswith("fx-")))
-    replayed = catch_up(start_history, staged_runs, protected_sources=protected_sources)
-    version = versions.publish(replayed, history_root(area))
-    return versions.read_version(spark, history_root(area), version, schemas.RATE_HISTORY)
+    staged_runs = H.stage_all_runs(conformed)
+    replayed = catch_up(start, staged_runs, protected_sources=protected_sources)
+    return _publish_history(replayed, area, last)

@@ -5,14 +5,19 @@ response may have landed more than once; such rows are exact copies that share
 ``response_id``.  Extraction jobs never de-duplicate whole bodies (that would
 shuffle every body); they parse each landed row and let their final keyed
 aggregation, whose key always includes ``response_id``, absorb the copies.
+
+Jobs that return the bodies themselves find the surplus rows from narrow columns
+and the rows' places in their files, and then leave those rows out of the scan.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from price_ledger import schemas
+from price_ledger.sources.staging import IN_PLAN, Stage
 
 RESPONSE_COLUMNS = [f.name for f in schemas.RESPONSES.fields]
 
@@ -37,22 +42,35 @@ def unusable_reason() -> Column:
     )
 
 
-def scan_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split landed responses into (usable, rejects).
+def _best_rows(responses: DataFrame, keys: list[str], compared: Column, stage: Stage) -> DataFrame:
+    """The counted responses that are the latest of the ``compared`` ones with their ``keys``.
 
-    usable: one row per response_id that is counted, all columns unchanged.
-    rejects: one row per other response_id with a reason.
+    Only keys, times and row places are shuffled.  The surplus rows are few; staged, their
+    size is known, and Spark sends them to the scan if they are small enough.  Rows that come
+    from no file have no place and are aggregated whole.
     """
-    usable = counted(responses).dropDuplicates(["response_id"]).select(*RESPONSE_COLUMNS)
-    rejects = (
-        responses.where(~is_counted() | F.col("status").isNull())
-        .select(
-            "response_id", "run_id", "feed", "city_code", "category_code",
-            F.lit("scan").alias("stage"), unusable_reason().alias("reason"),
-        )
-        .dropDuplicates(["response_id"])
-    )
-    return usable, rejects
+    place = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+    try:
+        placed = responses.select(*RESPONSE_COLUMNS, *place)
+    except AnalysisException:
+        return latest_per(counted(responses), keys).select(*RESPONSE_COLUMNS)
+    order = F.struct("fetched_at", F.col("response_id").alias("_id"), "_file", "_row")
+    rows = placed.where(compared).select(*[F.col(k).alias(f"_key_{k}") for k in keys], order.alias("_order"))
+    own = [f"_key_{k}" for k in keys]
+    best = rows.groupBy(*own).agg(F.max("_order").alias("_best"), F.count("*").alias("_n")).where("_n > 1")
+    best = best.select(*[F.col(k).alias(f"{k}_best") for k in own], "_best")
+    same = F.lit(True)
+    for k in own:
+        same = same & F.col(k).eqNullSafe(F.col(f"{k}_best"))
+    surplus = rows.join(best, same & (F.col("_order") < F.col("_best"))).select("_order._file", "_order._row")
+    kept = placed.where(is_counted()).join(stage(surplus, "surplus_rows"), ["_file", "_row"], "left_anti")
+    return kept.select(*RESPONSE_COLUMNS)
+
+
+def scan_responses(responses: DataFrame, stage: Stage = IN_PLAN) -> DataFrame:
+    """One row per response_id that is counted, all columns unchanged."""
+    # Copies are equal, so their bodies need not be read to compare them.
+    return _best_rows(responses, ["response_id"], F.col("status") == 200, stage)
 
 
 def latest_per(df: DataFrame, keys: list[str], columns: list[str] | None = None) -> DataFrame:
@@ -73,7 +91,6 @@ def latest_per(df: DataFrame, keys: list[str], columns: list[str] | None = None)
     )
 
 
-def latest_responses(responses: DataFrame) -> DataFrame:
+def latest_responses(responses: DataFrame, stage: Stage = IN_PLAN) -> DataFrame:
     """The counted response that counts for each page (run, feed, city, category)."""
-    winners = latest_per(counted(responses), schemas.PAGE_KEY)
-    return winners.select(*RESPONSE_COLUMNS)
+    return _best_rows(responses, schemas.PAGE_KEY, is_counted(), stage)

@@ -7,7 +7,9 @@ import pytest
 from price_ledger.operators import prices as P
 from price_ledger.operators import rates as R
 from price_ledger.operators.elements import select_elements
+from price_ledger.operators.rejects import scan_rejects
 from price_ledger.sources.responses import latest_responses, scan_responses
+from price_ledger.sources.versions import new_area
 from tests.helpers import feeds, responses, sorted_rows, ts
 
 CITY_PAGE = (
@@ -48,16 +50,28 @@ def site_rows(spark):
     return responses(spark, rows)
 
 
-def test_scan_and_latest(spark, site_rows):
-    usable, rejects = scan_responses(site_rows)
-    assert sorted(r.response_id for r in usable.collect()) == [1, 2, 3, 5, 6]
-    assert [(r.response_id, r.reason) for r in rejects.collect()] == [(4, "http status 500")]
+@pytest.mark.parametrize("landed", [False, True])
+def test_scan_and_latest(spark, site_rows, landed):
+    """The same rows count whether they come from files or not."""
+    if landed:
+        folder = new_area(spark, "site_rows")
+        site_rows.repartition(3).write.parquet(folder)
+        site_rows = spark.read.schema(site_rows.schema).parquet(folder)
+    assert sorted(r.response_id for r in scan_responses(site_rows).collect()) == [1, 2, 3, 5, 6]
+    assert [(r.response_id, r.reason) for r in scan_rejects(site_rows).collect()] == [(4, "http status 500")]
     latest = latest_responses(site_rows)
     pages = {(r.feed, r.category_code): r.response_id for r in latest.collect()}
+    assert latest.count() == 4
     assert pages[("price_list", "020")] == 5
     assert pages[("city_list", None)] == 1
 
 
+def test_response_without_status_is_rejected(spark):
+    rows = responses(spark, [(9, RUN, "city_list", None, None, None, CITY_PAGE, ts(4, 6, 21))])
+    assert scan_responses(rows).count() == 0
+    assert [(r.response_id, r.reason) for r in scan_rejects(rows).collect()] == [(9, "status missing")]
+
+
 def test_form_state_first_input_wins_and_missing_ids_rejected(spark, site_rows):
     site = P.extract_site(site_rows)
     got = sorted_rows(site.forms, ["response_id", "input_id", "value"])

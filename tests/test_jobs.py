@@ -43,6 +43,21 @@ def test_daily_rate_load_equals_merge_and_is_idempotent(spark, base):
     assert versions.complete_versions(spark, f"{area}/history") == [1, 2]
 
 
+def test_catch_up_resumes_after_the_last_merged_run(spark, base):
+    responses, feeds = read_table(spark, base, "responses"), read_table(spark, base, "feeds")
+    start = read_table(spark, base, "fx_history")
+    last = latest_run(responses, rate=True)
+    whole = rate_jobs.catch_up_rates(spark, responses, feeds, start, versions.new_area(spark, "whole"))
+    area = versions.new_area(spark, "resumed")
+    rate_jobs.catch_up_rates(spark, responses.where(F.col("run_id") < last), feeds, start, area)
+    # Only the new run is read: without the earlier ones the result is the same.
+    resumed = rate_jobs.catch_up_rates(spark, responses.where(F.col("run_id") == last), feeds, start, area)
+    assert sorted_rows(resumed) == sorted_rows(whole)
+    again = rate_jobs.catch_up_rates(spark, responses, feeds, start, area)
+    assert sorted_rows(again) == sorted_rows(whole)
+    assert versions.complete_versions(spark, f"{area}/history") == [1, 2]
+
+
 def test_incremental_rates_equals_catch_up_and_survives_replay(spark, base, landed_in_parts):
     feeds, start = read_table(spark, base, "feeds"), read_table(spark, base, "fx_history")
     responses = read_table(spark, base, "responses")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from price_ledger.functions.text import grouped_decimal
 from price_ledger.operators import history as H
 from price_ledger.operators import snapshot as SN
+from price_ledger.plans import queries as Q
 from price_ledger.plans.common import PRICE_SPEC, SHIPMENT_SPEC
 from price_ledger.sources.tables import read_table
 from tests.helpers import sorted_rows
@@ -129,3 +130,11 @@ def test_backfill_windows_never_sort_a_whole_series(spark):
     per_series = [w for w in windows if "_bucket" not in w]
     # Only the per-(series, day) summary is windowed without the day bucket.
     assert all("_edge_value" in w for w in per_series)
+
+
+@pytest.mark.parametrize("query", [Q.scan_responses, Q.latest_responses, Q.select_elements])
+def test_bodies_and_element_texts_are_not_shuffled(spark, base, query):
+    execution = query(spark, base)._jdf.queryExecution()
+    plan = spark._jvm.PythonSQLUtils.explainString(execution, "formatted")
+    assert "body#" in plan
+    assert not re.search(r"\) Exchange\nInput[^\n]*\b(body|text)#", plan)
