@@ -226,6 +226,16 @@ def _merge(spans: list[dict] | None) -> list[tuple[int, int]]:
     return out
 
 
+def _n_words(data: bytes, begin: int, until: int) -> int:
+    """Words that lie wholly in a range of a text; punctuation at its edges may differ."""
+
+    def cuts_word(at: int) -> bool:
+        around = data[at - 1 : at + 1] if at else b""
+        return len(around) == 2 and all(c > 127 or chr(c).isalnum() for c in around)
+
+    return len(data[begin:until].split()) - cuts_word(begin) - cuts_word(until)
+
+
 def _kept(data: bytes, spans: list[tuple[int, int]]) -> bytes:
     edges = [0, *(x for s in spans for x in s), len(data)]
     return b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
@@ -260,19 +270,26 @@ def removal_report(docs: DataFrame, size: int = SIZE) -> DataFrame:
     )
 
 
-def drop_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
+def drop_repeats(docs: DataFrame, size: int = SIZE, words: int | None = None) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``; all rows and other columns stay.
 
+    A passage is cut from ``size`` bytes on, and with ``words`` also from that many words on,
+    however short they are.  Repeats that touch or overlap in a text count as one passage.
     ``n_chars``, if there, is counted anew.  A character of which bytes were cut goes whole.
     Null texts stay null.
     """
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.struct("*").alias("row"))
     source = keyed.select("key", F.coalesce(F.col("row.text").cast("string"), F.lit("")).alias("text"))
-    joined = keyed.join(repeated_spans(source, size), "key", "left")
+    # The shortest passage of so many words has one-byte words with one space between them.
+    shortest = size if words is None else min(size, max(1, 2 * words - 1))
+    joined = keyed.join(repeated_spans(source, shortest), "key", "left")
+
+    def passages(data: bytes, spans: list[dict] | None) -> list[tuple[int, int]]:
+        return [(a, b) for a, b in _merge(spans) if b - a >= size or _n_words(data, a, b) >= words]
 
     def cut(texts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for data, spans in texts:
-            cut = [_kept(d, _merge(s)).decode("utf-8", "ignore") for d, s in zip(data, spans)]
+            cut = [_kept(d, passages(d, s)).decode("utf-8", "ignore") for d, s in zip(data, spans)]
             yield pd.Series(cut, dtype=object)
 
     cut_text = F.pandas_udf(cut, "string")

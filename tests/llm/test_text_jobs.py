@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from price_ledger.llm import (
     decontamination,
     graph_search,
@@ -109,6 +110,16 @@ def test_drop_repeats_keeps_rows_and_columns(docs):
     assert not any(SHARED in (r.text or "") for r in cut.collect())
 
 
+def test_pipeline_cuts_repeats_of_over_50_words(spark):
+    own = random.Random(3)
+    # Made-up words: short ones for the passages, long ones around them.
+    short = [" ".join("".join(own.choices("klmnop", k=own.randint(1, 3))) for _ in range(n)) for n in (51, 40)]
+    texts = [f"{prose(80)} {a}{short[0]}{b} {prose(80)} {a}{short[1]}{b} {prose(80)}" for a, b in ("()", "[]")]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in corpus_pipeline.drop_repeated_passages(spark, table, "").collect():
+        assert r.text == texts[r.doc_id].replace(short[0], "") and short[1] in r.text
+
+
 def _fingerprint(text):
     lowered = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
     words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
