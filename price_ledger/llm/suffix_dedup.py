@@ -11,6 +11,8 @@ segment.  Equal strings have equal anchors, so an anchor's segments can be judge
 3. Where an anchor has different segments, one of each content is cut from its text and goes
    to a shard with the anchor's others.  The shard's suffixes are sorted by induction
    (:mod:`induced_sorting`); neighbours that share ``SIZE`` bytes are repeats.
+   An anchor with more than a shard of segments (one passage in very many contexts) is not
+   sorted in one place: its strings are hashed and counted over the whole cluster.
 4. The repeats return to every document that holds the segment, and the bytes are removed.
 """
 
@@ -36,7 +38,7 @@ GRAM = 128
 WINDOW = 1 << 16
 #: Strings of one segment at most, so that a monotonous text gives many equal segments.
 SEGMENT = 512
-#: Bytes of segments sorted together; an anchor's segments always stay together.
+#: Bytes of segments sorted together.  An anchor with more of them has its strings counted instead.
 SHARD = 4 << 20
 
 #: A segment's place is one number: start, length, and whether its anchor occurs in it at several
@@ -162,6 +164,56 @@ def _sort_shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Re
         yield judge(shard)
 
 
+def _cut(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """anchor, content and data of the chosen segments, cut from their texts."""
+    first, length = F.expr(f"int(place div {_START}) + 1"), F.expr(f"int(place % {_START} div {_LENGTH})")
+    cuts = chosen.groupBy("key").agg(
+        F.collect_list(F.struct("anchor", "content", first.alias("first"), length.alias("length"))).alias("cuts")
+    )
+    # All columns of docs go along, so that a later join can use the same shuffle of the texts.
+    others = [c for c in docs.columns if c not in ("key", "text")]
+    return (
+        docs.repartition("key").join(cuts, "key")
+        .select(F.explode("cuts").alias("cut"), F.encode("text", "UTF-8").alias("data"), *others)
+        .withColumn("data", F.substring("data", F.col("cut.first"), F.col("cut.length")))
+        .select("cut.anchor", "cut.content", "data", *others)
+    )
+
+
+def _counted(segments: DataFrame, size: int) -> DataFrame:
+    """Repeats within segments, found by counting the hashes of all their strings."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for anchor, content, data in (r for b in batches for r in zip(*(c.to_pylist() for c in b.columns))):
+            strings = [xxhash.xxh3_64_intdigest(data[i : i + size]) for i in range(len(data) - size + 1)]
+            n = len(strings)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.full(n, anchor, np.int64)), pa.array(np.full(n, content, np.int64)),
+                    pa.array(np.arange(n, dtype=np.int32)), pa.array(np.array(strings, np.uint64).view(np.int64)),
+                ],
+                ["anchor", "content", "begin", "string"],
+            )
+
+    strings = stage(
+        segments.select("anchor", "content", "data").mapInArrow(hashed, "anchor long, content long, begin int, string long"),
+        "strings",
+    )
+    again = strings.groupBy("anchor", "string").agg(F.count("*").alias("n")).where("n > 1")
+    runs = (
+        strings.join(again, ["anchor", "string"], "left_semi")
+        .groupBy("anchor", "content").agg(F.array_sort(F.collect_list("begin")).alias("all"))
+    )
+    # Strings that touch or overlap form one run.
+    begins = F.filter("all", lambda x, i: F.coalesce(x - F.get("all", i - 1) > size, F.lit(True)))
+    ends = F.filter("all", lambda x, i: F.coalesce(F.get("all", i + 1) - x > size, F.lit(True)))
+    return (
+        runs.select("anchor", "content", begins.alias("begin"), ends.alias("last"))
+        .select("anchor", "content", F.explode(F.arrays_zip("begin", "last")).alias("run"))
+        .select("anchor", "content", "run.begin", (F.col("run.last") + size).alias("until"))
+    )
+
+
 def repeated_spans(docs: DataFrame, size: int = SIZE) -> DataFrame:
     """Repeated byte ranges per text key: key, spans (array of begin, until; may overlap).
 
@@ -178,17 +230,15 @@ def repeated_spans(docs: DataFrame, size: int = SIZE) -> DataFrame:
     ).select("anchor", "content", "n", "at.key", "at.place")
     length = F.expr(f"int(place % {_START} div {_LENGTH})")
     # Anchors whose segments differ, or may repeat a string within themselves.
-    unclear = contents.groupBy("anchor").agg(F.count("*").alias("n"), varied.alias("varied")).where("n > 1 or varied")
-    chosen = contents.join(unclear.select("anchor"), "anchor", "left_semi")
-    cuts = chosen.groupBy("key").agg(
-        F.collect_list(F.struct("anchor", "content", F.expr(f"int(place div {_START}) + 1").alias("first"), length.alias("length"))).alias("cuts")
+    unclear = stage(
+        contents.groupBy("anchor")
+        .agg(F.count("*").alias("n"), varied.alias("varied"), (F.sum(length) > SHARD).alias("crowded"))
+        .where("n > 1 or varied").select("anchor", "crowded"),
+        "unclear",
     )
-    # All columns of docs go along, so that a later join can use the same shuffle of the texts.
+    sortable, crowded = unclear.where("not crowded"), unclear.where("crowded")
     shards = (
-        docs.repartition("key").join(cuts, "key")
-        .select(F.explode("cuts").alias("cut"), F.encode("text", "UTF-8").alias("data"), *[c for c in docs.columns if c not in ("key", "text")])
-        .withColumn("data", F.substring("data", F.col("cut.first"), F.col("cut.length")))
-        .select("cut.anchor", "cut.content", "data", *[c for c in docs.columns if c not in ("key", "text")])
+        _cut(docs, contents.join(sortable, "anchor", "left_semi"))
         .repartition("anchor")
         .sortWithinPartitions("anchor")
     )
@@ -198,13 +248,16 @@ def repeated_spans(docs: DataFrame, size: int = SIZE) -> DataFrame:
     whole = contents.where("n > 1").select(
         "anchor", "content", F.lit(0).alias("begin"), length.alias("until")
     )
-    repeats = whole.unionByName(sorted_out).groupBy("anchor", "content").agg(
+    found = whole.unionByName(sorted_out)
+    if not crowded.isEmpty():
+        found = found.unionByName(_counted(_cut(docs, contents.join(crowded, "anchor", "left_semi")), size))
+    repeats = found.groupBy("anchor", "content").agg(
         F.collect_list(F.struct("begin", "until")).alias("repeats")
     )
-    found = likely.join(repeats, ["anchor", "content"]).select(
+    spans = likely.join(repeats, ["anchor", "content"]).select(
         "key", F.expr(f"place div {_START}").alias("start"), F.explode("repeats").alias("r")
     )
-    return found.groupBy("key").agg(
+    return spans.groupBy("key").agg(
         F.collect_list(
             F.struct((F.col("start") + F.col("r.begin")).alias("begin"), (F.col("start") + F.col("r.until")).alias("until"))
         ).alias("spans")

@@ -88,22 +88,43 @@ def test_induced_sorting(monkeypatch, direct):
             assert induced_sorting.repeated_starts(texts, size).tolist() == repeated(texts, size)
 
 
-def test_removal_report(docs, none):
-    texts = [(t or "").encode() for _, t, _ in DOCS]
+def expected_report(docs):
+    texts = [(d[1] or "").encode() for d in docs]
     covered = np.zeros(sum(map(len, texts)) + 1, int)
     for s in repeated(texts, 400):
         covered[s : s + 400] = 1
     expected, at = [], 0
-    for (doc_id, _, _), t in zip(DOCS, texts):
+    for d, t in zip(docs, texts):
         own = covered[at : at + len(t)]
         kept = bytes(b for b, c in zip(t, own) if not c)
         spans = int((np.diff(own, prepend=0) == 1).sum())
-        expected.append((doc_id, len(t), int(own.sum()), spans, hashlib.sha256(kept).hexdigest()))
+        expected.append((d[0], len(t), int(own.sum()), spans, hashlib.sha256(kept).hexdigest()))
         at += len(t)
-    assert rows(suffix_dedup.removal_report(docs)) == sorted(expected, key=repr)
+    return sorted(expected, key=repr)
+
+
+def test_removal_report(docs, none):
+    assert rows(suffix_dedup.removal_report(docs)) == expected_report(DOCS)
     assert suffix_dedup.removal_report(none).count() == 0
 
 
+def test_a_passage_in_many_contexts_is_not_sorted_in_one_task(spark, monkeypatch):
+    limit, sort = 8_000, suffix_dedup._sort_shards
+
+    def watched(batches, size):
+        batches, held = list(batches), Counter()
+        for batch in batches:
+            for anchor, data in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist()):
+                held[anchor] += len(data)
+        assert max(held.values(), default=0) <= limit
+        yield from sort(iter(batches), size)
+
+    monkeypatch.setattr(suffix_dedup, "SHARD", limit)
+    monkeypatch.setattr(suffix_dedup, "_sort_shards", watched)
+    many = [(i, f"{prose(60)} {SHARED} {prose(60)}") for i in range(60)] + [(60, "ab " * 900), (61, f"{SHARED} {SHARED}")]
+    assert rows(suffix_dedup.removal_report(spark.createDataFrame(many, "doc_id long, text string"))) == expected_report(many)
+
+
 def test_drop_repeats_keeps_rows_and_columns(docs):
     cut = suffix_dedup.drop_repeats(docs)
     assert cut.columns == docs.columns and cut.count() == len(DOCS)
