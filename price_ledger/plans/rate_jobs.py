@@ -26,25 +26,26 @@ def history_root(area: str) -> str:
     return f"{area.rstrip('/')}/history"
 
 
-def _merged_until(spark: SparkSession, area: str) -> str | None:
-    """The last run merged into the current history under ``area``."""
-    done = versions.complete_versions(spark, history_root(area))
-    note = f"{area.rstrip('/')}/merged_until/{done[-1]}.txt" if done else None
-    if note is None or not versions.exists(spark, note):
-        return None
-    return spark.read.text(note).first()[0]
+def _runs_note(area: str, version: int) -> str:
+    return f"{area.rstrip('/')}/merged_until/{version}.txt"
+
 
+def _merged_runs(spark: SparkSession, area: str, version: int | None) -> set[str]:
+    """The runs merged into a version of the history under ``area``."""
+    if version is None or not versions.exists(spark, _runs_note(area, version)):
+        return set()
+    return {r[0] for r in spark.read.text(_runs_note(area, version)).collect()}
 
-def _publish_history(history: DataFrame, area: str, run_id: str) -> DataFrame:
-    """Publish ``history`` with a note of the last run in it.
+
+def _publish_history(history: DataFrame, area: str, runs: set[str]) -> DataFrame:
+    """Publish ``history`` with a note of all runs in it, one a line.
 
     The note comes first: it counts only once its version is complete.
     """
     spark, root = history.sparkSession, history_root(area)
     known = versions.all_versions(spark, root)
     version = known[-1] + 1 if known else 1
-    last = max(run_id, _merged_until(spark, area) or "")
-    versions.write_text(spark, f"{area.rstrip('/')}/merged_until/{version}.txt", last)
+    versions.write_text(spark, _runs_note(area, version), "\n".join(sorted(runs)))
     versions.publish(history, root, version)
     return versions.read_version(spark, root, version, schemas.RATE_HISTORY)
 
@@ -77,8 +78,10 @@ def daily_rate_load(
         spark, staging, versions.publish(H.stage_rates(conformed, run_id), staging), schemas.RATE_STAGE
     )
     current = versions.read_current(spark, history_root(area), schemas.RATE_HISTORY, start_history)
+    done = versions.complete_versions(spark, history_root(area))
+    runs = _merged_runs(spark, area, done[-1] if done else None) | {run_id}
     merged = H.merge_rates(current, staged, protected_sources=protected_sources, now=now)
-    return _publish_history(merged, area, run_id)
+    return _publish_history(merged, area, runs)
 
 
 def catch_up_rates(
@@ -92,19 +95,30 @@ def catch_up_rates(
 ) -> DataFrame:
     """Merge every rate run that the history under ``area`` lacks, in ascending order, in one job.
 
-    Without a published version all runs are replayed onto ``start_history``.  Later calls read
-    only the runs after the last merged one.  Each run merges with ``now`` = its date at
-    22:22:00 UTC.  The result is published once, as one version; without new runs the current
-    version stays.
+    Merging starts from the newest version that holds no run after a missing one (the
+    ``start_history`` if there is none), so runs merged ahead of a missing one are merged again,
+    in their order; their responses must be there.  Earlier runs are not read.  Each run merges
+    with ``now`` = its date at 22:22:00 UTC.  The result is published once, as one version;
+    without missing runs the current version stays.
     """
-    root, done = history_root(area), _merged_until(spark, area)
-    start = versions.read_current(spark, root, schemas.RATE_HISTORY, start_history)
-    responses = responses.where(is_rate_run() if done is None else is_rate_run() & (F.col("run_id") > done))
-    last = latest_run(responses, rate=True)
-    if last is None:
+    root = history_root(area)
+    landed = {r[0] for r in responses.where(is_rate_run()).select("run_id").distinct().collect()}
+    complete = versions.complete_versions(spark, root)
+    runs = landed | _merged_runs(spark, area, complete[-1] if complete else None)
+    start, held = start_history, set()
+    for version in reversed(complete):
+        merged = _merged_runs(spark, area, version)
+        if max(merged, default="") < min(runs - merged, default="~"):
+            start, held = versions.read_version(spark, root, version, schemas.RATE_HISTORY), merged
+            break
+    missing = runs - held
+    if not missing:
         return start
+    if missing - landed:
+        raise ValueError(f"responses of runs to merge again are not there: {sorted(missing - landed)}")
+    responses = responses.where(F.col("run_id").isin(sorted(missing)))
     conformed, rejects = rate_observations(responses, feeds, Staging(spark, f"{area}/stage"))
     write_rejects(rejects, area)
     staged_runs = H.stage_all_runs(conformed)
     replayed = catch_up(start, staged_runs, protected_sources=protected_sources)
-    return _publish_history(replayed, area, last)
+    return _publish_history(replayed, area, runs)

@@ -58,6 +58,18 @@ def test_catch_up_resumes_after_the_last_merged_run(spark, base):
     assert versions.complete_versions(spark, f"{area}/history") == [1, 2]
 
 
+def test_catch_up_merges_days_missed_before_a_daily_load(spark, base):
+    responses, feeds = read_table(spark, base, "responses"), read_table(spark, base, "feeds")
+    start = read_table(spark, base, "fx_history")
+    runs = sorted(r[0] for r in responses.where("run_id like 'fx-%'").select("run_id").distinct().collect())
+    whole = rate_jobs.catch_up_rates(spark, responses, feeds, start, versions.new_area(spark, "whole"))
+    area = versions.new_area(spark, "missed")
+    rate_jobs.catch_up_rates(spark, responses.where(F.col("run_id") <= runs[0]), feeds, start, area)
+    rate_jobs.daily_rate_load(spark, responses, feeds, start, area)
+    caught_up = rate_jobs.catch_up_rates(spark, responses.where(F.col("run_id") > runs[0]), feeds, start, area)
+    assert len(runs) > 2 and sorted_rows(caught_up) == sorted_rows(whole)
+
+
 def test_incremental_rates_equals_catch_up_and_survives_replay(spark, base, landed_in_parts):
     feeds, start = read_table(spark, base, "feeds"), read_table(spark, base, "fx_history")
     responses = read_table(spark, base, "responses")
