@@ -14,10 +14,12 @@ from price_ledger.llm import (
     neighbour_quality,
     pieces,
     simhash_dedup,
+    source_divergence,
     suffix_dedup,
     token_records,
     toxicity,
     warc_segments,
+    window_dedup,
 )
 
 
@@ -87,3 +89,15 @@ def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
     """Quality score of all documents."""
     return neighbour_quality.score_quality(read(spark, base, "documents"), read(spark, base, "labels"))
+
+
+def earlier_passages(spark: SparkSession, base: str) -> DataFrame:
+    """What passages of earlier documents take from each document, in words."""
+    kept = window_dedup.drop_earlier_windows(read(spark, base, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["until"] - s["begin"])
+    return kept.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("text", 256).alias("kept_sha256"))
+
+
+def source_differences(spark: SparkSession, base: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that mark each source."""
+    return source_divergence.source_divergence(read(spark, base, "documents"))
