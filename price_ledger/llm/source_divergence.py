@@ -20,18 +20,18 @@ from pyspark.sql import functions as F
 
 from price_ledger.llm.shared import stage
 
-#: ASCII letters and whatever is beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: Terms consist of ASCII letters and whatever is beyond ASCII; the rest lies between them.
+BETWEEN = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 MIN_DOCS = 10
 TOP_TERMS = 10
 _LARGEST_INT = 2**31 - 1
-#: Stands in every document, so that a language without common terms has a vocabulary too.
+#: The empty term.  It stands in every document, so that a language without common terms has a vocabulary too.
 _MARK = ""
 
 
 def _terms(text: Column) -> Column:
     lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.array_append(F.regexp_extract_all(lowered, F.lit(TERM), 0), F.lit(_MARK))
+    return F.array_append(F.split(lowered, BETWEEN), F.lit(_MARK))
 
 
 def term_counts(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from price_ledger.llm.shared import stage
 
-#: Words of Latin letters up to U+00FF.
-WORD = r"[A-Za-zÀ-ÿ]+"
+#: Words consist of Latin letters up to U+00FF; the rest lies between them.
+BETWEEN = r"[^A-Za-zÀ-ÿ]+"
 MIN_LENGTH = 7
 MIN_COUNT = 2
 #: A form is so many times as frequent as its variant.
@@ -31,7 +31,7 @@ BLOCK = 1024
 def corpus_words(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     """word and n, how often it occurs in all ``text``; only A-Z are lower-cased."""
     lowered = F.translate(F.col("text").cast("string"), string.ascii_uppercase, string.ascii_lowercase)
-    long_ones = F.filter(F.regexp_extract_all(lowered, F.lit(WORD), 0), lambda w: F.length(w) >= min_length)
+    long_ones = F.filter(F.split(lowered, BETWEEN), lambda w: F.length(w) >= min_length)
     return docs.select(F.explode(long_ones).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
 
 
