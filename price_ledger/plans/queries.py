@@ -20,18 +20,20 @@ from price_ledger.operators import history as H
 from price_ledger.operators import price_history as PH
 from price_ledger.operators import price_levels as PL
 from price_ledger.operators import prices as P
+from price_ledger.operators import rate_conflicts
 from price_ledger.operators import rate_use as RU
 from price_ledger.operators import rates as RT
 from price_ledger.operators import rejects as RJ
 from price_ledger.operators import snapshot as SN
 from price_ledger.plans import price_jobs, rate_jobs
 from price_ledger.plans.common import PRICE_SPEC, SHIPMENT_SPEC, latest_run, write_rejects
-from price_ledger.sources import archive, city_csv, versions
+from price_ledger.sources import archive, changes, city_csv, versions
 from price_ledger.sources.responses import latest_responses as _latest_responses
 from price_ledger.sources.responses import scan_responses as _scan_responses
 from price_ledger.sources.staging import Staging
 from price_ledger.sources.tables import read_table, table_path
 from price_ledger.streaming import incremental
+from price_ledger.streaming import late_pages as _late_pages
 
 OBS = RT.OBS_COLUMNS
 
@@ -186,6 +188,13 @@ def city_completion(spark, base):
     return P.city_completion(_site(spark, base))
 
 
+def late_pages(spark, base, wait_hours: float = _late_pages.WAIT_HOURS):
+    """Price pages that hadn't landed ``wait_hours`` after their category tree called for them."""
+    return _late_pages.late_pages(
+        spark, table_path(base, "responses"), _area(spark, "late_pages"), wait_hours=wait_hours
+    )
+
+
 # ---------------------------------------------------------------------------
 # Rejects
 # ---------------------------------------------------------------------------
@@ -300,6 +309,16 @@ def sync_snapshot(spark, base):
     return versions.read_version(spark, root, version, schemas.PRICE_TABLE)
 
 
+def version_changes(spark, base):
+    """The rows that a sync of the price table added and removed, from its published versions."""
+    target, snapshot, scope = _price_sync_inputs(spark, base)
+    root = f"{_area(spark, 'version_changes')}/price_table"
+    old = versions.publish(target, root)
+    start = versions.read_version(spark, root, old, schemas.PRICE_TABLE)
+    new = versions.publish(SN.sync_snapshot(start, snapshot, PRICE_SPEC, scope_rows=scope), root)
+    return changes.version_changes(spark, root, schemas.PRICE_TABLE, old, new)
+
+
 def snapshot_diff(spark, base):
     target, snapshot, scope = _price_sync_inputs(spark, base)
     return SN.snapshot_diff(target, snapshot, PRICE_SPEC, scope_rows=scope)
@@ -635,6 +654,11 @@ def catch_up_rates(spark, base):
     )
 
 
+def interval_conflicts(spark, base):
+    """Pairs of history rows that give one series two rates for the same day."""
+    return rate_conflicts.interval_conflicts(catch_up_rates(spark, base))
+
+
 def incremental_rates(spark, base):
     return incremental.incremental_rates(
         spark, table_path(base, "responses"), _t(spark, base, "feeds"),

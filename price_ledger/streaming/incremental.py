@@ -33,35 +33,11 @@ from price_ledger.plans.price_jobs import STAGE_COLUMNS, PriceRun
 from price_ledger.plans.rate_jobs import rate_observations
 from price_ledger.sources import versions
 from price_ledger.sources.staging import IN_PLAN, Stage, Staging
+from price_ledger.streaming.source import response_stream, run_batches
 
 _SITE_TABLES = ("pages", "options", "links", "rows", "forms", "rejects")
 
 
-def _stream(spark: SparkSession, responses_path: str, max_files_per_trigger: int | None):
-    """A file stream over a folder of landed responses.
-
-    A single Parquet file is streamed as its folder with a file-name filter,
-    since the file source watches folders.
-    """
-    reader = spark.readStream.schema(schemas.RESPONSES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if versions.is_file(spark, responses_path):
-        folder, name = responses_path.rstrip("/").rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(responses_path)
-
-
-def _run(stream: DataFrame, on_batch, checkpoint: str) -> None:
-    query = (
-        stream.writeStream.foreachBatch(on_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-
 def incremental_rates(
     spark: SparkSession,
     responses_path: str,
@@ -90,7 +66,7 @@ def incremental_rates(
         replayed = catch_up(start_history, staged_runs, protected_sources=protected_sources)
         versions.publish(replayed, history_root, version=batch_id)
 
-    _run(_stream(spark, responses_path, max_files_per_trigger), on_batch, f"{area}/rates/checkpoint")
+    run_batches(response_stream(spark, responses_path, max_files_per_trigger), on_batch, f"{area}/rates/checkpoint")
     return versions.read_current(spark, history_root, schemas.RATE_HISTORY, start_history)
 
 
@@ -141,5 +117,5 @@ def incremental_prices(
         table = sync_price_runs(_site_from(stored), start_table, country, derived)
         versions.publish(table, table_root, version=batch_id)
 
-    _run(_stream(spark, responses_path, max_files_per_trigger), on_batch, f"{area}/prices/checkpoint")
+    run_batches(response_stream(spark, responses_path, max_files_per_trigger), on_batch, f"{area}/prices/checkpoint")
     return versions.read_current(spark, table_root, schemas.PRICE_TABLE, start_table)
