@@ -33,7 +33,12 @@ _ELEMENT_DDL = (
 BATCH_CHARS = 32 << 20
 
 
-def _parser(selectors: tuple[Selector, ...], keep: list[str], body: str, batch_chars: int = BATCH_CHARS):
+#: Name of the row that stands for a page itself.
+PAGE = "page"
+
+
+def _parser(selectors: tuple[Selector, ...], keep: list[str], body: str, page_rows: bool = False,
+            batch_chars: int = BATCH_CHARS):
     def pack(batch, rows):
         index, *columns = zip(*rows) if rows else [()] * 6
         take = pa.array(index, type=pa.int64())
@@ -50,6 +55,8 @@ def _parser(selectors: tuple[Selector, ...], keep: list[str], body: str, batch_c
                 page = page.as_py()
                 if page is None:
                     continue
+                if page_rows:
+                    rows.append((i, PAGE, None, (), "", ()))
                 for name, pos, attrs, text, kids in parse_elements(page, selectors):
                     children = [{"tag": g, "attrs": ga, "text": gt} for g, ga, gt in kids]
                     rows.append((i, name, pos, attrs, text, children))
@@ -78,12 +85,14 @@ def parse_pages(
     selectors: tuple[Selector, ...] | list[Selector],
     keep: list[str] | None = None,
     body: str = "body",
+    page_rows: bool = False,
 ) -> DataFrame:
     """Parse ``body`` of every row and emit one row per matched element.
 
     Output: the ``keep`` columns, then ``sel`` (selector name), ``pos`` (index
     among the page's elements matched by that selector), ``attrs``, ``text``
-    and ``children`` (captured descendants).
+    and ``children`` (captured descendants).  With ``page_rows`` each page also
+    gives a row named :data:`PAGE`, so that a page without elements is seen too.
     """
     selectors = tuple(selectors)
     keep = list(keep if keep is not None else ["response_id"])
@@ -91,7 +100,7 @@ def parse_pages(
     fields = {f.name: f for f in source.schema.fields}
     ddl = ", ".join(f"`{c}` {fields[c].dataType.simpleString()}" for c in keep)
     schema = f"{ddl}, {_ELEMENT_DDL}" if ddl else _ELEMENT_DDL
-    return source.mapInArrow(_parser(selectors, keep, body), schema)
+    return source.mapInArrow(_parser(selectors, keep, body, page_rows), schema)
 
 
 def html_responses(responses: DataFrame, feeds: DataFrame) -> DataFrame:

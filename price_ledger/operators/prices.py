@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from price_ledger.functions.html import Selector
 from price_ledger.functions.text import plain_decimal, strip_spaces, strip_unicode
-from price_ledger.operators.elements import parse_pages
+from price_ledger.operators.elements import PAGE, parse_pages
 from price_ledger.sources.responses import counted, latest_per
 from price_ledger.sources.staging import IN_PLAN, Stage
 
@@ -76,12 +76,12 @@ def parse_site(site_pages: DataFrame, stage: Stage = IN_PLAN) -> DataFrame:
     Output: the page columns, ``sel`` (input, option, cell, row), ``pos``,
     ``attrs``, ``text`` and ``children``; each selector kept only on its page
     type.  Row and cell texts are dropped (their cells and links carry them).
+    Each page has a row of its own too, so its body need not be read for the page list.
     """
-    parsed = parse_pages(site_pages, SITE_SELECTORS, keep=ELEMENT_KEEP)
-    applies = None
+    parsed = parse_pages(site_pages, SITE_SELECTORS, keep=ELEMENT_KEEP, page_rows=True)
+    applies = F.col("sel") == PAGE
     for sel, feed in SELECTOR_FEED.items():
-        cond = (F.col("sel") == sel) & (F.col("feed") == feed)
-        applies = cond if applies is None else applies | cond
+        applies = applies | (F.col("sel") == sel) & (F.col("feed") == feed)
     compact = parsed.where(applies).select(
         *ELEMENT_KEEP, "sel", "pos",
         F.when(F.col("sel").isin("input", "option"), F.col("attrs")).alias("attrs"),
@@ -255,7 +255,7 @@ def extract_site(responses: DataFrame, stage: Stage = IN_PLAN,
     """
     site_pages = counted(responses, list(kinds))
     parsed = parse_site(site_pages, stage)
-    pages = stage(site_pages.select(*PAGE_COLUMNS), "site_pages")
+    pages = parsed.where(F.col("sel") == PAGE).select(*PAGE_COLUMNS)
     city_pages = pages.where(F.col("feed") == "city_list")
     forms, form_rejects = form_state(city_pages, parsed)
     links, link_rejects = category_links(site_pages, parsed)

@@ -20,6 +20,7 @@ from price_ledger.functions.html import Selector
 from price_ledger.functions.text import (
     day_month_name_year,
     dmy_date,
+    finite,
     grouped_decimal,
     has_class_token,
     plain_decimal,
@@ -102,10 +103,15 @@ def _json_part(base: DataFrame) -> DataFrame:
     )
     value = F.try_element_at(first, F.col("value_selector"))
     date = F.try_element_at(first, F.col("date_selector"))
-    is_text = F.schema_of_variant(value) == "STRING"
+    kind = F.schema_of_variant(value)
+    printed = plain_decimal(F.when(kind == "STRING", F.try_variant_get(value, "$", "string")))
+    # JSON numbers may have an exponent, which printed ones may not.
+    number = F.when(
+        ~is_array & kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.try_variant_get(value, "$", "double")
+    )
     return listed.select(
         *META, *_constants(),
-        plain_decimal(F.when(is_text | ~is_array, F.try_variant_get(value, "$", "string"))).alias("value"),
+        F.coalesce(printed, F.when(finite(number), number)).alias("value"),
         ymd_prefix_date(F.try_variant_get(date, "$", "string")).alias("source_date"),
         note.alias("_note"),
     )
@@ -122,9 +128,11 @@ def _html_part(base: DataFrame, stage: Stage) -> DataFrame:
     value_selector holds the number.
     """
     selectors = [Selector("div", "div"), Selector("td", "td", capture=("div",))]
-    parsed = parse_pages(base, selectors, keep=["response_id", "value_selector", "date_selector"])
+    constants = [*META, *FEED_COLUMNS[1:]]
+    # A page without elements has its own row, so that it is rejected rather than lost.
+    parsed = parse_pages(base, selectors, keep=constants, page_rows=True)
     elements = stage(parsed.select(
-        "response_id", "value_selector", "date_selector", "sel", "pos",
+        *constants, "sel", "pos",
         F.col("attrs")["class"].alias("class"), F.col("text"),
         F.get(F.col("children"), 0)["text"].alias("div_text"),
     ), "rate_html_elements")
@@ -135,7 +143,7 @@ def _html_part(base: DataFrame, stage: Stage) -> DataFrame:
     pair_date = div & (cls == F.col("date_selector"))
     table_date = div & has_class_token(cls, F.col("value_selector"))
     table_value = td & has_class_token(cls, F.col("value_selector"))
-    picked = elements.groupBy("response_id").agg(
+    picked = elements.groupBy(*constants).agg(
         F.min_by(F.when(pair_value, F.col("text")), F.when(pair_value, F.col("pos"))).alias("_pv"),
         F.min_by(F.when(pair_date, F.col("text")), F.when(pair_date, F.col("pos"))).alias("_pd"),
         F.min_by(F.when(table_date, F.col("text")), F.when(table_date, F.col("pos"))).alias("_td"),
@@ -144,13 +152,10 @@ def _html_part(base: DataFrame, stage: Stage) -> DataFrame:
             F.array_sort(F.collect_set(F.when(table_value, F.struct("pos", "div_text")))), F.lit(5)
         )["div_text"].alias("_tv"),
     )
-    meta = base.select(
-        *META, *_constants(), "format", "decimal_sep", "group_sep"
-    ).dropDuplicates(["response_id"])
     is_pair = F.col("format") == "html_pair"
     token = F.nullif(F.regexp_extract(F.col("_pv"), "^[^=]*=(?U)\\s*(\\S+)", 1), F.lit(""))
     value_text = F.when(is_pair, token).otherwise(remove_unicode_space(F.col("_tv")))
-    return meta.join(picked, "response_id", "left").select(
+    return picked.select(
         *META, *_constants(),
         grouped_decimal(value_text, F.col("decimal_sep"), F.col("group_sep")).alias("value"),
         F.when(is_pair, day_month_name_year(F.col("_pd")))

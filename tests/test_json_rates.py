@@ -14,6 +14,12 @@ ARRAYS = {
 OBJECTS = {
     11: ('{"conteudo":[{"valorCompra":0.00025,"dataIndicador":"2024-03-01T00:00:00-03:00"}]}', 0.00025),
     12: ('{"conteudo":[{"valorCompra":12345678.9,"dataIndicador":"2024-03-01"},3]}', 12345678.9),
+    14: ('{"conteudo":[{"valorCompra":1.5e7,"dataIndicador":"2024-03-01"}]}', 1.5e7),
+    15: ('{"conteudo":[{"valorCompra":2e-4,"dataIndicador":"2024-03-01"}]}', 2e-4),
+    16: ('{"conteudo":[{"valorCompra":5,"dataIndicador":"2024-03-01"}]}', 5.0),
+    17: ('{"conteudo":[{"valorCompra":"1.5e7","dataIndicador":"2024-03-01"}]}', None),
+    18: ('{"conteudo":[{"valorCompra":true,"dataIndicador":"2024-03-01"}]}', None),
+    19: ('{"conteudo":[{"valorCompra":1e999,"dataIndicador":"2024-03-01"}]}', None),
     13: ('{"conteudo":[{"valorCompra":"5.1","dataIndicador":"2024-03-01"}]}{}', None),
 }
 

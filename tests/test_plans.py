@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 
 from price_ledger.functions.text import grouped_decimal
 from price_ledger.operators import history as H
+from price_ledger.operators import prices as P
+from price_ledger.operators import rates as RT
 from price_ledger.operators import snapshot as SN
 from price_ledger.plans import queries as Q
 from price_ledger.plans.common import PRICE_SPEC, SHIPMENT_SPEC
+from price_ledger.sources import versions
+from price_ledger.sources.staging import Staging
 from price_ledger.sources.tables import read_table
 from tests.helpers import sorted_rows
 
@@ -138,3 +142,31 @@ def test_bodies_and_element_texts_are_not_shuffled(spark, base, query):
     plan = spark._jvm.PythonSQLUtils.explainString(execution, "formatted")
     assert "body#" in plan
     assert not re.search(r"\) Exchange\nInput[^\n]*\b(body|text)#", plan)
+
+
+class Recorder(Staging):
+    """Staging that notes what each written table reads."""
+
+    def __init__(self, spark, root):
+        super().__init__(spark, root)
+        self.scans = []
+
+    def note(self, df):
+        self.scans += re.findall(r"FileScan parquet \[[^\]]*\bbody#", plan_of(df))
+
+    def __call__(self, df, name):
+        self.note(df)
+        return super().__call__(df, name)
+
+
+def test_each_body_is_read_once(spark, base):
+    responses, feeds = read_table(spark, base, "responses"), read_table(spark, base, "feeds")
+    site = Recorder(spark, versions.new_area(spark, "site"))
+    extract = P.extract_site(responses, site)
+    for df in (P.city_completion(extract), P.tag_city(extract), P.price_requests(extract), extract.forms):
+        site.note(df)
+    assert len(site.scans) == 1
+    rates = Recorder(spark, versions.new_area(spark, "rates"))
+    for df in RT.html_pair_rates(responses, feeds, rates):
+        rates.note(df)
+    assert len(rates.scans) == 1
