@@ -19,6 +19,7 @@ from collections.abc import Callable
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from price_ledger import schemas
 from price_ledger.operators.history import (
@@ -37,19 +38,23 @@ def rate_run_time(run_id: Column, clock: str = "22:22:00") -> Column:
     )
 
 
-def _missing(x) -> bool:
-    return x is None or (isinstance(x, float) and x != x) or x is pd.NaT
+#: Stands for NaN within a group: pandas doesn't keep it apart from NULL.
+_NAN = "NaN"
 
 
 def _state_machine(protected: frozenset, close_scope: str):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.astype(object).where(pd.notna(pdf), None)
-        rows = [r for r in pdf.to_dict("records") if r["kind"] == "h"]
-        staged = [r for r in pdf.to_dict("records") if r["kind"] == "s"]
-        staged.sort(key=lambda r: r["run_id"])
+        rows: list[dict] = []
         by_run: dict[str, list[dict]] = {}
-        for r in staged:
-            by_run.setdefault(r["run_id"], []).append(r)
+        for r in pdf.to_dict("records"):
+            if r["is_nan"]:  # as in SQL, NaN is a value and equals itself
+                r["value"] = _NAN
+            if r["kind"] == "h":
+                rows.append(r)
+            else:
+                by_run.setdefault(r["run_id"], []).append(r)
+        open_rows = list(rows)
 
         def is_open_row(r):
             return r["until"] is None and r["deleted_at"] is None
@@ -60,13 +65,12 @@ def _state_machine(protected: frozenset, close_scope: str):
         for run_id in sorted(by_run):
             batch = by_run[run_id]
             now = batch[0]["now"]
-            open_rows = [r for r in rows if is_open_row(r)]
             changes = []
             for s in batch:
-                if s["source"] is None or _missing(s["value"]):
+                if s["source"] is None or s["value"] is None:
                     continue
                 for r in open_rows:
-                    if r["source"] == s["source"] and not _missing(r["value"]) and r["value"] != s["value"]:
+                    if r["source"] == s["source"] and r["value"] is not None and r["value"] != s["value"]:
                         changes.append(s)
             if changes:
                 if close_scope == "pair":
@@ -84,13 +88,17 @@ def _state_machine(protected: frozenset, close_scope: str):
                             if r["source"] == source and closable(r):
                                 r["until"] = until
                                 r["updated_at"] = now
-            still_open = {r["source"] for r in rows if is_open_row(r) and r["source"] is not None}
+            open_rows = [r for r in open_rows if is_open_row(r)]
+            still_open = {r["source"] for r in open_rows if r["source"] is not None}
             for s in batch:
                 if s["source"] is None or s["source"] not in still_open:
-                    rows.append(
-                        {**s, "until": None, "updated_at": None, "deleted_at": None, "kind": "h"}
-                    )
-        return pd.DataFrame(rows, columns=HISTORY_COLUMNS)
+                    opened = {**s, "until": None, "updated_at": None, "deleted_at": None}
+                    rows.append(opened)
+                    open_rows.append(opened)
+        for r in rows:
+            r["is_nan"] = r["value"] == _NAN
+            r["value"] = None if r["is_nan"] else r["value"]
+        return pd.DataFrame(rows, columns=[*HISTORY_COLUMNS, "is_nan"])
 
     return run
 
@@ -133,10 +141,13 @@ def catch_up(
     )
     replayed = (
         open_rows.unionByName(staged_rows)
+        .withColumn("is_nan", F.coalesce(F.isnan("value"), F.lit(False)))
         .groupBy(*PAIR)
         .applyInPandas(
             _state_machine(frozenset(protected_sources or ()), close_scope),
-            schemas.RATE_HISTORY,
+            StructType([*schemas.RATE_HISTORY.fields, StructField("is_nan", BooleanType())]),
         )
+        .withColumn("value", F.when(F.col("is_nan"), float("nan")).otherwise(F.col("value")))
+        .drop("is_nan")
     )
     return settled.unionByName(replayed).unionByName(unmatchable)

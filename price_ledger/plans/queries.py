@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from price_ledger import schemas
 from price_ledger.operators import elements as E
+from price_ledger.operators import fetching
 from price_ledger.operators import history as H
 from price_ledger.operators import price_history as PH
 from price_ledger.operators import price_levels as PL
+from price_ledger.operators import price_watch as PW
 from price_ledger.operators import prices as P
-from price_ledger.operators import rate_conflicts
+from price_ledger.operators import product_counts, rate_conflicts
 from price_ledger.operators import rate_use as RU
 from price_ledger.operators import rates as RT
 from price_ledger.operators import rejects as RJ
@@ -166,6 +168,33 @@ def price_index(spark, base):
     return PL.price_index(_staging(spark, "prices")(_price_observations(spark, base), "observations"))
 
 
+def price_outliers(spark, base, days: int = PW.DAYS, low: float = PW.LOW, high: float = PW.HIGH):
+    """Prices far from what the same product cost in the same city in the ``days`` before."""
+    return PW.price_outliers(_price_observations(spark, base), days, low, high)
+
+
+def top_movers(spark, base, k: int = PW.MOVERS):
+    """The ``k`` largest price changes of each city since its last run."""
+    return PW.top_movers(_staging(spark, "prices")(_price_observations(spark, base), "observations"), k)
+
+
+def price_summary(spark, base):
+    """Prices of each run by city and category, with the totals of every level."""
+    return PW.price_summary(_price_observations(spark, base))
+
+
+def product_sketches(spark, base, first_run: str | None = None, last_run: str | None = None):
+    """How many products each city offered over a span of runs, from stored summaries."""
+    root = f"{_area(spark, 'product_sketches')}/products"
+    product_counts.store_summaries(_price_observations(spark, base), root)
+    return product_counts.products_offered(spark, root, first_run, last_run)
+
+
+def fetch_sessions(spark, base, gap_minutes: int = fetching.GAP_MINUTES):
+    """Each run's fetching, split where nothing was fetched for over ``gap_minutes``."""
+    return fetching.fetch_sessions(_t(spark, base, "responses"), gap_minutes)
+
+
 def unit_prices(spark, base):
     return PL.unit_prices(_price_observations(spark, base))
 

@@ -11,6 +11,7 @@ from price_ledger.operators.rates import conform_rates, extract_rates
 from price_ledger.operators.replay import catch_up
 from price_ledger.plans.common import is_rate_run, latest_run, write_rejects
 from price_ledger.sources import versions
+from price_ledger.sources.run_notes import merged_runs, newest, publish_with_runs
 from price_ledger.sources.staging import IN_PLAN, Stage, Staging
 
 
@@ -26,28 +27,10 @@ def history_root(area: str) -> str:
     return f"{area.rstrip('/')}/history"
 
 
-def _runs_note(area: str, version: int) -> str:
-    return f"{area.rstrip('/')}/merged_until/{version}.txt"
-
-
-def _merged_runs(spark: SparkSession, area: str, version: int | None) -> set[str]:
-    """The runs merged into a version of the history under ``area``."""
-    if version is None or not versions.exists(spark, _runs_note(area, version)):
-        return set()
-    return {r[0] for r in spark.read.text(_runs_note(area, version)).collect()}
-
-
 def _publish_history(history: DataFrame, area: str, runs: set[str]) -> DataFrame:
-    """Publish ``history`` with a note of all runs in it, one a line.
-
-    The note comes first: it counts only once its version is complete.
-    """
-    spark, root = history.sparkSession, history_root(area)
-    known = versions.all_versions(spark, root)
-    version = known[-1] + 1 if known else 1
-    versions.write_text(spark, _runs_note(area, version), "\n".join(sorted(runs)))
-    versions.publish(history, root, version)
-    return versions.read_version(spark, root, version, schemas.RATE_HISTORY)
+    """Publish ``history`` with a note of all runs in it."""
+    version = publish_with_runs(history, history_root(area), area, runs)
+    return versions.read_version(history.sparkSession, history_root(area), version, schemas.RATE_HISTORY)
 
 
 def daily_rate_load(
@@ -78,8 +61,7 @@ def daily_rate_load(
         spark, staging, versions.publish(H.stage_rates(conformed, run_id), staging), schemas.RATE_STAGE
     )
     current = versions.read_current(spark, history_root(area), schemas.RATE_HISTORY, start_history)
-    done = versions.complete_versions(spark, history_root(area))
-    runs = _merged_runs(spark, area, done[-1] if done else None) | {run_id}
+    runs = merged_runs(spark, area, newest(spark, history_root(area))) | {run_id}
     merged = H.merge_rates(current, staged, protected_sources=protected_sources, now=now)
     return _publish_history(merged, area, runs)
 
@@ -104,10 +86,10 @@ def catch_up_rates(
     root = history_root(area)
     landed = {r[0] for r in responses.where(is_rate_run()).select("run_id").distinct().collect()}
     complete = versions.complete_versions(spark, root)
-    runs = landed | _merged_runs(spark, area, complete[-1] if complete else None)
+    runs = landed | merged_runs(spark, area, newest(spark, root))
     start, held = start_history, set()
     for version in reversed(complete):
-        merged = _merged_runs(spark, area, version)
+        merged = merged_runs(spark, area, version)
         if max(merged, default="") < min(runs - merged, default="~"):
             start, held = versions.read_version(spark, root, version, schemas.RATE_HISTORY), merged
             break

@@ -8,20 +8,22 @@ and each micro-batch is handled in ``foreachBatch``:
    observations; price-site pages, options, links and rows) written into a
    fresh ``<area>/.../batch=<id>/attempt=<a>`` folder; when a batch is replayed
    after a stop, readers take one complete attempt per batch;
-2. the result is recomputed from all extracted tables so far (the bodies are
-   never read again) and published as table version ``<id>``.  A version that
-   is already complete is skipped, so a batch replayed after a stop changes
-   nothing.
+2. the runs from the earliest that the batch touches on are merged again, from
+   the extracted tables (the bodies are never read again) and the last version
+   before that run.  The result is published as table version ``<id>``.  A
+   version that is already complete is skipped, so a batch replayed after a
+   stop changes nothing.
 
 Progress lives in the streaming checkpoint and in the published versions; no
-state store or watermark is needed.  Because every publish recomputes from
-everything extracted so far, a batch holding part of a run, several runs, or
-a late fetch gives the same final table as one pass over all responses.
+state store or watermark is needed.  A batch holding part of a run, several
+runs, or a late fetch gives the same final table as one pass over all
+responses.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from price_ledger import schemas
 from price_ledger.operators import history as H
@@ -32,12 +34,37 @@ from price_ledger.plans.common import PRICE_SPEC, is_rate_run, price_run_time
 from price_ledger.plans.price_jobs import STAGE_COLUMNS, PriceRun
 from price_ledger.plans.rate_jobs import rate_observations
 from price_ledger.sources import versions
+from price_ledger.sources.run_notes import last_before, merged_runs, newest, publish_with_runs
 from price_ledger.sources.staging import IN_PLAN, Stage, Staging
 from price_ledger.streaming.source import response_stream, run_batches
 
 _SITE_TABLES = ("pages", "options", "links", "rows", "forms", "rejects")
 
 
+def _runs(rows: DataFrame) -> set[str]:
+    return {r[0] for r in rows.select("run_id").distinct().collect()}
+
+
+#: Greater than every run: a batch without runs merges nothing into the newest version.
+_NO_RUN = "~"
+
+
+def _start(spark: SparkSession, root: str, schema, first: DataFrame, touched: set[str]) -> tuple[DataFrame, set[str]]:
+    """The table before the earliest touched run, and the runs in it."""
+    version, held = last_before(spark, root, root, min(touched, default=_NO_RUN))
+    return (first if version is None else versions.read_version(spark, root, version, schema)), held
+
+
+def _after(rows: DataFrame, held: set[str]) -> DataFrame:
+    return rows.where(F.col("run_id") > max(held)) if held else rows
+
+
+def _publish(table: DataFrame, root: str, batch_id: int, touched: set[str]) -> None:
+    spark = table.sparkSession
+    known = merged_runs(spark, root, newest(spark, root))
+    publish_with_runs(table, root, root, known | touched, batch_id, merged_from=min(touched, default=_NO_RUN))
+
+
 def incremental_rates(
     spark: SparkSession,
     responses_path: str,
@@ -57,14 +84,15 @@ def incremental_rates(
         conformed, rejects = rate_observations(
             batch, feeds, Staging(spark, f"{area}/rates/stage/batch={batch_id}")
         )
-        versions.write_attempt(conformed, f"{obs_root}/batch={batch_id}")
+        written = versions.write_attempt(conformed, f"{obs_root}/batch={batch_id}")
         versions.write_attempt(rejects, f"{rejects_root}/batch={batch_id}")
+        touched = _runs(spark.read.schema(schemas.RATE_OBS).parquet(written).where(is_rate_run()))
         if versions.is_published(spark, history_root, batch_id):
             return
-        observed = versions.read_attempts(spark, obs_root, schemas.RATE_OBS)
-        staged_runs = H.stage_all_runs(observed.where(is_rate_run()))
-        replayed = catch_up(start_history, staged_runs, protected_sources=protected_sources)
-        versions.publish(replayed, history_root, version=batch_id)
+        start, held = _start(spark, history_root, schemas.RATE_HISTORY, start_history, touched)
+        observed = _after(versions.read_attempts(spark, obs_root, schemas.RATE_OBS), held)
+        replayed = catch_up(start, H.stage_all_runs(observed.where(is_rate_run())), protected_sources=protected_sources)
+        _publish(replayed, history_root, batch_id, touched)
 
     run_batches(response_stream(spark, responses_path, max_files_per_trigger), on_batch, f"{area}/rates/checkpoint")
     return versions.read_current(spark, history_root, schemas.RATE_HISTORY, start_history)
@@ -75,8 +103,8 @@ def _site_from(tables: dict[str, DataFrame]) -> P.SiteExtract:
 
 
 def sync_price_runs(site: P.SiteExtract, start_table: DataFrame,
-                    country: str = P.DEFAULT_COUNTRY, stage: Stage = IN_PLAN) -> DataFrame:
-    """The price table after syncing every price run in ascending order.
+                    country: str = P.DEFAULT_COUNTRY, stage: Stage = IN_PLAN) -> tuple[DataFrame, DataFrame]:
+    """The price table after syncing every price run in ascending order, and the rows set aside.
 
     Each run R is synced as ``sync_snapshot`` does with its finished cities as
     scope and ``now`` = R's start time; computed for all runs at once.  The
@@ -90,7 +118,8 @@ def sync_price_runs(site: P.SiteExtract, start_table: DataFrame,
     snapshots = stage(accepted.join(finished, ["run_id", "city_code"], "left_semi").select(
         "run_id", *STAGE_COLUMNS
     ), "snapshots")
-    return sync_runs(start_table, snapshots, finished, PRICE_SPEC, price_run_time, "city_code")
+    table = sync_runs(start_table, snapshots, finished, PRICE_SPEC, price_run_time, "city_code")
+    return table, conform_rejects
 
 
 def incremental_prices(
@@ -108,14 +137,19 @@ def incremental_prices(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         site = P.extract_site(batch, Staging(spark, f"{area}/prices/stage/batch={batch_id}"))
-        for name in _SITE_TABLES:
-            versions.write_attempt(getattr(site, name), f"{site_root}/{name}/batch={batch_id}")
+        written = {
+            name: versions.write_attempt(getattr(site, name), f"{site_root}/{name}/batch={batch_id}")
+            for name in _SITE_TABLES
+        }
+        touched = _runs(spark.read.parquet(written["pages"]).where(~is_rate_run()))
         if versions.is_published(spark, table_root, batch_id):
             return
-        stored = {name: versions.read_attempts(spark, f"{site_root}/{name}") for name in _SITE_TABLES}
+        start, held = _start(spark, table_root, schemas.PRICE_TABLE, start_table, touched)
+        stored = {name: _after(versions.read_attempts(spark, f"{site_root}/{name}"), held) for name in _SITE_TABLES}
         derived = Staging(spark, f"{area}/prices/derived/batch={batch_id}")
-        table = sync_price_runs(_site_from(stored), start_table, country, derived)
-        versions.publish(table, table_root, version=batch_id)
+        table, rejects = sync_price_runs(_site_from(stored), start, country, derived)
+        versions.write_attempt(rejects, f"{area}/prices/rejects/batch={batch_id}")
+        _publish(table, table_root, batch_id, touched)
 
     run_batches(response_stream(spark, responses_path, max_files_per_trigger), on_batch, f"{area}/prices/checkpoint")
     return versions.read_current(spark, table_root, schemas.PRICE_TABLE, start_table)

@@ -205,3 +205,14 @@ def test_price_history_matches_brute_force(spark):
             until = dt.date.fromisoformat(starts[i + 1][7][:10]) if i + 1 < len(starts) else None
             expected.append((*r[:7], since, until))
     assert sorted_rows(price_history(df)) == sorted(expected, key=repr)
+
+
+def test_replay_closes_an_open_nan_as_the_merge_does(spark):
+    start = history(spark, [h("a", float("nan"), 1), h("b", None, 1), h("c", 2.0, 1)])
+    staged = spark.createDataFrame(
+        [(D(5), 3.0, "XXX", "USD", s, "ZZ") for s in "ab"], schemas.RATE_STAGE
+    )
+    merged = H.merge_rates(start, staged, now=dt.datetime(2024, 3, 5, 22, 22, tzinfo=dt.timezone.utc))
+    replayed = catch_up(start, staged.withColumn("run_id", F.lit("fx-2024-03-05")))
+    assert repr(sorted_rows(replayed)) == repr(sorted_rows(merged))
+    assert {r.until for r in replayed.where(F.isnan("value")).collect()} == {D(5)}

@@ -82,6 +82,54 @@ def test_incremental_rates_equals_catch_up_and_survives_replay(spark, base, land
     assert sorted_rows(again) == sorted_rows(expected)
 
 
+@pytest.fixture(scope="module")
+def landed_late(spark, base):
+    """Three runs of each kind in batches that come back to earlier runs: A, B, A, B, C, B."""
+    rows = read_table(spark, base, "responses")
+    ids = [r[0] for r in rows.select("run_id").distinct().sort("run_id").collect()]
+    kinds = [[r for r in ids if r.startswith("fx-") == rate][-3:] for rate in (True, False)]
+    folder = versions.new_area(spark, "late")
+    for run, part in ((0, 0), (1, 0), (0, 1), (1, 1), (2, None), (1, 2)):
+        batch = rows.where(F.col("run_id").isin([k[run] for k in kinds]))
+        if part is not None:
+            batch = batch.where(F.col("response_id") % 3 == part)
+        batch.coalesce(1).write.mode("append").parquet(folder)
+    return folder
+
+
+def test_incremental_rates_come_back_to_earlier_runs(spark, base, landed_late):
+    feeds, start = read_table(spark, base, "feeds"), read_table(spark, base, "fx_history")
+    landed = spark.read.schema(schemas.RESPONSES).parquet(landed_late)
+    expected = rate_jobs.catch_up_rates(spark, landed, feeds, start, versions.new_area(spark, "cu"))
+    area = versions.new_area(spark, "inc_rates")
+    got = incremental.incremental_rates(spark, landed_late, feeds, start, area, max_files_per_trigger=1)
+    assert sorted_rows(got) == sorted_rows(expected)
+
+
+def test_a_new_run_is_merged_without_the_earlier_ones(spark, base, landed_late, monkeypatch):
+    feeds, start = read_table(spark, base, "feeds"), read_table(spark, base, "fx_history")
+    replayed, catch_up = [], incremental.catch_up
+
+    def noted(history, staged, **options):
+        replayed.append(sorted(r[0] for r in staged.select("run_id").distinct().collect()))
+        return catch_up(history, staged, **options)
+
+    monkeypatch.setattr(incremental, "catch_up", noted)
+    area = versions.new_area(spark, "inc_rates")
+    incremental.incremental_rates(spark, landed_late, feeds, start, area, max_files_per_trigger=1)
+    runs = replayed[-2]
+    assert len(runs) == 1 and runs[0] == max(max(r) for r in replayed if r)
+
+
+def test_incremental_prices_come_back_to_earlier_runs(spark, base, landed_late):
+    start = read_table(spark, base, "price_live")
+    whole = incremental.incremental_prices(spark, landed_late, start, versions.new_area(spark, "whole"))
+    area = versions.new_area(spark, "inc_prices")
+    got = incremental.incremental_prices(spark, landed_late, start, area, max_files_per_trigger=1)
+    assert sorted_rows(got) == sorted_rows(whole)
+    assert versions.list_dir(spark, f"{area}/prices/rejects")
+
+
 def test_incremental_prices_equals_run_by_run_sync(spark, base, landed_in_parts):
     responses, start = read_table(spark, base, "responses"), read_table(spark, base, "price_live")
     run = price_jobs.price_run(responses)
