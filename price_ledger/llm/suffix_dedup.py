@@ -38,8 +38,10 @@ GRAM = 128
 WINDOW = 1 << 16
 #: Strings of one segment at most, so that a monotonous text gives many equal segments.
 SEGMENT = 512
-#: Bytes of segments sorted together.  An anchor with more of them has its strings counted instead.
-SHARD = 4 << 20
+#: Bytes of segments sorted together: a sort takes about 70 times as much memory.
+SHARD = 1 << 20
+#: An anchor with more bytes of segments than this has its strings counted instead.
+CROWDED = 4 << 20
 
 #: A segment's place is one number: start, length, and whether its anchor occurs in it at several
 #: places (then a string may repeat within the segment).
@@ -232,7 +234,7 @@ def repeated_spans(docs: DataFrame, size: int = SIZE) -> DataFrame:
     # Anchors whose segments differ, or may repeat a string within themselves.
     unclear = stage(
         contents.groupBy("anchor")
-        .agg(F.count("*").alias("n"), varied.alias("varied"), (F.sum(length) > SHARD).alias("crowded"))
+        .agg(F.count("*").alias("n"), varied.alias("varied"), (F.sum(length) > CROWDED).alias("crowded"))
         .where("n > 1 or varied").select("anchor", "crowded"),
         "unclear",
     )
