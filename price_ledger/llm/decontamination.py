@@ -11,6 +11,7 @@ The documents are never shuffled: the benchmark travels to them in blocks of at
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,14 +27,25 @@ MASKS = ("1101011", "11001011", "101100101")
 OVERLAP_WORDS = 20
 #: Share of equal words in an overlap.
 SIMILARITY = 0.8
-#: Items of fewer words turn up by chance and take no part.
-LEAST_WORDS = 5
+#: Items with fewer words and fewer characters than these turn up by chance and take no part.
+LEAST_WORDS, LEAST_LETTERS = 5, 20
 #: Benchmark words sent to the executors at a time.
 BLOCK_WORDS = 2_000_000
 
 OVERLAPS = "doc_id long, item_id long, start_word long, n_words int, equal_words int, similarity double"
 
 
+#: Scripts that put no spaces between words: Thai to Burmese, Khmer, kana and Chinese characters.
+_UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
+
+def word_codes(text: str | None, codes: Codes) -> np.ndarray:
+    """One code per word; in scripts without spaces, per character."""
+    if text and not text.isascii():
+        text = _UNSPACED.sub(r" \g<0> ", text)
+    return codes.words(text)
+
+
 def _seeds(codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Hash of the words at ``offsets`` from each position where the mask fits."""
     n = max(0, len(codes) - int(offsets[-1]))
@@ -99,8 +111,8 @@ def _blocks(benchmark: DataFrame, block_words: int) -> Iterator[list[tuple[int,
     codes, block, held = Codes(), [], 0
     rows = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
     for item_id, text in rows.toLocalIterator():
-        words = codes.words(text)
-        if item_id is None or len(words) < LEAST_WORDS:
+        words = word_codes(text, codes)
+        if not len(words) or item_id is None or len(words) < LEAST_WORDS and len((text or "").strip()) < LEAST_LETTERS:
             continue
         if block and held + len(words) > block_words:
             yield block
@@ -122,8 +134,8 @@ def benchmark_overlaps(
 
     An overlap spans at least ``overlap_words`` words (the whole item, if it is shorter) of
     which the share ``similarity`` is equal, ignoring case and punctuation.  Null and empty
-    texts overlap nothing.  Benchmark items without an id or of fewer than ``LEAST_WORDS``
-    words take no part.  Repeated documents are reported each; a repeated item id, each item.
+    texts overlap nothing.  Benchmark items without an id take no part, nor do those of fewer than
+    ``LEAST_WORDS`` words and ``LEAST_LETTERS`` characters.  Repeated documents are reported each; a repeated item id, each item.
     """
     spark = docs.sparkSession
     out = spark.createDataFrame([], OVERLAPS)
@@ -137,7 +149,7 @@ def benchmark_overlaps(
                 rows = [
                     (doc_id, index.items[i][0], start, n, equal, equal / n)
                     for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1))
-                    for i, start, n, equal in index.overlaps(codes.words(text.as_py()))
+                    for i, start, n, equal in index.overlaps(word_codes(text.as_py(), codes))
                 ]
                 kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.float64())
                 columns = list(zip(*rows)) or [()] * len(names)
@@ -149,14 +161,17 @@ def benchmark_overlaps(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """The rows of ``docs``, all columns as they are, whose text overlaps no benchmark item."""
+    """The rows of ``docs``, all columns as they are, whose text overlaps no benchmark item.
+
+    Rows with a null text stay.
+    """
     for block in _blocks(benchmark, block_words):
         sent = docs.sparkSession.sparkContext.broadcast(block)
 
         def keep(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             index, codes = SeedIndex(sent.value, OVERLAP_WORDS, SIMILARITY), Codes()
             for batch in batches:
-                clean = [not any(index.overlaps(codes.words(t.as_py()))) for t in batch.column("text")]
+                clean = [not any(index.overlaps(word_codes(t.as_py(), codes))) for t in batch.column("text")]
                 yield batch.filter(pa.array(clean, pa.bool_()))
 
         docs = docs.mapInArrow(keep, docs.schema)

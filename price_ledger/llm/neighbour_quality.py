@@ -28,6 +28,8 @@ DIMENSIONS = 48
 NEIGHBOURS = 15
 #: Buckets of word shapes; pairs of neighbouring shapes have as many again.
 SHAPES = 512
+#: Characters of a token that are looked at as one.
+PIECE = 64
 #: Texts compared with the labelled ones at a time.
 BLOCK = 256
 
@@ -37,10 +39,18 @@ _RUN = re.compile(r"(.)\1+")
 
 def _shape(token: str) -> int:
     """Bucket of a token's shape: ``Word,`` and ``The,`` are both ``Aa,``."""
-    shape = _DIGIT.sub("0", _UPPER.sub("A", _LOWER.sub("a", token[:64])))
+    shape = _DIGIT.sub("0", _UPPER.sub("A", _LOWER.sub("a", token)))
     return zlib.crc32(_RUN.sub(r"\1", shape).encode()) % SHAPES
 
 
+def _tokens(text: str) -> list[str]:
+    """What white space parts; longer tokens, as in scripts without spaces, in pieces."""
+    tokens = text.split()
+    if max(map(len, tokens), default=0) > PIECE:
+        tokens = [t[i : i + PIECE] for t in tokens for i in range(0, len(t), PIECE)]
+    return tokens
+
+
 class Counter:
     """Counts of one text: shapes, pairs of shapes, repeated words, length and lines."""
 
@@ -51,7 +61,8 @@ class Counter:
         self.codes = Codes(lambda t: (zlib.crc32(t.lower().encode("utf-8", "replace")) << 10) | _shape(t))
 
     def count(self, text: str | None) -> np.ndarray:
-        codes = self.codes.of(text)
+        tokens = _tokens(text or "")
+        codes = np.fromiter(map(self.codes.__getitem__, tokens), np.int64, len(tokens))
         out = np.zeros(self.SIZE, np.float32)
         if not len(codes):
             out[-1] = 1

@@ -4,7 +4,8 @@ A logistic regression over the words of a text is fitted to labelled texts.  It
 occur, which stems (first letters), and which stems occur in several words.
 For every labelled text that names a group, a counterfactual is made in which the group is
 swapped for another of the same kind, and the difference of the two scores is penalised.  So
-the weights of group names move together and carry no judgement of their own.
+the weights of group names move together and carry no judgement of their own.  Group names have
+no stems, so nothing of them escapes the penalty.
 
 Only words that tell the classes apart beyond chance get a weight, and small weights are
 shrunk to zero: a long text is not toxic for its many rare words.
@@ -50,6 +51,7 @@ IDENTITY_TERMS = (
     ("mujeres", "hombres"), ("mujer", "hombre"), ("femmes", "hommes"), ("femme", "homme"), ("frauen", "männer"),
 )
 
+_NAMES = frozenset(name for line in IDENTITY_TERMS for name in line)
 #: Set apart the codes of stems, and of stems that occur in several words.
 _STEM, _SEVERAL = 0x2545F4914F6CDD1C, 0x369DEA0F31A53F84
 
@@ -60,9 +62,10 @@ def held_out(doc_id: Column) -> Column:
 
 
 def _word_and_stem(token: str) -> tuple[int, int]:
-    """Codes of a token's word and stem; 0 for no word or a word too short to have a stem."""
+    """Codes of a token's word and stem; 0 for no word, or for one too short or that names a group."""
     word = NOT_WORD.sub("", token.lower())
-    return word_code(word), (word_code(word[:STEM]) ^ _STEM if len(word) >= STEM else 0)
+    has_stem = len(word) >= STEM and word not in _NAMES
+    return word_code(word), (word_code(word[:STEM]) ^ _STEM if has_stem else 0)
 
 
 def _features(text: str | None, cache: Codes) -> np.ndarray:
