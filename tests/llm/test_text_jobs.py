@@ -120,6 +120,7 @@ def test_a_passage_in_many_contexts_is_not_sorted_in_one_task(spark, monkeypatch
         yield from sort(iter(batches), size)
 
     monkeypatch.setattr(suffix_dedup, "SHARD", limit)
+    monkeypatch.setattr(suffix_dedup, "CROWDED", limit)
     monkeypatch.setattr(suffix_dedup, "_sort_shards", watched)
     many = [(i, f"{prose(60)} {SHARED} {prose(60)}") for i in range(60)] + [(60, "ab " * 900), (61, f"{SHARED} {SHARED}")]
     assert rows(suffix_dedup.removal_report(spark.createDataFrame(many, "doc_id long, text string"))) == expected_report(many)
