@@ -12,6 +12,7 @@ from price_ledger.operators import prices as P
 from price_ledger.operators.snapshot import sync_snapshot
 from price_ledger.plans.common import PRICE_SPEC, latest_run, write_rejects
 from price_ledger.sources import city_csv, versions
+from price_ledger.sources.responses import require_usable
 from price_ledger.sources.staging import IN_PLAN, Stage, Staging
 
 STAGE_COLUMNS = [f.name for f in schemas.PRICE_STAGE.fields]
@@ -81,17 +82,25 @@ def price_snapshot_run(
     *,
     run_id: str | None = None,
     country: str = P.DEFAULT_COUNTRY,
+    strict: bool = False,
 ) -> DataFrame:
     """Write each finished city of run ``run_id`` not yet written, once, resumably.
 
     Cities recorded in ``earlier_manifest`` or in the manifest under ``area``
-    are skipped.  Returns the manifest rows added by this execution.
+    are skipped: their pages aren't even read.  With ``strict`` the job fails if
+    the site answered any of the remaining requests without a usable page.
+    Returns the manifest rows added by this execution.
     """
     run_id = run_id or latest_run(responses, rate=False)
-    pages = responses.where(F.col("run_id") == run_id)
+    done = written_cities([earlier_manifest, city_csv.read_manifest(spark, area)], run_id)
+    # At most one code per city of the site; as a list they are filtered within the scan.
+    written = [r.city_code for r in done.collect()]
+    of_others = F.col("city_code").isNull() | ~F.col("city_code").isin(written)
+    pages = responses.where((F.col("run_id") == run_id) & of_others)
+    if strict:
+        require_usable(pages)
     run = price_run(pages, country, Staging(spark, f"{area}/stage"), stage_derived=True)
     write_rejects(run.rejects(), area)
-    done = written_cities([earlier_manifest, city_csv.read_manifest(spark, area)], run_id)
     pending = run.finished.where(F.col("run_id") == run_id).join(
         done, ["run_id", "city_code"], "left_anti"
     )

@@ -246,16 +246,19 @@ def reject_summary(spark, base):
 # Price snapshot and table
 # ---------------------------------------------------------------------------
 
-def _price_context(spark, base):
+def _price_context(spark, base, run_id):
     responses = _t(spark, base, "responses")
-    run_id = latest_run(responses, rate=False)
+    run_id = run_id or latest_run(responses, rate=False)
     pages = responses.where(F.col("run_id") == run_id)
     return price_jobs.price_run(pages, stage=_staging(spark, "price_run")), run_id
 
 
-def pending_cities(spark, base):
+# Price jobs take the latest run unless ``run_id`` names another; ``now`` is the time that a change
+# of the price table bears.
+
+def pending_cities(spark, base, run_id: str | None = None):
     responses = _t(spark, base, "responses")
-    run_id = latest_run(responses, rate=False)
+    run_id = run_id or latest_run(responses, rate=False)
     pages = responses.where(F.col("run_id") == run_id)
     cities = P.run_cities(P.extract_site(pages, _staging(spark, "site"), kinds=["city_list"]))
     manifest = _t(spark, base, "manifest").select("run_id", "city_code")
@@ -264,21 +267,21 @@ def pending_cities(spark, base):
     )
 
 
-def price_snapshot_run(spark, base):
+def price_snapshot_run(spark, base, run_id: str | None = None):
     return price_jobs.price_snapshot_run(
         spark, _t(spark, base, "responses"), _t(spark, base, "manifest"),
-        _area(spark, "price_snapshot_run"),
+        _area(spark, "price_snapshot_run"), run_id=run_id,
     ).select("run_id", "city_code", "n_rows", "path")
 
 
-def write_city_csv(spark, base):
-    return price_snapshot_run(spark, base)
+def write_city_csv(spark, base, run_id: str | None = None):
+    return price_snapshot_run(spark, base, run_id)
 
 
-def load_city_csv(spark, base):
+def load_city_csv(spark, base, run_id: str | None = None):
     area = _area(spark, "load_city_csv")
     responses = _t(spark, base, "responses")
-    run_id = latest_run(responses, rate=False)
+    run_id = run_id or latest_run(responses, rate=False)
     price_jobs.price_snapshot_run(spark, responses, _t(spark, base, "manifest"), area, run_id=run_id)
     paths = city_csv.latest_files(city_csv.read_manifest(spark, area), run_id)
     return city_csv.load_city_csv(spark, paths)
@@ -297,66 +300,66 @@ def _live(table, country):
     return live if country is None else live.where(F.col("country") == country)
 
 
-def _price_sync_inputs(spark, base):
+def _price_sync_inputs(spark, base, run_id=None):
     """The price table, the run's snapshot and its finished cities.
 
     The finished cities and the snapshot are staged: both come from the city
     completion plan, which then runs once for every later step.
     """
-    run, run_id = _price_context(spark, base)
+    run, run_id = _price_context(spark, base, run_id)
     stage = _staging(spark, "price_sync")
     scope = stage(run.finished_in(run_id), "finished_cities")
     snapshot = stage(run.snapshot(run_id, scope), "snapshot")
     return _t(spark, base, "price_live"), snapshot, scope
 
 
-def vanished_rows(spark, base):
-    target, snapshot, scope = _price_sync_inputs(spark, base)
+def vanished_rows(spark, base, run_id: str | None = None):
+    target, snapshot, scope = _price_sync_inputs(spark, base, run_id)
     return SN.vanished(target, snapshot, PRICE_SPEC, scope_rows=scope)
 
 
-def soft_delete(spark, base):
-    target, snapshot, scope = _price_sync_inputs(spark, base)
-    return SN.soft_delete(target, snapshot, PRICE_SPEC, scope_rows=scope)
+def soft_delete(spark, base, run_id: str | None = None, now=None):
+    target, snapshot, scope = _price_sync_inputs(spark, base, run_id)
+    return SN.soft_delete(target, snapshot, PRICE_SPEC, now, scope_rows=scope)
 
 
-def unseen_rows(spark, base):
-    target, snapshot, _ = _price_sync_inputs(spark, base)
+def unseen_rows(spark, base, run_id: str | None = None):
+    target, snapshot, _ = _price_sync_inputs(spark, base, run_id)
     return SN.unseen(target, snapshot, PRICE_SPEC)
 
 
-def insert_missing(spark, base):
-    target, snapshot, _ = _price_sync_inputs(spark, base)
-    return SN.insert_missing(target, snapshot, PRICE_SPEC)
+def insert_missing(spark, base, run_id: str | None = None, now=None):
+    target, snapshot, _ = _price_sync_inputs(spark, base, run_id)
+    return SN.insert_missing(target, snapshot, PRICE_SPEC, now)
 
 
-def sync_snapshot(spark, base):
-    target, snapshot, scope = _price_sync_inputs(spark, base)
-    synced = SN.sync_snapshot(target, snapshot, PRICE_SPEC, scope_rows=scope)
+def sync_snapshot(spark, base, run_id: str | None = None, now=None):
+    target, snapshot, scope = _price_sync_inputs(spark, base, run_id)
+    synced = SN.sync_snapshot(target, snapshot, PRICE_SPEC, now, scope_rows=scope)
     root = f"{_area(spark, 'sync_snapshot')}/price_table"
     version = versions.publish(synced, root)
     return versions.read_version(spark, root, version, schemas.PRICE_TABLE)
 
 
-def version_changes(spark, base):
+def version_changes(spark, base, run_id: str | None = None, now=None):
     """The rows that a sync of the price table added and removed, from its published versions."""
-    target, snapshot, scope = _price_sync_inputs(spark, base)
+    target, snapshot, scope = _price_sync_inputs(spark, base, run_id)
     root = f"{_area(spark, 'version_changes')}/price_table"
     old = versions.publish(target, root)
     start = versions.read_version(spark, root, old, schemas.PRICE_TABLE)
-    new = versions.publish(SN.sync_snapshot(start, snapshot, PRICE_SPEC, scope_rows=scope), root)
+    new = versions.publish(SN.sync_snapshot(start, snapshot, PRICE_SPEC, now, scope_rows=scope), root)
     return changes.version_changes(spark, root, schemas.PRICE_TABLE, old, new)
 
 
-def snapshot_diff(spark, base):
-    target, snapshot, scope = _price_sync_inputs(spark, base)
+def snapshot_diff(spark, base, run_id: str | None = None):
+    target, snapshot, scope = _price_sync_inputs(spark, base, run_id)
     return SN.snapshot_diff(target, snapshot, PRICE_SPEC, scope_rows=scope)
 
 
-def price_table_load(spark, base):
+def price_table_load(spark, base, run_id: str | None = None, now=None):
     return price_jobs.price_table_load(
         spark, _t(spark, base, "responses"), _t(spark, base, "manifest"),
-        _t(spark, base, "price_live"), _area(spark, "price_table_load"),
+        _t(spark, base, "price_live"), _area(spark, "price_table_load"), run_id=run_id, now=now,
     )
 
 
@@ -628,8 +631,9 @@ def merge_rates(spark, base, run_id: str | None = None, now=None, protected_sour
     return versions.read_version(spark, root, version, schemas.RATE_HISTORY)
 
 
-def merge_rates_series_scope(spark, base):
-    return H.merge_rates(_t(spark, base, "fx_history"), _staged(spark, base), close_scope="series")
+def merge_rates_series_scope(spark, base, run_id: str | None = None, **merge):
+    """``merge``: ``now`` and ``protected_sources``, as in :func:`merge_rates`."""
+    return H.merge_rates(_t(spark, base, "fx_history"), _staged(spark, base, run_id), close_scope="series", **merge)
 
 
 def rate_history(spark, base):
@@ -669,10 +673,11 @@ def publish_table(spark, base):
     return versions.read_version(spark, root, version, schemas.RATE_HISTORY)
 
 
-def daily_rate_load(spark, base):
+def daily_rate_load(spark, base, run_id: str | None = None, **merge):
+    """``merge``: ``now`` and ``protected_sources``, as in :func:`merge_rates`."""
     return rate_jobs.daily_rate_load(
         spark, _t(spark, base, "responses"), _t(spark, base, "feeds"),
-        _t(spark, base, "fx_history"), _area(spark, "daily_rate_load"),
+        _t(spark, base, "fx_history"), _area(spark, "daily_rate_load"), run_id=run_id, **merge,
     )
 
 

@@ -11,6 +11,7 @@ from price_ledger.operators.rates import conform_rates, extract_rates
 from price_ledger.operators.replay import catch_up
 from price_ledger.plans.common import is_rate_run, latest_run, write_rejects
 from price_ledger.sources import versions
+from price_ledger.sources.responses import require_usable
 from price_ledger.sources.run_notes import merged_runs, newest, publish_with_runs
 from price_ledger.sources.staging import IN_PLAN, Stage, Staging
 
@@ -43,16 +44,21 @@ def daily_rate_load(
     run_id: str | None = None,
     protected_sources=H.DEFAULT_PROTECTED,
     now=None,
+    strict: bool = False,
 ) -> DataFrame:
     """Extract, validate, stage run ``run_id`` and merge it into the current history.
 
     The current history is the newest complete version under ``area`` (the
     ``start_history`` before the first publish).  Nothing becomes current
     before the final publish, so a stop leaves the previous version current.
+    With ``strict`` the job fails if any response of the run is unusable.
     """
     run_id = run_id or latest_run(responses, rate=True)
+    polls = responses.where(F.col("run_id") == run_id)
+    if strict:
+        require_usable(polls)
     conformed, rejects = rate_observations(
-        responses.where(F.col("run_id") == run_id), feeds, Staging(spark, f"{area}/stage"))
+        polls, feeds, Staging(spark, f"{area}/stage"))
     write_rejects(rejects, area)
     # The staged set of this run becomes the current version of the staging
     # table, replacing earlier staged sets for readers without deleting them.

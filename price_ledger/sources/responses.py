@@ -42,6 +42,13 @@ def unusable_reason() -> Column:
     )
 
 
+def require_usable(responses: DataFrame) -> None:
+    """Fail if a response has a bad status or no body, naming one of them."""
+    bad = responses.where(unusable_reason().isNotNull()).select("response_id", "url", unusable_reason().alias("reason"))
+    for r in bad.take(1):
+        raise ValueError(f"response {r.response_id} of {r.url} is unusable: {r.reason}")
+
+
 def _best_rows(responses: DataFrame, keys: list[str], compared: Column, stage: Stage) -> DataFrame:
     """The counted responses that are the latest of the ``compared`` ones with their ``keys``.
 
