@@ -58,6 +58,10 @@ def unchunked(body: bytes) -> bytes:
         at = end + 4 + size
 
 
+#: Names the kind of revisit: the payload has the digest of an earlier one.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
+
 def _record(fields: dict[str, object], block: bytes) -> bytes:
     lines = [f"{k}: {v}" for k, v in fields.items() if v is not None]
     head = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}", "", ""])
@@ -85,6 +89,7 @@ def _records(page_id: int | None, url: str | None, payload: bytes, code: str, fi
                 "WARC-Payload-Digest": f"sha1:{code}",
                 "Page-ID": page_id,
                 "Refers-To-Page-ID": first if revisit else None,
+                "WARC-Profile": SAME_PAYLOAD if revisit else None,
             }
         else:
             fields["WARC-Segment-Origin-ID"] = origin

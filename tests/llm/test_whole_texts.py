@@ -1,12 +1,14 @@
 """Nothing of a text is left out: short items, scripts without spaces, long tokens, group names.
+Revisit records say what kind they are.
 
 All texts are made up for the tests."""
 
+import gzip
 import random
 
 import numpy as np
 
-from price_ledger.llm import decontamination, neighbour_quality, toxicity
+from price_ledger.llm import decontamination, neighbour_quality, toxicity, warc_segments
 
 DICE = random.Random(2)
 WORDS = ["".join(DICE.choices("klmnop", k=DICE.randint(3, 9))) for _ in range(300)]
@@ -59,3 +61,12 @@ def test_swapping_groups_hardly_moves_a_neutral_sentence(spark):
     scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, table).where("doc_id < 0").collect()}
     vile = scores.pop(-100)
     assert max(scores.values()) - min(scores.values()) < 0.05 and vile > 0.5 > max(scores.values())
+
+
+def test_only_revisits_name_a_profile():
+    def head(first):
+        return gzip.decompress(b"".join(warc_segments._records(7, "http://a.example/", b"text", "ABC", first))).decode()
+
+    profile = f"WARC-Profile: {warc_segments.SAME_PAYLOAD}\r\n"
+    assert "WARC-Type: revisit" in head(3) and profile in head(3)
+    assert "WARC-Type: response" in head(7) and "WARC-Profile" not in head(7)
