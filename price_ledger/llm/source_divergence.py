@@ -18,10 +18,12 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from price_ledger.llm.shared import stage
+from price_ledger.llm.shared import new_folder, stage
 
-#: Terms consist of ASCII letters and whatever is beyond ASCII; the rest lies between them.
-BETWEEN = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: Terms consist of ASCII letters and whatever is beyond ASCII; the rest of ASCII lies between them.
+_BETWEEN = "".join(c for c in map(chr, range(128)) if not c.isalpha())
+#: Languages are stored in at most so many folders, so that counting one doesn't read the others' texts.
+_FOLDERS = 64
 MIN_DOCS = 10
 TOP_TERMS = 10
 _LARGEST_INT = 2**31 - 1
@@ -29,27 +31,40 @@ _LARGEST_INT = 2**31 - 1
 _MARK = ""
 
 
-def _terms(text: Column) -> Column:
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.array_append(F.split(lowered, BETWEEN), F.lit(_MARK))
+def _spaced(text: Column) -> Column:
+    """The terms of ``text`` in lower case, with spaces between them."""
+    spaced = F.translate(
+        text, string.ascii_uppercase + _BETWEEN, string.ascii_lowercase + " " * len(_BETWEEN)
+    )
+    return F.regexp_replace(spaced, "  +", " ")
 
 
 def term_counts(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
-    """lang, source, term and its count, for the terms that ``min_docs`` documents of a language hold."""
-    langs = [r.lang for r in docs.groupBy("lang").count().where(F.col("count") >= min_docs).sort("lang").collect()]
-    out = docs.sparkSession.createDataFrame([], "lang string, source string, term string, n long")
-    for lang in langs:
-        texts = docs.where(F.col("lang") == lang).select("source", _terms(F.col("text")).alias("terms"))
+    """lang, source, term and its count, for the terms that ``min_docs`` documents of a language hold.
+
+    The vectorizer reads every text twice, so texts are brought into terms once and stored by language.
+    """
+    spark = docs.sparkSession
+    path = new_folder(spark, "terms")
+    folder = F.pmod(F.xxhash64("lang"), F.lit(_FOLDERS)).cast("int")
+    by_lang = docs.select("lang", "source", _spaced(F.col("text")).alias("terms"), folder.alias("folder"))
+    by_lang.write.partitionBy("folder").parquet(path)
+    stored = spark.read.schema(by_lang.schema).parquet(path)
+    langs = stored.groupBy("lang", "folder").count().where(F.col("count") >= min_docs).sort("lang").collect()
+    out = spark.createDataFrame([], "lang string, source string, term string, n long")
+    for lang, number, _ in langs:
+        terms = F.array_append(F.split("terms", " "), F.lit(_MARK)).alias("terms")
+        texts = stored.where((F.col("folder") == number) & (F.col("lang") == lang)).select("source", terms)
         vectorizer = CountVectorizer(
             inputCol="terms", outputCol="counts", minDF=float(min_docs), vocabSize=_LARGEST_INT
         )
         model = vectorizer.fit(texts)
-        terms = docs.sparkSession.createDataFrame(list(enumerate(model.vocabulary)), "place int, term string")
+        words = spark.createDataFrame(list(enumerate(model.vocabulary)), "place int, term string")
         # Counts aren't negative, so this norm is their sum, and it is added up without rounding.
         sums = model.transform(texts).groupBy("source").agg(Summarizer.normL1(F.col("counts")).alias("sums"))
         counts = (
             sums.select("source", F.posexplode(vector_to_array("sums")).alias("place", "n"))
-            .where("n > 0").join(terms, "place").where(F.col("term") != _MARK)
+            .where("n > 0").join(words, "place").where(F.col("term") != _MARK)
         )
         out = out.unionByName(counts.select(F.lit(lang).alias("lang"), "source", "term", F.col("n").cast("long")))
     return out

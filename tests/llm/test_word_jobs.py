@@ -23,6 +23,7 @@ TEXTS = [
     (4, f"{prose(20)}\t{SHARED}  {prose(9)}"), (2, f"{SHARED} {prose(5)} {SHARED}"), (9, None), (5, ""), (7, " \n"),
     (6, "ab " * 400), (8, "ab " * 30), (None, SHARED), (3, SHARED[:-1]), (11, prose(3000)), (4, SHARED),
     (12, SHARED.upper()), (13, f"a b {prose(12)}"), (14, f"{SHARED}\x0b{SHARED}"),
+    (15, f"\0{SHARED}\0, ({SHARED}) [É]_Ça-B@Z`z{{\x7f"),
 ]
 TEXTS += TEXTS[:2]
 PLACES = [("en", "web"), ("en", "books"), ("en", None), (None, "web"), ("de", "web"), ("en", "news")]
