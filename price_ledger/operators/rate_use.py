@@ -1,7 +1,9 @@
-"""Using the daily quotes: sources side by side, and prices in US dollars."""
+"""Using the rates: sources side by side, one rate per calendar day, and prices in US dollars."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,30 @@ def rate_cross(quotes: DataFrame) -> DataFrame:
     )
 
 
+def rate_calendar(history: DataFrame, last_day: dt.date | None) -> DataFrame:
+    """The rate of each series on every calendar day, from its earliest ``since`` to ``last_day``.
+
+    Live history rows with a whole series, a ``since`` and a finite value hold from ``since`` until
+    the day before ``until``.  Of several on one day the latest ``since`` counts, then the greater
+    value.  Days on which none holds have a NULL rate; no earlier one is carried on.
+    """
+    usable = is_live() & (F.abs("value") < float("inf")) & (F.col("since") <= F.lit(last_day).cast("date"))
+    for column in SERIES:
+        usable &= F.col(column).isNotNull()
+    rows = history.where(usable).groupBy(*SERIES, "since", "until").agg(F.max("value").alias("value"))
+    last = F.lit(last_day).cast("date")
+    until = F.least(F.date_sub("until", 1), last)  # without an end it holds to the last day
+    held = rows.where(F.col("since") <= until).select(
+        *SERIES, F.explode(F.sequence("since", until)).alias("day"), F.struct("since", "value").alias("rate")
+    )
+    days = rows.groupBy(*SERIES).agg(F.min("since").alias("first")).select(
+        *SERIES, F.explode(F.sequence("first", last)).alias("day"), F.lit(None).cast("struct<since:date,value:double>").alias("rate")
+    )
+    return held.unionByName(days).groupBy(*SERIES, "day").agg(F.max("rate").alias("rate")).select(
+        *SERIES, "day", "rate.value", "rate.since"
+    )
+
+
 def price_series(feeds: DataFrame) -> DataFrame:
     """The rate series that converts a country's prices: that of the feed named like the country."""
     return feeds.select(F.col("feed").alias("_prices_of"), *SERIES)

@@ -11,6 +11,8 @@ the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,7 @@ from price_ledger.sources.responses import scan_responses as _scan_responses
 from price_ledger.sources.staging import Staging
 from price_ledger.sources.tables import read_table, table_path
 from price_ledger.streaming import incremental
+from price_ledger.streaming import landing_counts as _landing_counts
 from price_ledger.streaming import late_pages as _late_pages
 
 OBS = RT.OBS_COLUMNS
@@ -195,6 +198,13 @@ def fetch_sessions(spark, base, gap_minutes: int = fetching.GAP_MINUTES):
     return fetching.fetch_sessions(_t(spark, base, "responses"), gap_minutes)
 
 
+def landing_counts(spark, base, window_minutes: int = _landing_counts.WINDOW_MINUTES):
+    """Responses landing per feed and window of time, late ones apart."""
+    return _landing_counts.landing_counts(
+        spark, table_path(base, "responses"), _area(spark, "landing_counts"), window_minutes=window_minutes
+    )
+
+
 def unit_prices(spark, base):
     return PL.unit_prices(_price_observations(spark, base))
 
@@ -688,6 +698,12 @@ def catch_up_rates(spark, base):
     )
 
 
+def rate_calendar(spark, base):
+    """One rate per series and calendar day, up to the day of the latest rate run."""
+    run = latest_run(_t(spark, base, "responses"), rate=True)
+    return RU.rate_calendar(catch_up_rates(spark, base), run and dt.date.fromisoformat(run[3:13]))
+
+
 def interval_conflicts(spark, base):
     """Pairs of history rows that give one series two rates for the same day."""
     return rate_conflicts.interval_conflicts(catch_up_rates(spark, base))
