@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,6 +109,48 @@ def price_snapshot_run(
     return city_csv.write_city_csv(run.accepted, pending, area, run_id)
 
 
+def _last_fetched(site: P.SiteExtract) -> DataFrame:
+    """When the newest page that a city's file is made from was fetched: its tree or a category's price page."""
+    city = ["run_id", "city_code"]
+    pages = P.run_categories(site).join(P.category_pages(site), [*city, "category_code"]).select(*city, "page_id")
+    used = P.city_trees(site).withColumnRenamed("tree_id", "page_id").unionByName(pages)
+    fetched = site.pages.select(F.col("response_id").alias("page_id"), "fetched_at")
+    return used.join(fetched, "page_id").groupBy(*city).agg(F.max("fetched_at").alias("last_fetched"))
+
+
+def refresh_city_files(
+    spark: SparkSession, responses: DataFrame, earlier_manifest: DataFrame, area: str, *, country: str = P.DEFAULT_COUNTRY
+) -> DataFrame:
+    """Write the files of written cities anew whose pages were fetched again since, in every run.
+
+    A city that isn't finished keeps its file, and one never written is left to
+    :func:`price_snapshot_run`.  Only the pages of cities with later fetches are read.  Returns a
+    row per new file; a second execution finds nothing to do.
+    """
+    # Pages that land while the job runs weren't read: they must count as later than the new files.
+    started = dt.datetime.now(dt.timezone.utc)
+    stage = Staging(spark, f"{area.rstrip('/')}/stage")
+    city = ["run_id", "city_code"]
+    written = earlier_manifest.unionByName(city_csv.read_manifest(spark, area)).groupBy(*city).agg(
+        F.max("written_at").alias("last_written")
+    )
+    fetched = responses.where("status = 200").groupBy(*city).agg(F.max("fetched_at").alias("_fetched"))
+    overtaken = stage(written.join(fetched, city).where("_fetched > last_written").drop("_fetched"), "overtaken")
+    # City lists serve all cities of their run.
+    wanted = overtaken.select(*city).unionByName(overtaken.select("run_id", F.lit(None).cast("string").alias("city_code")))
+    of = F.when(F.col("r.feed") != "city_list", F.col("r.city_code"))
+    pages = responses.alias("r").join(
+        wanted.distinct().alias("w"), (F.col("r.run_id") == F.col("w.run_id")) & of.eqNullSafe(F.col("w.city_code")), "left_semi"
+    )
+    run = price_run(pages, country, stage, stage_derived=True)
+    stale = stage(
+        overtaken.join(_last_fetched(run.site), city).where("last_fetched > last_written").join(run.finished, city, "left_semi"),
+        "stale",
+    )
+    files = city_csv.write_city_csv(run.accepted, stale, area, written_at=started)
+    return files.join(stale, city).select(*city, "n_rows", "last_written", "last_fetched", "path")
+
+
 def price_table_load(
     spark: SparkSession,
     responses: DataFrame,

@@ -284,6 +284,13 @@ def price_snapshot_run(spark, base, run_id: str | None = None):
     ).select("run_id", "city_code", "n_rows", "path")
 
 
+def refresh_city_files(spark, base):
+    """Write city files anew that later fetches have overtaken, in every run."""
+    return price_jobs.refresh_city_files(
+        spark, _t(spark, base, "responses"), _t(spark, base, "manifest"), _area(spark, "refresh_city_files")
+    )
+
+
 def write_city_csv(spark, base, run_id: str | None = None):
     return price_snapshot_run(spark, base, run_id)
 

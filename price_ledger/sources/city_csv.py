@@ -1,8 +1,8 @@
-"""Per-city CSV snapshots of a price run, and the manifest of written cities.
+"""Per-city CSV snapshots of price runs, and the manifest of written cities.
 
 Layout::
 
-    <base>/files/run=<run_id>/attempt=<id>/code=<city_code>/part-*.csv   one file per city
+    <base>/files/attempt=<id>/run=<run_id>/code=<city_code>/part-*.csv   one file per city
     <base>/manifest/part-*.parquet                                      appended after the files
 
 Each file has a header and the staging columns (country, city_code, city,
@@ -64,52 +64,53 @@ def _escape(spark: SparkSession, value: str) -> str:
     return utils.escapePathName(value)
 
 
-def attempt_dir(spark: SparkSession, base: str, run_id: str, attempt: str) -> str:
-    return f"{files_root(base)}/run={_escape(spark, run_id)}/attempt={attempt}"
+def attempt_dir(base: str, attempt: str) -> str:
+    return f"{files_root(base)}/attempt={attempt}"
 
 
 def city_dir(spark: SparkSession, base: str, run_id: str, attempt: str, city_code: str) -> str:
-    return f"{attempt_dir(spark, base, run_id, attempt)}/code={_escape(spark, city_code)}"
+    return f"{attempt_dir(base, attempt)}/run={_escape(spark, run_id)}/code={_escape(spark, city_code)}"
 
 
-def write_city_csv(rows: DataFrame, cities: DataFrame, base: str, run_id: str,
+def write_city_csv(rows: DataFrame, cities: DataFrame, base: str, run_id: str | None = None,
                    written_at=None) -> DataFrame:
-    """Write one CSV file per city of ``cities`` holding its ``rows`` of ``run_id``.
+    """Write one CSV file per run and city of ``cities`` holding its ``rows``; of ``run_id`` alone, if given.
 
     ``rows``: conformed price observations (staging columns and run_id).
     ``cities``: the (run_id, city_code) pairs to write.  Returns the manifest
     rows appended: run_id, city_code, n_rows, path, written_at.
     """
     spark = rows.sparkSession
-    # The cities of one run: bounded by the number of cities (their list is
-    # collected below anyway), so broadcast to keep a hot city off one task.
-    targets = cities.where(F.col("run_id") == run_id).select("city_code").distinct()
-    data = rows.where(F.col("run_id") == run_id).join(targets, "city_code", "left_semi")
+    if run_id is not None:
+        rows, cities = rows.where(F.col("run_id") == run_id), cities.where(F.col("run_id") == run_id)
+    file = ["run_id", "city_code"]
+    targets = cities.select(*file).distinct()
+    data = rows.join(targets, file, "left_semi")
     counts = targets.join(
-        data.groupBy("city_code").agg(F.count(F.lit(1)).alias("n_rows")), "city_code", "left"
-    ).select("city_code", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"))
-    # One row per city to write: metadata, bounded by the number of cities.
-    plan = [(r["city_code"], r["n_rows"]) for r in counts.collect()]
+        data.groupBy(*file).agg(F.count(F.lit(1)).alias("n_rows")), file, "left"
+    ).select(*file, F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"))
+    # One row per file to write: metadata, bounded by the number of cities and runs.
+    plan = [tuple(r) for r in counts.collect()]
     if not plan:
         return spark.createDataFrame([], schemas.MANIFEST)
 
     attempt = versions.attempt_id()
     (
-        data.select(*STAGE_COLUMNS, F.col("city_code").alias("code"))
-        .repartition("code")
+        data.select(*STAGE_COLUMNS, F.col("run_id").alias("run"), F.col("city_code").alias("code"))
+        .repartition("run", "code")
         .write.mode("errorifexists").options(**_WRITE_OPTIONS)
-        .partitionBy("code").csv(attempt_dir(spark, base, run_id, attempt))
+        .partitionBy("run", "code").csv(attempt_dir(base, attempt))
     )
     header = ",".join(f'"{c}"' for c in STAGE_COLUMNS) + "\n"
-    for city_code, n in plan:
+    for run, city_code, n in plan:
         if n == 0:
             versions.write_text(
-                spark, f"{city_dir(spark, base, run_id, attempt, city_code)}/part-00000-header-only.csv",
+                spark, f"{city_dir(spark, base, run, attempt, city_code)}/part-00000-header-only.csv",
                 header,
             )
     stamp = F.lit(written_at or dt.datetime.now(dt.timezone.utc))
     manifest = spark.createDataFrame(
-        [(run_id, c, int(n), city_dir(spark, base, run_id, attempt, c)) for c, n in plan],
+        [(r, c, n, city_dir(spark, base, r, attempt, c)) for r, c, n in plan],
         "run_id string, city_code string, n_rows bigint, path string",
     ).withColumn("written_at", stamp)
     manifest = manifest.select(*[f.name for f in schemas.MANIFEST.fields])

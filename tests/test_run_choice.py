@@ -9,7 +9,7 @@ import pytest
 from price_ledger import schemas
 from price_ledger.plans import price_jobs, rate_jobs
 from price_ledger.plans import queries as Q
-from price_ledger.sources import versions
+from price_ledger.sources import city_csv, versions
 from tests.helpers import feeds, history, responses, ts
 
 RUNS = ["2024-03-01T06:20:00", "2024-03-02T06:20:00"]
@@ -86,3 +86,26 @@ def test_strict_jobs_fail_on_a_bad_response(spark, base):
     assert price_jobs.price_snapshot_run(spark, table, manifest, area, run_id=RUNS[0]).count() == 1
     with pytest.raises(ValueError, match="response 100 .*empty body"):
         rate_jobs.daily_rate_load(spark, table, feeds(spark), history(spark, []), area, strict=True)
+
+
+def test_files_overtaken_by_later_fetches_are_written_anew(spark):
+    again = [
+        (201, RUNS[0], "price_list", "01", "7", 200, prices(99), ts(1, 12)),  # fetched after it was written
+        (202, RUNS[0], "price_list", "02", "7", 200, prices(98), ts(1, 12)),  # never written
+        (203, RUNS[0], "price_list", "03", "8", 200, prices(97), ts(1, 12)),  # not a category of the city
+        (204, RUNS[1], "category_tree", "01", None, 200, tree(8), ts(2, 12)),  # calls for a page that isn't there
+        (205, RUNS[1], "price_list", "02", "7", 503, None, ts(2, 12)),  # not usable
+        (206, RUNS[1], "category_tree", "03", None, 200, tree(7), ts(2, 12)),
+    ]
+    table = responses(spark, landed(RUNS[0], 1) + landed(RUNS[1], 2) + again)
+    written = [(RUNS[0], "01", ts(1, 8)), (RUNS[0], "01", ts(1, 9)), (RUNS[0], "03", ts(1, 9))]
+    written += [(RUNS[1], city, ts(2, 9)) for city in ("01", "02", "03")]
+    manifest = spark.createDataFrame([(run, city, 1, "x", at) for run, city, at in written], schemas.MANIFEST)
+    area = versions.new_area(spark, "refresh")
+    files = price_jobs.refresh_city_files(spark, table, manifest, area).collect()
+    times = [dt.datetime.fromtimestamp(t.timestamp(), dt.timezone.utc) for r in files for t in (r.last_written, r.last_fetched)]
+    assert {(r.run_id, r.city_code, r.n_rows) for r in files} == {(RUNS[0], "01", 1), (RUNS[1], "03", 1)}
+    assert sorted(times) == [ts(1, 9), ts(1, 12), ts(2, 9), ts(2, 12)]
+    rows = city_csv.load_city_csv(spark, [r.path for r in files]).collect()
+    assert {(r.city_code, r.price) for r in rows} == {("01", 99.0), ("03", 22.0)}
+    assert price_jobs.refresh_city_files(spark, table, manifest, area).count() == 0
