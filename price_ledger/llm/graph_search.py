@@ -32,6 +32,8 @@ INSERT_BLOCK, QUERY_BLOCK = 256, 256
 SHARDS, SHARD_POINTS = 12, 50_000
 #: Queries that travel to the shards in one row.
 QUERIES_PER_ROW = 1024
+#: Such rows that one task searches for in one shard.
+ROWS_PER_TASK = 64
 
 
 def _beam(vectors, links, queries, entry, width) -> tuple[np.ndarray, np.ndarray]:
@@ -222,7 +224,12 @@ def nearest_vectors(
                     ["query_id", "vec_id", "score"],
                 )
 
-    pairs = index.join(blocks, "dims").repartition("shard", "block").drop("block")
+    # Each shard meets the blocks part by part, under a key of their own, so that no key is hot and a
+    # graph travels once for many blocks.  The list of shards has a row for thousands of vectors.
+    parts = F.sequence(F.lit(0), F.lit((n - 1) // ROWS_PER_TASK))
+    blocks = blocks.withColumn("part", F.floor(F.col("block") / ROWS_PER_TASK).cast("int")).drop("block")
+    asked_of = blocks.join(F.broadcast(index.select("dims", "shard")), "dims")
+    pairs = index.withColumn("part", F.explode(parts)).join(asked_of.hint("merge"), ["dims", "shard", "part"])
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         pairs.mapInArrow(search, "query_id long, vec_id long, score double")

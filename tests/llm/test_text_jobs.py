@@ -276,7 +276,10 @@ def test_quality(spark, docs, none):
     assert neighbour_quality.score_quality(none, labels).count() == 0
 
 
-def test_nearest_vectors(spark):
+@pytest.mark.parametrize(("queries", "rows"), [(1024, 64), (4, 2)])  # one task a shard, and several
+def test_nearest_vectors(spark, monkeypatch, queries, rows):
+    monkeypatch.setattr(graph_search, "QUERIES_PER_ROW", queries)
+    monkeypatch.setattr(graph_search, "ROWS_PER_TASK", rows)
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(900, 12))
     vectors[100:400] = vectors[100]  # many equal vectors
