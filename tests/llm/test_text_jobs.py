@@ -177,6 +177,22 @@ def test_every_pair_within_three_bits_is_linked(spark, monkeypatch):
     assert len(groups) == len(words) and len({g.component for g in groups}) == 1
 
 
+def test_components_read_their_links_once(spark):
+    from price_ledger.llm.components import components
+
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    chain = spark.range(20).selectExpr("id + 1 a", "id b").mapInArrow(count, "a long, b long")
+    groups = components(chain).collect()
+    assert sorted((g.node, g.component) for g in groups) == [(i, 0) for i in range(21)]
+    assert read.value == 20
+
+
 def test_benchmark_overlaps(spark, docs, none):
     words = SHARED.split()
     changed = " ".join(w if i % 9 else "zzz" for i, w in enumerate(words[20:60]))
