@@ -148,3 +148,17 @@ def test_output_batches_are_bounded():
     (whole,) = _parser(selectors, ["id"], "body")([pages])
     assert len(small) == 3 and pa.Table.from_batches(small).to_pylist() == whole.to_pylist()
     assert whole["id"].to_pylist() == [1, 1, 1, 1, 3]
+
+
+def test_output_batches_hold_few_elements_however_short():
+    import pyarrow as pa
+
+    from price_ledger.operators.elements import BATCH_ELEMENTS, _parser
+
+    n = BATCH_ELEMENTS // 100
+    page = "<table>" + "<tr><td>a</td><td>1</td></tr>" * 100 + "</table>"
+    pages = pa.RecordBatch.from_pydict({"id": list(range(n)), "body": [page] * n})
+    selectors = (Selector("row", "tr", capture=("td",)),)
+    batches = list(_parser(selectors, ["id"], "body")([pages]))
+    assert max(b.num_rows for b in batches) <= BATCH_ELEMENTS // 3 + 1
+    assert sum(b.num_rows for b in batches) == BATCH_ELEMENTS
