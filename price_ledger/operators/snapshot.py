@@ -240,7 +240,9 @@ def sync_runs(
     ).otherwise(~F.col("_has") | ~same_as_prev)
     ev = ev.withColumn("_tomb", live_before & differs)
     ev = ev.withColumn("_ins", F.col("_has") & (~live_before | F.col("_tomb")))
-    later = w.rowsBetween(1, Window.unboundedFollowing)
+    # Later runs, read from the last one back: a frame that only grows is kept up row by row,
+    # while one that shrinks is computed anew for each row.
+    later = Window.partitionBy(*key).orderBy(F.desc("run_id")).rowsBetween(Window.unboundedPreceding, -1)
     ev = ev.withColumn("_next_tomb", F.min(F.when(F.col("_tomb"), F.col("run_id"))).over(later))
     ev = ev.withColumn("_now", run_time(F.col("run_id")))
     ev = ev.withColumn("_end", run_time(F.col("_next_tomb")))

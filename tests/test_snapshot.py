@@ -134,6 +134,8 @@ def test_sync_runs_equals_run_by_run_sync(spark, seed):
         f"{f.name} {f.dataType.simpleString()}" for f in schemas.PRICE_STAGE.fields))
     scope_df = spark.createDataFrame(scopes, "run_id string, city_code string")
     at_once = SN.sync_runs(target, snapshots, scope_df, PRICE_SPEC, price_run_time, "city_code")
+    # A frame that shrinks from row to row takes quadratic time over the runs of a product.
+    assert "unboundedfollowing" not in at_once._jdf.queryExecution().toString().lower()
     table = target
     for run in runs:
         now = dt.datetime.fromisoformat(run).replace(tzinfo=dt.timezone.utc)
