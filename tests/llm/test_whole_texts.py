@@ -5,6 +5,7 @@ All texts are made up for the tests."""
 
 import gzip
 import random
+import tracemalloc
 
 import numpy as np
 
@@ -63,6 +64,20 @@ def test_swapping_groups_hardly_moves_a_neutral_sentence(spark):
     assert max(scores.values()) - min(scores.values()) < 0.05 and vile > 0.5 > max(scores.values())
 
 
+def test_fitting_needs_little_more_memory_than_its_texts():
+    dice = np.random.default_rng(3)
+    texts = [np.unique(dice.integers(1, 200_000, 500)) for _ in range(2_000)]
+    toxic = np.arange(2_000) % 4 == 0
+    for i in np.flatnonzero(toxic):
+        texts[i] = np.append(texts[i], 300_000)
+    tracemalloc.start()
+    words, weights, _ = toxicity.fit(texts, toxic)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert weights[words == 300_000] > 1
+    assert peak < 4 * sum(t.nbytes for t in texts)
+
+
 def test_only_revisits_name_a_profile():
     def head(first):
         return gzip.decompress(b"".join(warc_segments._records(7, "http://a.example/", b"text", "ABC", first))).decode()
