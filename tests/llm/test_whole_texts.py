@@ -4,12 +4,13 @@ Revisit records say what kind they are.
 All texts are made up for the tests."""
 
 import gzip
+import os
 import random
 import tracemalloc
 
 import numpy as np
 
-from price_ledger.llm import decontamination, neighbour_quality, toxicity, warc_segments
+from price_ledger.llm import decontamination, neighbour_quality, token_records, toxicity, warc_segments
 
 DICE = random.Random(2)
 WORDS = ["".join(DICE.choices("klmnop", k=DICE.randint(3, 9))) for _ in range(300)]
@@ -85,3 +86,23 @@ def test_only_revisits_name_a_profile():
     profile = f"WARC-Profile: {warc_segments.SAME_PAYLOAD}\r\n"
     assert "WARC-Type: revisit" in head(3) and profile in head(3)
     assert "WARC-Type: response" in head(7) and "WARC-Profile" not in head(7)
+
+
+def test_known_words_are_not_tokenized_again():
+    """Also where a text has signs, wide spaces or empty lines between its words."""
+    words = token_records.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    library, sent = words.tokenizer, []
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            sent.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    words.tokenizer = Watched()
+    parts = ["l'été,", "«non»,", "a  b", "x!,", "7\u00d7,", "\u3000 c.", "it's.", "\n\nd\u00a0 e", "<|endoftext|>,", "Ж, ж", "f \n"]
+    texts = ["", *("".join(random.Random(n).choices([*parts, " "], k=40)) for n in range(300))]
+    expected = [np.array(x.ids, "<u2").tobytes() for x in library.encode_batch_fast(texts, add_special_tokens=False)]
+    assert words.encode([t for t in texts for _ in range(2)]) == [x for x in expected for _ in range(2)]
+    sent.clear()
+    assert words.encode(texts[::-1]) == expected[::-1]
+    assert sum(map(len, sent)) < 0.1 * sum(map(len, texts))
