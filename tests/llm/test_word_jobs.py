@@ -108,6 +108,12 @@ def test_source_divergence(spark, docs, min_docs):
     assert rows(found) == brute_divergence(DOCS, min_docs, 3)
 
 
+def test_the_terms_of_two_sources_meet_once(docs):
+    plan = source_divergence.source_divergence(docs, 2)._jdf.queryExecution().optimizedPlan().toString()
+    meet = [x for x in plan.splitlines() if re.search(r"Join Inner.*term#\d+ = term#\d+.*source#", x)]
+    assert meet and all(re.search(r"source#\d+ < source#\d+", x) for x in meet)
+
+
 def test_a_language_without_common_terms_has_pairs(spark):
     lone = [(n, w, "xx", f"s{n}", n, "x") for n, w in enumerate(["one", "two", "3"])]
     found = source_divergence.source_divergence(spark.createDataFrame(lone, SCHEMA), 2)
